@@ -33,7 +33,7 @@ def is_integer(text: Column, digits: int) -> Column:
 
 def tokens(text: Column) -> Column:
     """The non-empty pieces of `text` between runs of ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"\S++"), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def double_quoted(text: Column) -> Column:

@@ -13,8 +13,8 @@ from footfall.operators.updates import (
     EVENT_KEY,
     add_graphs,
     merge_index,
-    merge_ratings,
     one_rating_per_event,
+    rating_changes,
     step_changes,
     unseen_rows,
 )
@@ -51,11 +51,11 @@ def load_history(history: KeyedTable, ratings: DataFrame, quarantine: str) -> Ke
 
 def merge_delivery(history: KeyedTable, delivery_id: str, lines: DataFrame, quarantine: str) -> DataFrame:
     """Upsert numbered rating lines into the history, and report every event with its `action`."""
-    delivery = accept(parse_ratings(lines), quarantine)
     before = history.read(before=delivery_id)
-    delivered = merge_ratings(before.join(delivery.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_semi"), delivery)
-    history.upsert(delivery_id, delivered.filter(F.col("action") != "unchanged"))
-    return merge_ratings(before, delivery)
+    changes = materialize(rating_changes(before, accept(parse_ratings(lines), quarantine)))
+    history.upsert(delivery_id, changes)
+    unchanged = before.join(changes.filter(F.col("action") == "updated"), EVENT_KEY, "left_anti")
+    return changes.unionByName(unchanged.withColumn("action", F.lit("unchanged")))
 
 
 def add_delivery(

@@ -1,4 +1,4 @@
-"""The three inner loops that run on NumPy inside tasks. Spark decides which rows each task sees."""
+"""The inner loops that run on NumPy inside tasks. Spark decides which rows each task sees."""
 
 import sys
 

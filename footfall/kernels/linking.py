@@ -1,0 +1,19 @@
+"""Merging the items that the links within one task connect."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def merge_linked(links: pa.Table) -> pa.Table:
+    """(node, target) for both ends of (src, dst) rows, where connected nodes have the same target."""
+    names = pc.unique(pa.chunked_array(links["src"].chunks + links["dst"].chunks))
+    src, dst = (pc.index_in(links[end], names).to_numpy() for end in ("src", "dst"))
+    root = np.arange(len(names))
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.table({"node": names, "target": names.take(root)})

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
+from footfall.kernels.linking import merge_linked
 from footfall.operators.graph import induced_graph
 from footfall.plans.lineage import materialize, materialize_counted, materialize_measured
 from footfall.plans.shapes import stack
 from footfall.plans.skew import lookup
 from footfall.settings import MIN_IN_DEGREE
 
+LINKS_IN_ONE_TASK = 250_000
 _POINTER_HOPS = 3
 
 
@@ -94,7 +96,8 @@ def components(items: DataFrame, edges: DataFrame) -> DataFrame:
     """Each item's `component`, ignoring direction, named by its smallest id, and the `component_size`.
 
     Every pass merges items into nearby ones and keeps only the links between different merged items, so the
-    graph shrinks geometrically. Both ends of every edge must be among `items`.
+    graph shrinks geometrically. Once the links left over number at most `LINKS_IN_ONE_TASK`, one more step
+    merges them all. Both ends of every edge must be among `items`.
     """
     merges = []
     for attempt in count():
@@ -102,6 +105,9 @@ def components(items: DataFrame, edges: DataFrame) -> DataFrame:
         edges, n_links = materialize_counted(links.distinct())
         if not n_links:
             break
+        if merges and n_links <= LINKS_IN_ONE_TASK:
+            merges.append(edges.groupBy().applyInArrow(merge_linked, "node string, target string"))
+            break
         merges.append(materialize(_merge_targets(edges, attempt)))
         edges = _relabel(_relabel(edges, "src", merges[-1]), "dst", merges[-1])
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import total
 from footfall.operators.graph import transition_probabilities
-from footfall.plans.lineage import materialize, materialize_counted, materialize_measured
-from footfall.plans.shapes import stack
+from footfall.plans.lineage import materialize, materialize_measured
 from footfall.plans.skew import HotKeys
-from footfall.plans.spreading import task_count
 
-_STEPS_PER_LEG = 16
-_EDGES_PER_TASK = 25_000
+_STEPS_PER_LEG = 12
 
 
 def expected_visits(edges: DataFrame, starts: DataFrame, stop_prob: float = 0.05, tolerance: float = 0.01) -> DataFrame:
@@ -23,66 +19,53 @@ def expected_visits(edges: DataFrame, starts: DataFrame, stop_prob: float = 0.05
     Every leg applies the same non-negative matrix to the one before. So once each item's visits in a leg lie
     between `low` and `high` times those in the previous leg, the same holds for all later legs, and two
     geometric series enclose what is still to come. The sum ends when they are close enough for every item.
+
+    Both ends of every edge must be among `starts`.
     """
     if not 0 < stop_prob <= 1:
         raise ValueError("visits are finite only for a stop_prob above 0 and at most 1")
-    session = _fixed_plan_session(edges.sparkSession)
-    shares = transition_probabilities(edges).select(
-        F.col("src").alias("iid"), "dst", (F.col("prob") * (1 - stop_prob)).alias("share")
-    )
-    shares, n_edges = materialize_counted(shares, session)
-    n_tasks = min(task_count(edges.sparkSession), 2 + n_edges // _EDGES_PER_TASK)
-    session.conf.set("spark.sql.shuffle.partitions", n_tasks)
-    hubs = HotKeys(shares, "iid")
-    key = hubs.join_columns("iid")
-    shares = hubs.scatter(shares, "iid").repartition(n_tasks, *key).persist()
-
-    def push(mass: DataFrame) -> DataFrame:
-        moved = shares.join(hubs.replicate(mass, "iid").hint("shuffle_hash"), key)
-        return moved.groupBy(F.col("dst").alias("iid")).agg(F.expr("sum(mass * share) AS mass"))
+    # Beside its edges, every item has a row that moves no mass and carries its running sum to the next step.
+    flows = transition_probabilities(edges).select("src", "dst", F.col("prob") * (1 - stop_prob), F.lit(0.0))
+    flows = materialize(flows.union(starts.selectExpr("iid", "iid", "0D", "1D")).toDF("iid", "dst", "share", "carry"))
+    hubs = HotKeys(flows, "iid")
 
     state = starts.selectExpr("iid", "start_prob", "start_prob AS mass", "start_prob AS visits", "0D AS leg")
-    state = materialize(state, session)
-    try:
-        while True:
-            state, measured = materialize_measured(
-                _add_leg(state, push),
-                low=F.min("ratio"),
-                high=F.max("ratio"),
-                weight=F.max(F.try_divide("leg", "visits")),
-            )
-            low, high, weight = (measured[name] or 0.0 for name in ("low", "high", "weight"))
-            if high < 1:
-                least, most = low / (1 - low), high / (1 - high)
-                if weight * (most - least) / 2 < tolerance:
-                    visits = F.col("visits") + F.col("leg") * ((least + most) / 2)
-                    return materialize(state.select("iid", "start_prob", visits.alias("visits")), edges.sparkSession)
-    finally:
-        shares.unpersist()
+    while True:
+        state, measured = materialize_measured(
+            _add_leg(state, flows, hubs),
+            low=F.min("ratio"),
+            high=F.max("ratio"),
+            weight=F.max(F.try_divide("leg", "visits")),
+        )
+        low, high, weight = (measured[name] or 0.0 for name in ("low", "high", "weight"))
+        if high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if weight * (most - least) / 2 < tolerance:
+                visits = F.col("visits") + F.col("leg") * ((least + most) / 2)
+                return state.select("iid", "start_prob", visits.alias("visits"))
 
 
-def _add_leg(state: DataFrame, push) -> DataFrame:
-    """The state one leg later, with the `ratio` of each item's visits in this leg to those in the last."""
-    masses = [state.select("iid", "mass")]
+def _add_leg(state: DataFrame, flows: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The state one leg later, with the `ratio` of each item's visits in this leg to those in the last.
+
+    The steps of a leg are one plan, so they all read the same shuffle of the edges.
+    """
+    flows = hubs.scatter(flows, "iid")
+    target = F.expr("dst AS iid")
+    sums = F.expr("sum(mass * share) AS mass"), F.expr("sum(mass * share + so_far * carry) AS so_far")
+    moving = state.selectExpr("iid", "mass", "0D AS so_far")
     for _ in range(_STEPS_PER_LEG):
-        masses.append(push(masses[-1]))
-    arrivals = [mass.withColumnRenamed("mass", "arrived") for mass in masses[1:]]
-    last_leg, this_leg = total("leg"), total("arrived")
+        at_sources = hubs.replicate(moving, "iid").hint("shuffle_hash")
+        moving = flows.join(at_sources, hubs.join_columns("iid")).groupBy(target).agg(*sums)
     return (
-        stack([state.drop("mass"), masses[-1], *arrivals])
-        .groupBy("iid")
-        .agg(
-            total("start_prob").alias("start_prob"),
-            total("mass").alias("mass"),
-            (total("visits") + this_leg).alias("visits"),
-            this_leg.alias("leg"),
-            F.when(last_leg > 0, this_leg / last_leg).when(this_leg > 0, float("inf")).alias("ratio"),
+        state.drop("mass")
+        .join(moving, "iid")
+        .selectExpr(
+            "iid",
+            "start_prob",
+            "mass",
+            "visits + so_far AS visits",
+            "so_far AS leg",
+            "CASE WHEN leg > 0 THEN so_far / leg WHEN so_far > 0 THEN double('inf') END AS ratio",
         )
     )
-
-
-def _fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A sibling session without adaptive execution: a leg runs as one job, and the edges are never reshuffled."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session

@@ -31,23 +31,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/footfall-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once, and return a scan of the result in their own session or in `reader`."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once, and return a scan of the result."""
     folder = fresh_folder(rows.sparkSession, "step")
     rows.write.parquet(folder, partitionBy=partition_by)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(
-    rows: DataFrame, reader: SparkSession | None = None, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates that were gathered during the write."""
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, reader), observation.get
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
 
 
-def materialize_counted(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also returning the number of rows."""
-    stored, measured = materialize_measured(rows, reader, n_rows=F.count("*"))
+    stored, measured = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measured["n_rows"]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.lists import constant_array
+from footfall.functions.lists import constant_array, once
 from footfall.functions.numbers import floor_div
 from footfall.plans import skew
 from footfall.plans.lineage import materialize_counted
@@ -46,7 +46,7 @@ class SlicedOrder:
         self._row_type = rows.select(self._row).schema[0].dataType
         self._cuts = self._sample_cuts(rows, n_rows)
         self._window = Window.partitionBy(*by, *([SLICE] if self._cuts else [])).orderBy(*order)
-        self.rows = self._deal_copies(rows.withColumn(SLICE, self._cuts_below())) if self._cuts else rows
+        self.rows = self._deal_copies(self._with_slice(rows)) if self._cuts else rows
 
     def previous(self, name: str) -> Column:
         """The value of a non-null order column in the row before; null in the first row of a group."""
@@ -74,20 +74,22 @@ class SlicedOrder:
         """Sampled rows of the hot groups, in order, as JSON. A known size lets small tables be cut too."""
         rate = min(skew.ROWS_PER_SAMPLE, n_rows / (4 * task_count(rows.sparkSession))) if n_rows else None
         text = F.to_json(self._row, _EXACT_JSON)
-        group = self._by or [F.lit(0)]
         sampled = (
             skew.bounded_sample(rows, rate)
             .filter(F.from_json(text, self._row_type, _EXACT_JSON).eqNullSafe(self._row))
             .orderBy(self._row)
-            .select(text.alias("text"), F.to_json(F.struct(*group)).alias("group"), F.xxhash64(*group).alias("hash"))
+            .select(text.alias("text"), F.to_json(F.struct(*self._by), _EXACT_JSON).alias("group"))
             .collect()
         )
         hits = Counter(cut.group for cut in sampled)
         return [cut for cut in sampled if not self._by or hits[cut.group] >= skew.HOT_HITS]
 
-    def _cut(self, position: Column) -> Column:
+    def _all_cuts(self) -> Column:
         text = f"[{','.join(cut.text for cut in self._cuts)}]"
-        return F.get(F.from_json(F.lit(text), ArrayType(self._row_type), _EXACT_JSON), position)
+        return F.from_json(F.lit(text), ArrayType(self._row_type), _EXACT_JSON)
+
+    def _cut(self, position: Column) -> Column:
+        return F.get(self._all_cuts(), position)
 
     def _in_group_of(self, cut: Column) -> Column:
         same = cut.isNotNull()
@@ -95,17 +97,12 @@ class SlicedOrder:
             same &= cut[name].eqNullSafe(F.col(name))
         return same
 
-    def _cuts_below(self) -> Column:
-        """The slice of a row, by binary search over the cuts. Groups without cuts skip the search."""
-        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        found = F.aggregate(
-            constant_array(strides, "int"),
-            F.lit(0),
-            lambda below, stride: F.when(self._cut(below + stride - 1) < self._row, below + stride).otherwise(below),
-        )
-        if not self._by:
-            return found
-        return F.when(skew.hash_is_among(self._by, sorted({cut.hash for cut in self._cuts})), found).otherwise(0)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, the number of cuts below it, by a binary search unrolled into compiled code."""
+        rows = rows.withColumns({"_cuts": self._all_cuts(), "_row": self._row, "_below": F.lit(0)})
+        for stride in (1 << bit for bit in reversed(range(len(self._cuts).bit_length()))):
+            rows = rows.withColumn("_below", F.expr(f"_below + if(get(_cuts, _below + {stride - 1}) < _row, {stride}, 0)"))
+        return rows.withColumn(SLICE, once(F.col("_below"))).drop("_cuts", "_row", "_below")
 
     def _deal_copies(self, rows: DataFrame) -> DataFrame:
         """Share the copies of a row that was sampled several times among that many slices.

@@ -34,12 +34,6 @@ def bounded_sample(rows: DataFrame, rows_per_sample: float | None = None) -> Dat
     )
 
 
-def hash_is_among(columns: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the xxhash64 of `columns` is one of `hashes`."""
-    names = ", ".join(f"`{name}`" for name in columns)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
 def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `facts` to an aggregate in a shape that adaptive execution can split.
 
@@ -73,19 +67,22 @@ class HotKeys:
             return facts
         scalars = [facts[f"`{field.name}`"] for field in facts.schema if isinstance(field.dataType, AtomicType)]
         salt = F.pmod(F.hash(*scalars, F.spark_partition_id()), F.lit(self._n_salts))
-        return facts.withColumn("_salt", F.when(hash_is_among([on], self._hashes), salt).otherwise(0))
+        return facts.withColumn("_salt", F.when(self._is_hot(on), salt).otherwise(0))
 
     def replicate(self, table: DataFrame, on: str) -> DataFrame:
         """Copy the rows of hot values to every salt."""
         if not self._hashes:
             return table
-        last = F.when(hash_is_among([on], self._hashes), self._n_salts - 1).otherwise(0)
+        last = F.when(self._is_hot(on), self._n_salts - 1).otherwise(0)
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, facts: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of `facts` to `table`."""
         return self.scatter(facts, on).join(self.replicate(table, on), self.join_columns(on), how).drop("_salt")
 
+    def _is_hot(self, column: str) -> Column:
+        return F.expr(f"xxhash64(`{column}`) IN ({', '.join(f'{value}L' for value in self._hashes)})")
+
 
 def top_per_group(rows: DataFrame, by: str, order: Sequence[Column], n: int) -> DataFrame:
     """The first `n` rows of each group, with their `rank` from 1.

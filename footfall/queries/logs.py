@@ -11,6 +11,7 @@ from footfall.operators import interactions, log_reports
 from footfall.operators.graph import transition_probabilities
 from footfall.operators.sessions import sessions
 from footfall.plans.lineage import fresh_folder, materialize
+from footfall.plans.skew import HotKeys
 from footfall.queries.sql_parts import IN_2000, LIKES, VIEWS, lagged, step_counts
 from footfall.queries.tables import Tables
 
@@ -83,7 +84,8 @@ WITH views AS (
 def click_next_item_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where users click next after each item, which is the key `k` of a click's payload, and how likely each is."""
     clicks = Tables(spark, sf_dir).read("events").withColumn("item", json_field(F.col("props"), "k"))
-    return transition_probabilities(interactions.next_item_graph(clicks, "user_id", "item", tiebreak=["event_id"]))
+    parsed = materialize(clicks.select("user_id", "item", "ts", "event_id"))
+    return transition_probabilities(interactions.next_item_graph(parsed, "user_id", "item", tiebreak=["event_id"]))
 
 
 CLICK_NEXT_ITEM_PROBABILITIES_SQL = f"""
@@ -98,11 +100,11 @@ SELECT *, weight / sum(weight) OVER (PARTITION BY src) AS prob FROM ({step_count
 def purchase_next_item_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The graph of which part each customer is shipped next, within and across orders."""
     tables = Tables(spark, sf_dir)
-    lines = tables.read("lineitem").join(tables.read("orders"), F.col("l_orderkey") == F.col("o_orderkey"))
-    purchases = interactions.as_interactions(
-        lines, "o_custkey", "l_partkey", "l_shipdate", tiebreak=["l_orderkey", "l_linenumber"]
-    )
-    return interactions.count_edges(interactions.steps(materialize(purchases)))
+    line_key = ["l_orderkey", "l_linenumber"]
+    lines = tables.read("lineitem").select(*line_key, "l_partkey", "l_shipdate")
+    customers = tables.read("orders").selectExpr("o_orderkey AS l_orderkey", "o_custkey")
+    purchases = materialize(HotKeys(lines, "l_orderkey").join(lines, customers, "l_orderkey"))
+    return interactions.next_item_graph(purchases, "o_custkey", "l_partkey", "l_shipdate", tiebreak=line_key)
 
 
 PURCHASE_NEXT_ITEM_GRAPH_SQL = f"""

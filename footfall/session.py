@@ -6,8 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Without this, Spark leaves a skewed join whole whenever splitting it would cost one more shuffle.
-_RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_RUNTIME_DEFAULTS = {
+    # Otherwise Spark leaves a skewed join whole whenever splitting it would cost one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the repeated steps of an iterative job share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 _STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
