@@ -16,6 +16,14 @@ def require_columns(rows: DataFrame, *names: str) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)} (found: {', '.join(rows.columns)})")
 
 
+def require_rows(rows: DataFrame, condition: Column, complaint: Column) -> DataFrame:
+    """`rows`, failing with `complaint` wherever one that breaks `condition` is read.
+
+    The check sits in a generator. As a filter, it could be reordered behind a later one that hides the row.
+    """
+    return rows.select(F.inline(F.when(condition, F.array(F.struct("*"))).otherwise(F.raise_error(complaint))))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -3,3 +3,23 @@
 `tables.Tables` lists the tables. Whatever a query writes goes to a new folder under `spark.checkpoint.dir`.
 Where SQL can state a result, a `*_SQL` constant beside the query says it for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package under its function's name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

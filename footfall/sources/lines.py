@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.plans.lineage import materialize
 from footfall.plans.ordering import number_rows
+from footfall.plans.shapes import require_rows
 
 LINES_SCHEMA = "line_no bigint, raw_line string"
 VALID = "valid"
@@ -31,7 +32,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """The lines of text files, split at line feeds only. `numbered` adds a `line_no` in order of file name."""
+    """The lines of text files, split at line feeds only. `numbered` adds a `line_no` from 1, by file name."""
     text = spark.read.text(path, lineSep="\n")
     if not numbered:
         return text.selectExpr("value AS raw_line")
@@ -41,7 +42,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS row_in_task",
     )
-    return number_rows(placed, placed.columns[1:], "line_no").select("line_no", "raw_line")
+    return number_rows(placed, placed.columns[1:], "before").selectExpr("before + 1 AS line_no", "raw_line")
 
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
@@ -65,7 +66,7 @@ def accept(parsed: DataFrame, quarantine: str | None) -> DataFrame:
     is_valid = F.col("verdict") == VALID
     if quarantine is None:
         complaint = F.format_string("malformed line (%s): %s", "verdict", "raw_line")
-        return parsed.filter(F.assert_true(is_valid, complaint).isNull()).drop("verdict", "raw_line")
+        return require_rows(parsed, is_valid, complaint).drop("verdict", "raw_line")
     parsed_once = materialize(parsed.withColumn("raw_line", F.when(~is_valid, F.col("raw_line"))))
     write_lines(parsed_once.filter(~is_valid), "raw_line", quarantine)
     return well_formed(parsed_once)

@@ -71,3 +71,8 @@ def assert_matches_sql(actual: pa.Table, statement: str, folder: str) -> None:
     schemas = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
     assert schemas[0] == schemas[1], f"{schemas[0]} != {schemas[1]}"
     assert_same_rows(_plain_rows(actual), _plain_rows(expected))
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The sorted lines of all the files that Spark wrote to a folder."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_bytes().decode().split("\n")[:-1])
