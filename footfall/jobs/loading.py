@@ -8,6 +8,7 @@ from footfall.jobs.workspace import Workspace
 from footfall.operators.interactions import event_time, positive_feedback, split_name
 from footfall.settings import GraphSettings
 from footfall.sources.adjacency import read_graph
+from footfall.sources.files import replacing
 from footfall.sources.lines import write_table
 from footfall.sources.ratings import read_ratings
 
@@ -28,5 +29,5 @@ def split_likes(ratings: DataFrame, output: str, settings: GraphSettings = Graph
     """Write the likes to the folders `split=train` and `split=test` of `output` in one pass, and return both."""
     likes = event_time(positive_feedback(ratings, settings.min_rating))
     likes = likes.withColumn("split", split_name(settings.train_year))
-    likes.write.mode("overwrite").parquet(output, partitionBy="split")
+    replacing(likes, output).parquet(output, partitionBy="split")
     return ratings.sparkSession.read.schema(likes.schema).parquet(output)

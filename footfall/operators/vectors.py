@@ -27,3 +27,21 @@ def mean_vector(vectors: DataFrame) -> list[float]:
     """The element-wise mean of the vectors as stored; empty if there are none."""
     means = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col")).collect()
     return [mean for _, mean in sorted(means)]
+
+
+def cold_start_vectors(edges: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(iid, support, vector) for the items of a graph that have no vector but are joined to items that do.
+
+    The vector is the mean of those items' unit vectors, weighted by the edges in either direction, and
+    `support` is the total of the weights. It lets a new item be searched before the next training run.
+    """
+    sides = edges.selectExpr("src AS iid", "dst AS neighbor", "weight").union(edges.select("dst", "src", "weight"))
+    return (
+        sides.join(vectors, "iid", "left_anti")
+        .join(vectors.selectExpr("iid AS neighbor", "vector"), "neighbor")
+        .select("iid", "weight", F.posexplode(l2_normalize(F.col("vector"))).alias("element", "value"))
+        .groupBy("iid", "element")
+        .agg(F.sum("weight").alias("support"), F.expr("sum(weight * value) / sum(weight) AS value"))
+        .groupBy("iid", "support")
+        .agg(F.sort_array(F.collect_list(F.struct("element", "value")))["value"].alias("vector"))
+    )

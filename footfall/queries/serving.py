@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import indexing
 from footfall.operators import serving
 from footfall.operators.interactions import next_item_graph, split_by_year
-from footfall.plans.lineage import fresh_folder
-from footfall.queries.sql_parts import ANSWERS, ENTRIES, LIKES, lagged
+from footfall.plans.lineage import fresh_folder, materialize
+from footfall.queries.sql_parts import ANSWERS, EDGES, ENTRIES, LIKES, SUCCESSORS, lagged, step_counts
 from footfall.queries.tables import Tables
 from footfall.sources.index import write_index
 
@@ -43,6 +43,27 @@ SELECT *, n_entries <= 100 AND n_null + n_self + n_repeats + n_unlisted = 0 AS i
 """
 
 
+def index_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every served list without its faults, and topped up with the item's successors in the stored graph."""
+    tables = Tables(spark, sf_dir)
+    return serving.repair_index(tables.read("served_lists"), serving.successor_lists(tables.edges()))
+
+
+INDEX_REPAIR_SQL = f"""
+WITH {ENTRIES}, {EDGES}, {SUCCESSORS},
+offered AS (
+    SELECT *, false AS is_spare FROM entries
+    UNION ALL SELECT iid, unnest(recs), generate_subscripts(recs, 1), true FROM successors),
+sound AS (
+    FROM offered WHERE rec <> iid AND rec IN (SELECT iid FROM served_lists)
+    QUALIFY row_number() OVER (PARTITION BY iid, rec ORDER BY is_spare, position) = 1),
+kept AS (FROM sound QUALIFY row_number() OVER (PARTITION BY iid ORDER BY is_spare, position) <= 100)
+SELECT iid, coalesce(list(rec ORDER BY is_spare, position) FILTER (rec IS NOT NULL), []) AS recs,
+    (max(len(s.recs)) - count(*) FILTER (NOT is_spare))::INT AS n_dropped, count(*) FILTER (is_spare)::INT AS n_added
+FROM served_lists s LEFT JOIN kept USING (iid) GROUP BY iid
+"""
+
+
 def item_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How widely each item is recommended, in the lists and in the answers to the stored lookups."""
     tables = Tables(spark, sf_dir)
@@ -67,11 +88,10 @@ def next_item_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.hit_rate(next_item_graph(test), tables.read("served_lists"), HIT_CUTOFFS)
 
 
-NEXT_ITEM_HIT_RATE_SQL = f"""
-WITH {LIKES},
-placed AS (
+def _hit_rate_sql(index: str) -> str:
+    return f"""placed AS (
     SELECT src, len(recs) > 0 AS covered, list_position(recs, dst) AS position
-    FROM {lagged("likes WHERE split = 'test'")} AS steps LEFT JOIN served_lists s ON s.iid = src
+    FROM {lagged("likes WHERE split = 'test'")} AS steps LEFT JOIN {index} AS lists ON lists.iid = src
     WHERE gap < 1209600 AND src <> dst)
 SELECT k, count(src) AS n_steps, count(*) FILTER (covered) AS n_covered, count(*) FILTER (position <= k) AS n_hits,
     n_hits / nullif(n_steps, 0) AS hit_rate, sum(if(position <= k, 1 / position, 0)) / nullif(n_steps, 0) AS mrr
@@ -79,6 +99,21 @@ FROM (SELECT unnest({HIT_CUTOFFS}) AS k) LEFT JOIN placed ON true GROUP BY k
 """
 
 
+NEXT_ITEM_HIT_RATE_SQL = f"WITH {LIKES}, {_hit_rate_sql('served_lists')}"
+
+
+def successor_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`next_item_hit_rate` for lists that merely count successors in the training year: the bar for any index."""
+    train, test = split_by_year(Tables(spark, sf_dir).likes())
+    lists = materialize(serving.successor_lists(next_item_graph(train)))
+    return serving.hit_rate(next_item_graph(test), lists, HIT_CUTOFFS)
+
+
+SUCCESSOR_HIT_RATE_SQL = f"""
+WITH {LIKES}, edges AS ({step_counts("likes WHERE split = 'train'")}), {SUCCESSORS}, {_hit_rate_sql("successors")}
+"""
+
+
 def user_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unrated items for every user, voted for by the lists of the items they liked."""
     tables = Tables(spark, sf_dir)

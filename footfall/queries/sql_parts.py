@@ -34,6 +34,11 @@ PRUNED = f"""{EDGES},
 kept AS (SELECT * FROM incoming WHERE in_weight > 3),
 kept_edges AS (SELECT * FROM edges WHERE src IN (SELECT iid FROM kept) AND dst IN (SELECT iid FROM kept))"""
 
+SUCCESSORS = """successors AS (
+    SELECT src AS iid, list(dst ORDER BY weight DESC, dst) AS recs
+    FROM (SELECT * FROM edges QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight DESC, dst) <= 100)
+    WHERE src <> dst GROUP BY src)"""
+
 PAIRS = f"""pairs AS (
     SELECT line_no, f[1] AS in_item, f[2] AS out_item, try_cast(f[3] AS INT) AS label
     FROM (SELECT line_no, [trim(x, {SPACE}) FOR x IN string_split(raw_line, ',')] AS f FROM pair_lines)
@@ -76,10 +81,11 @@ members AS (SELECT iid, cell, score FROM cell_ranks WHERE depth = 1)"""
 
 CELL_LISTS = f"""{CELLS},
 candidates AS (
-    SELECT r.iid, m.iid AS neighbor,
-        row_number() OVER (PARTITION BY r.iid ORDER BY round(list_cosine_similarity(a.v, b.v), 9) DESC, m.iid) AS rank
-    FROM cell_ranks r JOIN members m USING (cell) JOIN vectors a ON a.iid = r.iid JOIN vectors b ON b.iid = m.iid
-    WHERE depth <= 20),
+    SELECT iid, neighbor, row_number() OVER (PARTITION BY iid ORDER BY round(score, 9) DESC, neighbor) AS rank
+    FROM (
+        SELECT r.iid, m.iid AS neighbor, list_cosine_similarity(a.v, b.v) AS score
+        FROM cell_ranks r JOIN members m USING (cell) JOIN vectors a ON a.iid = r.iid JOIN vectors b ON b.iid = m.iid
+        WHERE depth <= 20)),
 cell_lists AS (
     SELECT iid, count(neighbor) AS n_candidates,
         coalesce(list(neighbor ORDER BY rank) FILTER (rank <= 100 AND neighbor <> iid), []) AS recs

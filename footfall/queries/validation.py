@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.experiments import split_graph
 from footfall.operators.graph import item_universe
-from footfall.operators.holdout import leak_audit, links_of, mask_edges, sample_negatives
+from footfall.operators.holdout import leak_audit, links_of, mask_edges, popular_negatives, sample_negatives
 from footfall.plans.lineage import fresh_folder, materialize_counted
 from footfall.queries.sql_parts import EDGES, PAIRS
 from footfall.queries.tables import Tables
@@ -25,6 +25,12 @@ def negative_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sample_negatives(item_universe(edges), edges, n_edges)
 
 
+def popular_negative_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Harder negatives for the links of the validation file, with targets as popular as real ones."""
+    tables = Tables(spark, sf_dir)
+    return popular_negatives(tables.pairs(), tables.edges())
+
+
 def mask_validation_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored graph without the links of the validation file, so that training cannot see them."""
     tables = Tables(spark, sf_dir)

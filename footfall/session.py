@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _RUNTIME_DEFAULTS = {
     # Otherwise Spark leaves a skewed join whole whenever splitting it would cost one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins by hash instead of sorting both sides, once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets the repeated steps of an iterative job share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }

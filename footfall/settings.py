@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
-from typing import Any
+from typing import Any, Literal
 
 SEED = 5566
 MIN_RATING = 3.1
@@ -102,17 +102,17 @@ class EmbeddingSettings:
 class IndexSettings:
     """Each item keeps the best `topn` members of its `nprobe` nearest of `nlist` cells.
 
-    An `nlist` of None lets the number of cells grow with the square root of the catalogue.
+    An `nlist` of "auto" lets the number of cells grow with the square root of the catalogue.
     """
 
     topn: int = 100
-    nlist: int | None = 100
+    nlist: int | Literal["auto"] = 100
     nprobe: int = 20
     seed: int = SEED
 
     def __post_init__(self) -> None:
         _require(self.topn >= 1 and self.nprobe >= 1, "topn and nprobe must be at least 1")
-        _require(self.nlist is None or self.nlist >= 1, "nlist must be at least 1")
+        _require(self.nlist == "auto" or self.nlist >= 1, "nlist must be at least 1")
 
 
 @dataclass(frozen=True)

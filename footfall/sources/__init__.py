@@ -1,5 +1,5 @@
 """Readers and writers for the files that the stages exchange, as Parquet or in their text formats.
 
 A text reader sets malformed lines aside in its `quarantine` folder. Given none, it fails on the first one.
-Every writer replaces what its folder held.
+A writer replaces an earlier output in its folder, and refuses a folder that holds anything else.
 """

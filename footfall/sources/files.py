@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _FINISHED = "_SUCCESS"
+_WRITTEN_BY_SPARK = "{part-*,_*,*=*,.*.crc,.spark-staging-*}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -15,9 +17,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[Any]:
+def _glob(spark: SparkSession, pattern: str) -> Sequence[Any]:
     file_system, location = _locate(spark, pattern)
-    return list(file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -36,11 +38,21 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in _glob(spark, f"{folder}/*/{_FINISHED}"))
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in `folder`. Raises FileExistsError if anything else is there."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        n_entries, n_written = (len(_glob(spark, f"{folder}/{names}")) for names in ("*", _WRITTEN_BY_SPARK))
+        if n_entries > n_written or file_system.getFileStatus(location).isFile():
+            raise FileExistsError(f"{folder} holds something other than an earlier output, so it is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files at `path`, which changes when they do."""
-    statuses = _glob(spark, path) + _glob(spark, f"{path}/*")
-    facts = sorted(f"{item.getPath().toString()} {item.getLen()} {item.getModificationTime()}" for item in statuses)
-    return hashlib.sha256("\n".join(facts).encode()).hexdigest()
+    """A digest of the names, sizes and times of the files at `path`. Their content is not read."""
+    listing = spark.read.format("binaryFile").load(path)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

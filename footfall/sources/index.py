@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import double_quoted
+from footfall.sources.files import replacing
 from footfall.sources.lines import is_parquet, write_lines, write_table
 
 INDEX_SCHEMA = "iid string, recs array<string>"
@@ -18,7 +19,7 @@ def write_index(index: DataFrame, path: str, format: str = "text") -> None:
     if is_parquet(format):
         write_table(index.select("iid", "recs"), path)
     else:
-        index.selectExpr("iid", "recs AS items").write.mode("overwrite").json(path)
+        replacing(index.selectExpr("iid", "recs AS items"), path).json(path)
 
 
 def read_index(spark: SparkSession, path: str, format: str = "text", multiline: bool = False) -> DataFrame:

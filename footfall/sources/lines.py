@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.plans.lineage import materialize
 from footfall.plans.ordering import number_rows
 from footfall.plans.shapes import require_rows
+from footfall.sources.files import replacing
 
 LINES_SCHEMA = "line_no bigint, raw_line string"
 VALID = "valid"
@@ -27,7 +28,7 @@ def is_parquet(format: str) -> bool:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return a scan of it."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,7 +48,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     """Write one UTF-8 line for each row."""
-    rows.select(line).write.mode("overwrite").text(path)
+    replacing(rows.select(line), path).text(path)
 
 
 def carried(value: Column, fits: Column) -> Column:

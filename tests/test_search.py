@@ -91,7 +91,7 @@ def test_the_cells_of_the_shop_count_their_members(spark, shop_dir, stored):
 
 def test_cells_grow_with_the_catalogue_on_request(frame):
     values = np.random.default_rng(2).standard_normal((2500, 16)).tolist()
-    centroids = cells.ivf_train(frame(VECTORS_SCHEMA, [(str(nth), row) for nth, row in enumerate(values)]), nlist=None)
+    centroids = cells.ivf_train(frame(VECTORS_SCHEMA, [(str(nth), row) for nth, row in enumerate(values)]), nlist="auto")
     assert len(set(assert_settled(np.array([row.centroid for row in centroids.collect()]), values))) == 200
 
 

@@ -65,6 +65,13 @@ def test_an_id_that_could_not_be_read_back_is_not_written(frame, tmp_path, kind,
         write(frame(schema, [row]), str(tmp_path / "out"), "text")
 
 
+def test_a_writer_replaces_nothing_but_earlier_output(frame, text_file, tmp_path):
+    for path in (text_file("keep me"), str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            write_index(frame(INDEX_SCHEMA, []), path)
+    assert (tmp_path / "input.txt").read_text() == "keep me"
+
+
 def test_edges_that_text_cannot_carry_are_set_aside(spark, frame, tmp_path):
     write_graph(frame(EDGES, [("1", "2", 3), ("1", "a b", 4)]), str(tmp_path / "out"), "text", str(tmp_path / "bad"))
     assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("1", "a b", 4)]
