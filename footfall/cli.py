@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from footfall import queries
 from footfall.jobs import end_to_end, indexing, stages
+from footfall.plans.lineage import discarding_intermediates
 from footfall.session import open_session
 from footfall.settings import Settings
 from footfall.sources.index import export_key_values, read_index
@@ -107,4 +108,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    args.command(open_session(), args)
+    with discarding_intermediates():
+        args.command(open_session(), args)

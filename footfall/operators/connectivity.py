@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import total
 from footfall.kernels.linking import merge_linked
 from footfall.operators.graph import induced_graph
-from footfall.plans.lineage import materialize, materialize_counted, materialize_measured
+from footfall.plans.lineage import discard, materialize, materialize_counted, materialize_measured
 from footfall.plans.shapes import stack
 from footfall.plans.skew import lookup
 from footfall.settings import MIN_IN_DEGREE
@@ -55,12 +55,14 @@ def _peel(edges: DataFrame, threshold: int) -> DataFrame:
             F.when(total("weight") <= threshold, "falling").otherwise("standing").alias("state"),
         )
     )
-    while True:
-        items, measured = materialize_measured(items, n_falling=F.count_if(F.col("state") == "falling"))
-        if not measured["n_falling"]:
-            core = items.filter(F.col("state") == "standing")
-            return core.select("iid", (F.col("slack") + threshold).alias("core_in_weight"), "in_weight")
-        items = _peel_once(edges, items)
+    n_falling = F.count_if(F.col("state") == "falling")
+    items, measured = materialize_measured(items, n_falling=n_falling)
+    while measured["n_falling"]:
+        earlier = items
+        items, measured = materialize_measured(_peel_once(edges, earlier), n_falling=n_falling)
+        discard(earlier)
+    core = items.filter(F.col("state") == "standing")
+    return core.select("iid", (F.col("slack") + threshold).alias("core_in_weight"), "in_weight")
 
 
 def _peel_once(edges: DataFrame, items: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import transition_probabilities
-from footfall.plans.lineage import materialize, materialize_measured
+from footfall.plans.lineage import discard, materialize, materialize_measured
 from footfall.plans.skew import HotKeys
 
 _STEPS_PER_LEG = 12
@@ -31,12 +31,14 @@ def expected_visits(edges: DataFrame, starts: DataFrame, stop_prob: float = 0.05
 
     state = starts.selectExpr("iid", "start_prob", "start_prob AS mass", "start_prob AS visits", "0D AS leg")
     while True:
+        earlier = state
         state, measured = materialize_measured(
-            _add_leg(state, flows, hubs),
+            _add_leg(earlier, flows, hubs),
             low=F.min("ratio"),
             high=F.max("ratio"),
             weight=F.max(F.try_divide("leg", "visits")),
         )
+        discard(earlier)
         low, high, weight = (measured[name] or 0.0 for name in ("low", "high", "weight"))
         if high < 1:
             least, most = low / (1 - low), high / (1 - high)

@@ -1,18 +1,27 @@
 """Intermediate results as tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, ends the lineage of an iterative job, and tells the optimizer its
-true size.
+true size. The only folders ever deleted are those that `materialize` itself made in this process.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.files import locate
+
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -34,8 +43,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, and return a scan of the result."""
     folder = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _own_folders[stored] = folder
+    _made_in_block.get([]).append(stored)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,3 +61,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also returning the number of rows."""
     stored, measured = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+def discard(stored: DataFrame) -> None:
+    """Free a result of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    if folder := _own_folders.pop(stored, None):
+        file_system, location = locate(stored.sparkSession, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Free everything that this thread materializes inside the block, or the decorated function, at its end."""
+    made: list[DataFrame] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for stored in made:
+            discard(stored)

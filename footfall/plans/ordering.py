@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -71,8 +72,11 @@ class SlicedOrder:
         return inside + F.when(self._in_group_of(self._cut(F.col(SLICE) - 1)), offset).otherwise(0)
 
     def _sample_cuts(self, rows: DataFrame, n_rows: int | None) -> list[Row]:
-        """Sampled rows of the hot groups, in order, as JSON. A known size lets small tables be cut too."""
-        rate = min(skew.ROWS_PER_SAMPLE, n_rows / (4 * task_count(rows.sparkSession))) if n_rows else None
+        """Every few sampled rows of each group, in order, as JSON. A group that is seldom sampled gets none.
+
+        A known size raises the rate for small tables, so that they too keep all cores busy.
+        """
+        rate = min(skew.ROWS_PER_SAMPLE, n_rows / (8 * task_count(rows.sparkSession))) if n_rows else None
         text = F.to_json(self._row, _EXACT_JSON)
         sampled = (
             skew.bounded_sample(rows, rate)
@@ -81,15 +85,14 @@ class SlicedOrder:
             .select(text.alias("text"), F.to_json(F.struct(*self._by), _EXACT_JSON).alias("group"))
             .collect()
         )
-        hits = Counter(cut.group for cut in sampled)
-        return [cut for cut in sampled if not self._by or hits[cut.group] >= skew.HOT_HITS]
+        groups = (list(rows_of_group) for _, rows_of_group in groupby(sampled, attrgetter("group")))
+        return [cut for group in groups for cut in group[skew.HOT_HITS - 1 :: skew.HOT_HITS]]
 
-    def _all_cuts(self) -> Column:
-        text = f"[{','.join(cut.text for cut in self._cuts)}]"
-        return F.from_json(F.lit(text), ArrayType(self._row_type), _EXACT_JSON)
+    def _as_array(self, cuts: Sequence[Row]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), ArrayType(self._row_type), _EXACT_JSON)
 
     def _cut(self, position: Column) -> Column:
-        return F.get(self._all_cuts(), position)
+        return F.get(self._as_array(self._cuts), position)
 
     def _in_group_of(self, cut: Column) -> Column:
         same = cut.isNotNull()
@@ -98,11 +101,16 @@ class SlicedOrder:
         return same
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, the number of cuts below it, by a binary search unrolled into compiled code."""
-        rows = rows.withColumns({"_cuts": self._all_cuts(), "_row": self._row, "_below": F.lit(0)})
-        for stride in (1 << bit for bit in reversed(range(len(self._cuts).bit_length()))):
-            rows = rows.withColumn("_below", F.expr(f"_below + if(get(_cuts, _below + {stride - 1}) < _row, {stride}, 0)"))
-        return rows.withColumn(SLICE, once(F.col("_below"))).drop("_cuts", "_row", "_below")
+        """Add each row's slice, the number of cuts below it, by a binary search unrolled into compiled code.
+
+        Each level settles one bit of the number, and holds only the cuts that it can be asked about.
+        """
+        bits = F.col("_bits")
+        rows = rows.withColumns({"_row": self._row, "_bits": F.lit(0)})
+        for stride in (1 << level for level in reversed(range(len(self._cuts).bit_length()))):
+            middle = F.get(self._as_array(self._cuts[stride - 1 :: 2 * stride]), bits)
+            rows = rows.withColumn("_bits", bits * 2 + F.when(middle < F.col("_row"), 1).otherwise(0))
+        return rows.withColumn(SLICE, once(bits)).drop("_row", "_bits")
 
     def _deal_copies(self, rows: DataFrame) -> DataFrame:
         """Share the copies of a row that was sampled several times among that many slices.

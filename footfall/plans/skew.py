@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from footfall.plans.spreading import task_count
 # One row in this many is sampled to find hot keys, and a key sampled HOT_HITS times is hot.
 ROWS_PER_SAMPLE = 10_000
 HOT_HITS = 4
-_SAMPLES_PER_TASK = 16
+_SAMPLES_PER_TASK = 32
 _MAX_SAMPLES = 100_000
 
 
@@ -54,34 +54,39 @@ class HotKeys:
     def __init__(self, facts: DataFrame, *columns: str):
         keys = facts.select(F.explode(F.array(*(F.xxhash64(name) for name in columns))).alias("key"))
         hits = Counter(row.key for row in bounded_sample(keys).collect())
-        self._hashes = [key for key, n_hits in hits.items() if n_hits >= HOT_HITS]
-        self._n_salts = min(max(hits.values(), default=1), 4 * task_count(facts.sparkSession))
+        self._hashes_by_salts = defaultdict(list)
+        for key, n_hits in hits.items():
+            if n_hits >= HOT_HITS:
+                self._hashes_by_salts[1 << (n_hits.bit_length() - 1)].append(key)
 
     def join_columns(self, on: str) -> list[str]:
         """What scattered facts and a replicated table are joined on."""
-        return [on, "_salt"] if self._hashes else [on]
+        return [on, "_salt"] if self._hashes_by_salts else [on]
 
     def scatter(self, facts: DataFrame, on: str) -> DataFrame:
-        """Deal the rows of hot values over the salts. The input partition tells equal rows apart."""
-        if not self._hashes:
+        """Deal the rows of each hot value over its salts. The input partition tells equal rows apart."""
+        if not self._hashes_by_salts:
             return facts
         scalars = [facts[f"`{field.name}`"] for field in facts.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(*scalars, F.spark_partition_id()), F.lit(self._n_salts))
-        return facts.withColumn("_salt", F.when(self._is_hot(on), salt).otherwise(0))
+        return facts.withColumn("_salt", F.pmod(F.hash(*scalars, F.spark_partition_id()), self._n_salts(on)))
 
     def replicate(self, table: DataFrame, on: str) -> DataFrame:
-        """Copy the rows of hot values to every salt."""
-        if not self._hashes:
+        """Copy the rows of each hot value to all its salts."""
+        if not self._hashes_by_salts:
             return table
-        last = F.when(self._is_hot(on), self._n_salts - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts(on) - 1)))
 
     def join(self, facts: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of `facts` to `table`."""
         return self.scatter(facts, on).join(self.replicate(table, on), self.join_columns(on), how).drop("_salt")
 
-    def _is_hot(self, column: str) -> Column:
-        return F.expr(f"xxhash64(`{column}`) IN ({', '.join(f'{value}L' for value in self._hashes)})")
+    def _n_salts(self, on: str) -> Column:
+        """A power of two that follows how often the value was sampled; 1 for a value that is not hot."""
+        tiers = (
+            f"WHEN xxhash64(`{on}`) IN ({', '.join(f'{value}L' for value in hashes)}) THEN {n_salts}"
+            for n_salts, hashes in self._hashes_by_salts.items()
+        )
+        return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END")
 
 
 def top_per_group(rows: DataFrame, by: str, order: Sequence[Column], n: int) -> DataFrame:

@@ -17,9 +17,12 @@ from footfall.sources.ratings import RATINGS_SCHEMA
 from footfall.sources.vectors import VECTORS_SCHEMA
 from footfall.sources.walks import parse_walks
 
-# The other tables (view_events, lookup_requests, events, lineitem, orders) are read with the schema they have.
+# The other tables (events, lineitem, orders) are read with the schema they have.
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
+    "view_events": "view_id bigint, visitor_id bigint, product_code string, viewed_at timestamp, "
+    "client_clock double, received_at timestamp, counter int",
+    "lookup_requests": "request_id bigint, item string, k int, requested_at timestamp",
     "graph_edges": EDGES_SCHEMA,
     "item_vectors": VECTORS_SCHEMA,
     "cell_centroids": "cell bigint, centroid array<double>",

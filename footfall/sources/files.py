@@ -12,19 +12,20 @@ _FINISHED = "_SUCCESS"
 _WRITTEN_BY_SPARK = "{part-*,_*,*=*,.*.crc,.spark-staging-*}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop FileSystem and Path for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence[Any]:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or []
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether Spark completed a write to `folder`."""
-    file_system, marker = _locate(spark, f"{folder}/{_FINISHED}")
+    file_system, marker = locate(spark, f"{folder}/{_FINISHED}")
     return file_system.exists(marker)
 
 
@@ -41,7 +42,7 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`. Raises FileExistsError if anything else is there."""
     spark = rows.sparkSession
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if file_system.exists(location):
         n_entries, n_written = (len(_glob(spark, f"{folder}/{names}")) for names in ("*", _WRITTEN_BY_SPARK))
         if n_entries > n_written or file_system.getFileStatus(location).isFile():
@@ -57,7 +58,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -67,7 +68,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)

@@ -22,9 +22,6 @@ Y2K = 946_684_800
 GAP = 1_209_600
 SCHEMAS = {
     **tables.SCHEMAS,
-    "view_events": "view_id bigint, visitor_id bigint, product_code string, viewed_at timestamp, "
-    "client_clock double, received_at timestamp, counter int",
-    "lookup_requests": "request_id bigint, item string, k int, requested_at timestamp",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, props string",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_linenumber int, l_shipdate timestamp_ntz",
     "orders": "o_orderkey bigint, o_custkey bigint",

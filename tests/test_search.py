@@ -100,6 +100,13 @@ def test_equal_directions_share_a_cell(frame):
     assert sorted(row.centroid for row in cells.ivf_train(vectors).collect()) == [[0, 1], [1, 0]]
 
 
+def test_a_crowd_of_near_copies_leaves_no_cells_empty(frame):
+    values = np.random.default_rng(3).standard_normal((900, 16))
+    values[:300] = np.outer(np.linspace(1, 2, 300), values[0])
+    vectors = frame(VECTORS_SCHEMA, [(str(nth), row) for nth, row in enumerate(values.tolist())])
+    assert cells.cell_sizes(cells.ivf_assign(vectors, cells.ivf_train(vectors))).count() >= 95
+
+
 def test_a_lookup_is_a_python_slice(frame):
     sizes = [2, 0, 9, None, -1, -9, 2**31 - 1, -(2**31)]
     requests = frame("item string, k int", [(item, k) for item in ("a", "A", None) for k in sizes])
