@@ -3,5 +3,3 @@
 A log becomes a graph of which item followed which, random walks turn the graph into a corpus, skip-gram
 turns the corpus into item vectors, and each item's nearest vectors become its recommendations.
 """
-
-__version__ = "0.1.0"

@@ -16,7 +16,8 @@ from footfall.sources.ratings import read_ratings
 def ingest_ratings(spark: SparkSession, ratings: str, output: str) -> DataFrame:
     """Load rating files into the table `ratings` under `output`, setting malformed lines aside."""
     folders = Workspace(output)
-    return write_table(read_ratings(spark, ratings, quarantine=folders.quarantine("ratings")), f"{folders.root}/ratings")
+    typed = read_ratings(spark, ratings, quarantine=folders.quarantine("ratings"))
+    return write_table(typed, f"{folders.root}/ratings")
 
 
 def import_graph(spark: SparkSession, graph: str, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
@@ -130,7 +130,7 @@ def prune_threshold_sweep(edges: DataFrame, thresholds: Sequence[int]) -> DataFr
         ]
     items = stack([degrees, leaving.withColumnRenamed("src", "iid")]).groupBy("iid").agg(*per_item)
 
-    def report(threshold: int) -> list:
+    def report(threshold: int) -> list[Column]:
         kept = F.col("in_weight") > threshold
         return [
             F.lit(threshold).alias("threshold"),

@@ -15,9 +15,8 @@ def task_count(spark: SparkSession) -> int:
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Shuffle `rows` only if they come from fewer files than the cluster has cores."""
-    spark = rows.sparkSession
-    few_files = 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
-    return rows.repartition(task_count(spark)) if few_files else rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 0 < len(rows.inputFiles()) < n_cores else rows
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column, longest: int | None = None) -> DataFrame:

@@ -115,7 +115,8 @@ COMMON_NEIGHBOR_AUC_SQL = f"""
 WITH {EDGES}, {PAIRS},
 remaining AS (FROM edges ANTI JOIN pairs ON label = 1 AND src = in_item AND dst = out_item WHERE src <> dst),
 neighbors AS (
-    SELECT src, list(dst) AS ids FROM (SELECT src, dst FROM remaining UNION SELECT dst, src FROM remaining) GROUP BY src),
+    SELECT src, list(dst) AS ids
+    FROM (SELECT src, dst FROM remaining UNION SELECT dst, src FROM remaining) GROUP BY src),
 scored AS (
     SELECT label, coalesce(len(list_intersect(a.ids, b.ids)), 0) AS score
     FROM pairs LEFT JOIN neighbors a ON a.src = in_item LEFT JOIN neighbors b ON b.src = out_item)

@@ -166,7 +166,8 @@ edges AS (
     SELECT src, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS b
     FROM {lagged("likes", by="uid, split")} WHERE gap < 1209600 GROUP BY src, dst),
 totals AS (
-    SELECT *, sum(a) OVER (PARTITION BY src)::BIGINT AS train_steps, sum(b) OVER (PARTITION BY src)::BIGINT AS test_steps
+    SELECT *, sum(a) OVER (PARTITION BY src)::BIGINT AS train_steps,
+        sum(b) OVER (PARTITION BY src)::BIGINT AS test_steps
     FROM edges)
 SELECT src, train_steps, test_steps, count(*) FILTER (a > 0 AND b > 0) AS shared_targets,
     count(*) FILTER (a = 0) AS new_targets,

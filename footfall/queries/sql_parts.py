@@ -105,6 +105,7 @@ def step_counts(source: str, order: str = "ts, iid") -> str:
 
 def auc_of(source: str) -> str:
     """A scalar subquery for the AUC of (label, score) rows, by the rank-sum formula."""
-    return f"""(SELECT (sum(label * midrank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0)
+    return f"""(
+    SELECT (sum(label * midrank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0)
     FROM (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS midrank
         FROM {source} WHERE score IS NOT NULL))"""

@@ -40,13 +40,19 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in `folder`. Raises FileExistsError if anything else is there."""
+    """A writer that replaces an earlier output in `folder`.
+
+    Raises FileExistsError if anything else is there, or if `rows` are read from it.
+    """
     spark = rows.sparkSession
     file_system, location = locate(spark, folder)
     if file_system.exists(location):
         n_entries, n_written = (len(_glob(spark, f"{folder}/{names}")) for names in ("*", _WRITTEN_BY_SPARK))
         if n_entries > n_written or file_system.getFileStatus(location).isFile():
             raise FileExistsError(f"{folder} holds something other than an earlier output, so it is not replaced")
+        prefix = file_system.makeQualified(location).toUri().toString()
+        if any(name.startswith(f"{prefix}/") for name in rows.inputFiles()):
+            raise FileExistsError(f"{folder} is an input of what would replace it")
     return rows.write.mode("overwrite")
 
 

@@ -53,7 +53,7 @@ def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
 
 def carried(value: Column, fits: Column) -> Column:
     """`value`, but failing the write if it does not fit the text format and so could not be read back."""
-    complaint = F.concat(F.lit("the text format cannot carry the id: "), F.coalesce(value.cast("string"), F.lit("null")))
+    complaint = F.format_string("the text format cannot carry the id: %s", value.cast("string"))
     return F.when(fits, value).otherwise(F.raise_error(complaint))
 
 

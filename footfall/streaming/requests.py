@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.serving import hourly_misses, recommend
+from footfall.sources.files import finished_children, is_finished
 from footfall.sources.keyed_table import KeyedTable
+from footfall.sources.lines import write_table
 from footfall.streaming.running import start
 
 _RESPONSES_SCHEMA = "request_id bigint, recs array<string>"
@@ -15,14 +17,23 @@ _HOURS_SCHEMA = "hour_start timestamp, n_requests bigint, n_unknown bigint, n_sh
 
 
 def answer_stream(requests: DataFrame, index: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append one (request_id, recs) for every request, exactly once."""
-    responses = recommend(requests, index).select("request_id", "recs")
-    return start(responses.writeStream.format("parquet").option("path", f"{folder}/responses"), folder, every)
+    """Append one (request_id, recs) for every request, exactly once.
+
+    Each batch is answered as a table, so whichever items are hot in that batch are salted.
+    """
+
+    def respond(batch: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/responses/batch-{batch_id}"
+        if not is_finished(requests.sparkSession, path):
+            write_table(recommend(batch, index).select("request_id", "recs"), path)
+
+    return start(requests.writeStream.foreachBatch(respond), folder, every)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses of all committed batches."""
-    return spark.read.schema(_RESPONSES_SCHEMA).parquet(f"{folder}/responses")
+    """The responses of all finished batches."""
+    paths = [f"{folder}/responses/{name}" for name in finished_children(spark, f"{folder}/responses")]
+    return spark.read.schema(_RESPONSES_SCHEMA).parquet(*paths)
 
 
 def _hours(spark: SparkSession, folder: str) -> KeyedTable:

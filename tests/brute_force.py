@@ -64,7 +64,7 @@ def components(items, graph) -> dict[str, str]:
 def start_probabilities(graph) -> dict[str, float]:
     kept = frequent(graph)
     pool = kept.keys() & weights_by(graph, 0).keys()
-    return {item: 0.95 * weight / sum(kept.values()) + 0.05 * (item in pool) / len(pool) for item, weight in kept.items()}
+    return {item: 0.95 * kept[item] / sum(kept.values()) + 0.05 * (item in pool) / len(pool) for item in kept}
 
 
 def auc(labelled_scores) -> float:

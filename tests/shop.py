@@ -27,7 +27,7 @@ SCHEMAS = {
     "orders": "o_orderkey bigint, o_custkey bigint",
 }
 
-PLAIN_ODD_IDS = ["007", "#9", "café", "café", "ｘ", "\U0002000b", "a b", "\x01x", "null", "{x:1}"]
+PLAIN_ODD_IDS = ["007", "#9", "caf\u00e9", "cafe\u0301", "\uff58", "\U0002000b", "a\u00a0b", "\x01x", "null", "{x:1}"]
 OTHER_ODD_IDS = ["", " 7", "box set", "a,b", "it's", 'say "x"', "back\\slash", "two\nlines", "cr\r"]
 ITEMS = [str(number) for number in range(110)] + PLAIN_ODD_IDS
 DEPARTMENTS = [ITEMS[first::8] for first in range(8)]
@@ -73,10 +73,13 @@ def _ratings() -> list[tuple]:
 
 def _rating_lines(ratings: list[tuple]) -> list[str]:
     lines = ["::".join(map(str, row)) for row in ratings[:2900] if row[0] != "3"]
-    lines += [f"{uid}::{iid}::{9 - rating}::{ts + nth % 2}" for nth, (uid, iid, rating, ts) in enumerate(ratings[400:900:7])]
-    lines += ["", " \t", "uid::iid::rating::ts", "1::2::5", "1::2::5::6::7", "::2::5::6", "1::a b::5::6", "1::2::4.5::6"]
-    lines += [f"\x0b 1::2::+5::+0{Y2K}\r", f"1:::2::5::{Y2K}", "1::2::5::" + "9" * 19, "1::2::٥::6", "1::2::5::-1"]
-    return lines + [f"1::unloved::3::{Y2K}", "1::2\r3::5::6", "1::2::1234567890::6", "1::2::5::6 ", "1::2::5::6 "]
+    for nth, (uid, iid, rating, ts) in enumerate(ratings[400:900:7]):
+        lines.append(f"{uid}::{iid}::{9 - rating}::{ts + nth % 2}")
+    lines += ["", " \t", "uid::iid::rating::ts", "1::2::5", "1::2::5::6::7"]
+    lines += ["::2::5::6", "1::a b::5::6", "1::2::4.5::6"]
+    lines += [f"\x0b 1::2::+5::+0{Y2K}\r", f"1:::2::5::{Y2K}", "1::2::5::" + "9" * 19, "1::2::\u0665::6", "1::2::5::-1"]
+    lines += [f"1::unloved::3::{Y2K}", "1::2\r3::5::6", "1::2::1234567890::6"]
+    return lines + ["1::2::5::6\u00a0", "1::2::5::6\u2028"]
 
 
 def _views() -> list[tuple]:
@@ -87,14 +90,19 @@ def _views() -> list[tuple]:
         visitor = _random.choice([0, 0, _random.randrange(30), _random.randrange(30)])
         rows.append((view_id, visitor, _random.choice(ITEMS), _moment(seconds), seconds, arrival, 1))
     late, early = _moment(2 * Y2K), _moment(0)
-    bridged = [(Y2K + 0.9, early), (Y2K + GAP + 0.1, early), (Y2K + 2 * GAP + 5, early), (Y2K + GAP + 99, late), (-0.5, late)]
-    rows += [(600 + nth, 77, str(nth), _moment(ts), float(ts), arrival, None) for nth, (ts, arrival) in enumerate(bridged)]
-    rows += [(700, None, "1", late, 1.0, late, 1), (701, 1, None, late, 1.0, late, 1), (702, 1, "", None, np.nan, late, 1)]
-    return rows + [(703, 1, "", late, np.inf, late, 1)] + rows[:40] + rows[:1] * 150
+    bridged = [(Y2K + 0.9, early), (Y2K + GAP + 0.1, early), (Y2K + 2 * GAP + 5, early)]
+    bridged += [(Y2K + GAP + 99, late), (-0.5, late)]
+    for nth, (ts, arrival) in enumerate(bridged):
+        rows.append((600 + nth, 77, str(nth), _moment(ts), float(ts), arrival, None))
+    rows += [(700, None, "1", late, 1.0, late, 1), (701, 1, None, late, 1.0, late, 1)]
+    rows += [(702, 1, "", None, np.nan, late, 1), (703, 1, "", late, np.inf, late, 1)]
+    return rows + rows[:40] + rows[:1] * 150
 
 
 def _edges() -> list[tuple]:
-    rows = [(src, dst, _random.randint(1, 4)) for items in DEPARTMENTS for src in items for dst in _random.sample(items, 7)]
+    rows = [
+        (src, dst, _random.randint(1, 4)) for items in DEPARTMENTS for src in items for dst in _random.sample(items, 7)
+    ]
     rows += [("7", dst, 1) for dst in ITEMS] + [("7", "7", 40)]
     rows += [(f"chain{nth}", f"chain{nth + 1}", 5) for nth in range(21)]
     rows += [(f"ring{nth}", f"ring{(nth + 1) % 3}", 4 + nth) for nth in range(3)] + [("loop", "loop", 4)]
@@ -103,10 +111,14 @@ def _edges() -> list[tuple]:
 
 
 def _adjacency_lines(edges: list[tuple]) -> list[str]:
-    counters = {src: {dst: weight for source, dst, weight in edges[:840] if source == src} for src in ITEMS}
-    lines = [f"{src},\"{{{', '.join(f'{chr(39)}{dst}{chr(39)}: {n}' for dst, n in found.items())}}}\"" for src, found in counters.items()]
-    lines += ["1,{'end': 9, 'rare': 1, 'end': 2}\r", "2,{}", '3,"{}"', " 4,{'stuck': 7}", "stuck,{'rare': 1}", "", ",{'1': 1}"]
-    lines += ["5,{'1': 0}", "5,{'1': 01}", "5,{'1': 1 + 1}", "5,{'1': 2.5}", "5,\"{'1': 2}", "5,{'1': 2,'2': 1}", "5,{'1': 2, }"]
+    lines = []
+    for src in ITEMS:
+        entries = ", ".join(f"'{dst}': {weight}" for source, dst, weight in edges[:840] if source == src)
+        lines.append(f'{src},"{{{entries}}}"')
+    lines += ["1,{'end': 9, 'rare': 1, 'end': 2}\r", "2,{}", '3,"{}"', " 4,{'stuck': 7}"]
+    lines += ["stuck,{'rare': 1}", "", ",{'1': 1}"]
+    lines += ["5,{'1': 0}", "5,{'1': 01}", "5,{'1': 1 + 1}", "5,{'1': 2.5}"]
+    lines += ["5,\"{'1': 2}", "5,{'1': 2,'2': 1}", "5,{'1': 2, }"]
     return ["iid,counter", *lines, lines[0], "5,{'1': 2, 'a b': 1}", "5,{'1': " + "1" * 19 + "}", "5,dict(a=1)"]
 
 
@@ -119,7 +131,8 @@ def _pair_lines() -> list[str]:
     lines = ["{}, {}, 1".format(*_random.sample(DEPARTMENTS[nth % 8], 2)) for nth in range(200)]
     lines += ["{}, {}, 0".format(*_random.sample(ITEMS, 2)) for _ in range(200)] + ["7, 15, 1"] * 90
     lines += ["", "in_item, out_item, label", "1, 2", "1, 2, 1, 1", ", 2, 1", "1, 2, 2", "1, 2, 1.0", "1, 2, 01"]
-    return lines + ["1,1,1", " 1 ,\t9 , 0\r", "1, 9, 1", "box set, 1, 0", "zero, zero, 1", "short, nowhere, 0", "twin, 0, 1"]
+    lines += ["1,1,1", " 1 ,\t9 , 0\r", "1, 9, 1", "box set, 1, 0"]
+    return lines + ["zero, zero, 1", "short, nowhere, 0", "twin, 0, 1"]
 
 
 def _vectors() -> list[tuple]:
@@ -127,7 +140,8 @@ def _vectors() -> list[tuple]:
     rows = [(iid, (centers[nth % 8] + _normal(128)).tolist()) for nth, iid in enumerate(ITEMS + OTHER_ODD_IDS[:2])]
     first = rows[0][1]
     rows += [("twin", first), ("!twin", first), ("double", [2 * x for x in first]), ("huge", [3e38] * 128)]
-    rows += [("tiny", [1e-44] + [0.0] * 127), ("missing", None), ("short", first[:64]), ("empty", []), ("zero", [-0.0] * 128)]
+    rows += [("tiny", [1e-44] + [0.0] * 127), ("missing", None)]
+    rows += [("short", first[:64]), ("empty", []), ("zero", [-0.0] * 128)]
     return rows + [(str(value), [value] + first[1:]) for value in (None, np.nan, np.inf, -np.inf)]
 
 
@@ -157,13 +171,15 @@ def _wall_clock() -> datetime | None:
 
 def _events() -> list[tuple]:
     payloads = [f'{{"k": {number}}}' for number in range(12)] + ['{"k": "3"}', '{"a": [1], "k": "x\\"y"}', '{"k": ""}']
-    payloads += [None, "", "{}", '{"k": null}', '{"a": {"k": 1}}', '[{"k": 1}]', '{"k": 1', '{"k": 1} x', "{'k': 1}", "5"]
-    return [(nth, _wall_clock(), _random.choice([None, 1, 1, 1, *range(9)]), _random.choice(payloads)) for nth in range(600)]
+    payloads += [None, "", "{}", '{"k": null}', '{"a": {"k": 1}}', '[{"k": 1}]']
+    payloads += ['{"k": 1', '{"k": 1} x', "{'k': 1}", "5"]
+    users = [None, 1, 1, 1, *range(9)]
+    return [(nth, _wall_clock(), _random.choice(users), _random.choice(payloads)) for nth in range(600)]
 
 
 def _order_lines() -> list[tuple]:
     orders, parts = [1] * 20 + list(range(40)), [None, *range(15)]
-    return [(_random.choice(orders), _random.choice(parts), _random.choice([None, 1, 2]), _wall_clock()) for _ in range(600)]
+    return [(*map(_random.choice, (orders, parts, [None, 1, 2])), _wall_clock()) for _ in range(600)]
 
 
 def _tables() -> dict[str, list]:

@@ -29,4 +29,5 @@ def test_on_odd_rows_and_hot_keys(spark, shop_dir, as_if_large, capsys, query, s
     assert_matches_sql(result.toArrow(), statement, shop_dir)
     result.explain()
     plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "BroadcastExchange"))
+    for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "BroadcastExchange"):
+        assert step not in plan

@@ -78,7 +78,8 @@ def assert_settled(centers: np.ndarray, vectors) -> np.ndarray:
     scores = (units @ centers.T).round(9)
     homes = scores.argmax(axis=1)
     assert np.linalg.norm(centers, axis=1) == pytest.approx(1)
-    assert sum(np.linalg.norm(units[homes == cell].sum(axis=0)) for cell in set(homes)) < 1.01 * scores.max(axis=1).sum()
+    fit_after_moving = sum(np.linalg.norm(units[homes == cell].sum(axis=0)) for cell in set(homes))
+    assert fit_after_moving < 1.01 * scores.max(axis=1).sum()
     return homes
 
 
@@ -91,7 +92,8 @@ def test_the_cells_of_the_shop_count_their_members(spark, shop_dir, stored):
 
 def test_cells_grow_with_the_catalogue_on_request(frame):
     values = np.random.default_rng(2).standard_normal((2500, 16)).tolist()
-    centroids = cells.ivf_train(frame(VECTORS_SCHEMA, [(str(nth), row) for nth, row in enumerate(values)]), nlist="auto")
+    vectors = frame(VECTORS_SCHEMA, [(str(nth), row) for nth, row in enumerate(values)])
+    centroids = cells.ivf_train(vectors, nlist="auto")
     assert len(set(assert_settled(np.array([row.centroid for row in centroids.collect()]), values))) == 200
 
 

@@ -46,7 +46,11 @@ def test_files_give_back_what_was_written_last(spark, frame, tmp_path, kind, for
 @pytest.mark.parametrize(
     ("kind", "rows", "lines"),
     [
-        ("graph", [("1", "3", 1), ("1", "20", 2), ("2", "1", 4)], ["1,\"{'20': 2, '3': 1}\"", "2,{'1': 4}", "iid,counter"]),
+        (
+            "graph",
+            [("1", "3", 1), ("1", "20", 2), ("2", "1", 4)],
+            ["1,\"{'20': 2, '3': 1}\"", "2,{'1': 4}", "iid,counter"],
+        ),
         ("pairs", [("10", "20", 1)], ["10, 20, 1"]),
         ("walks", [(["10", "20", "20"],)], ["10 20 20"]),
         ("index", [("10", ["30", "20"])], ['{"iid":"10","items":["30","20"]}']),
@@ -58,7 +62,9 @@ def test_the_text_formats(frame, tmp_path, kind, rows, lines):
     assert set(lines_in(tmp_path / "out")) == set(lines)
 
 
-@pytest.mark.parametrize(("kind", "row"), [("graph", ("1", "a'b", 1)), ("pairs", ("a,b", "1", 0)), ("walks", (["a b"],))])
+@pytest.mark.parametrize(
+    ("kind", "row"), [("graph", ("1", "a'b", 1)), ("pairs", ("a,b", "1", 0)), ("walks", (["a b"],))]
+)
 def test_an_id_that_could_not_be_read_back_is_not_written(frame, tmp_path, kind, row):
     write, _, schema, _ = FILES[kind]
     with pytest.raises(Exception, match="cannot carry the id"):
@@ -72,6 +78,14 @@ def test_a_writer_replaces_nothing_but_earlier_output(frame, text_file, tmp_path
     assert (tmp_path / "input.txt").read_text() == "keep me"
 
 
+def test_a_writer_does_not_replace_its_own_input(spark, frame, tmp_path):
+    folder = str(tmp_path / "the index")
+    write_index(frame(INDEX_SCHEMA, [("a", ["b"])]), folder)
+    with pytest.raises(FileExistsError, match="is an input"):
+        export_key_values(read_index(spark, folder), folder)
+    assert rows_of(read_index(spark, folder)) == [("a", ["b"])]
+
+
 def test_edges_that_text_cannot_carry_are_set_aside(spark, frame, tmp_path):
     write_graph(frame(EDGES, [("1", "2", 3), ("1", "a b", 4)]), str(tmp_path / "out"), "text", str(tmp_path / "bad"))
     assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("1", "a b", 4)]

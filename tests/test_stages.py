@@ -76,7 +76,8 @@ def test_the_index_stage_reports_the_metrics_of_its_vectors(spark, shop_dir):
     vectors, pairs = assert_sound_index(rows), rows_of(Tables(spark, shop_dir).pairs().drop("line_no"))
     unscored = sum(a not in vectors or b not in vectors for a, b, _ in pairs)
     ((auc, null_rate),) = {(row.auc, row.null_rate) for row in rows}
-    assert auc > 0.85 and (auc, null_rate) == pytest.approx((brute_force.link_auc(pairs, vectors), unscored / len(pairs)))
+    assert auc > 0.85
+    assert (auc, null_rate) == pytest.approx((brute_force.link_auc(pairs, vectors), unscored / len(pairs)))
 
 
 def test_ratings_become_recommendations_that_predict_held_out_edges(spark, shop_dir, full_graph):
