@@ -54,12 +54,12 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a Parquet table of (item, k) lookups from a published index."""
-    indexing.answer_requests(spark.read.parquet(args.requests), args.index, args.output)
+    indexing.answer_requests(spark.read.parquet(args.requests), args.index, args.output, args.multiline)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a published index as commands that load a key-value store."""
-    export_key_values(read_index(spark, args.index), args.output, args.key_prefix)
+    export_key_values(read_index(spark, args.index, multiline=args.multiline), args.output, args.key_prefix)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,6 +80,7 @@ _OPTIONS = {
     "--format": {"choices": FORMATS, "default": "text", "help": "format of the files between stages"},
     "--pairs": {"help": "validation pairs; without them nothing is evaluated"},
     "--strict": {"action": "store_true", "help": "fail on any malformed line"},
+    "--multiline": {"action": "store_true", "help": "each index file is one JSON document, however indented"},
     "--key-prefix": {"default": "", "help": "text to put before every key"},
 }
 
@@ -90,8 +91,8 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "index": (_index, ["walks", "output", "--pairs", "--settings", "--format"]),
     "run": (_run, ["ratings", "output", "--settings", "--format"]),
     "rebuild": (_rebuild, ["history", "output", "--settings"]),
-    "answer": (_answer, ["index", "requests", "output"]),
-    "export": (_export, ["index", "output", "--key-prefix"]),
+    "answer": (_answer, ["index", "requests", "output", "--multiline"]),
+    "export": (_export, ["index", "output", "--key-prefix", "--multiline"]),
     "query": (_query, ["name", "tables", "output"]),
 }
 

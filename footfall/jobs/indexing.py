@@ -38,6 +38,6 @@ def publish_index(vectors: DataFrame, output: str, settings: IndexSettings = Ind
     return read_index(vectors.sparkSession, folder)
 
 
-def answer_requests(requests: DataFrame, index: str, responses: str) -> DataFrame:
+def answer_requests(requests: DataFrame, index: str, responses: str, multiline: bool = False) -> DataFrame:
     """Answer a table of (item, k) lookups from the index published at `index`, into the table at `responses`."""
-    return write_table(recommend(requests, read_index(requests.sparkSession, index)), responses)
+    return write_table(recommend(requests, read_index(requests.sparkSession, index, multiline=multiline)), responses)
