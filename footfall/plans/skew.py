@@ -48,7 +48,7 @@ class HotKeys:
     """The values that dominate some columns of a table, and joins that salt them.
 
     Meant for joins whose skew adaptive execution cannot see or cannot fix: narrow rows that pick up a
-    wide payload, and rows that stay partitioned between joins. Without hot values the join is a plain one.
+    wide payload, and chains of joins to aggregates. Without hot values the join is a plain one.
     """
 
     def __init__(self, facts: DataFrame, *columns: str):
