@@ -6,22 +6,18 @@ pointers to pointers so that a chain of n items costs about log n passes instead
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
-from footfall.kernels.linking import merge_linked
 from footfall.operators.graph import induced_graph
 from footfall.plans.lineage import discard, materialize, materialize_counted, materialize_measured
 from footfall.plans.shapes import stack
 from footfall.plans.skew import lookup
 from footfall.settings import MIN_IN_DEGREE
 
-LINKS_IN_ONE_TASK = 250_000
-_POINTER_HOPS = 3
-
 
 def stable_core(edges: DataFrame, min_in_degree: int = MIN_IN_DEGREE) -> DataFrame:
     """The largest set of items that each receive more than `min_in_degree` from within the set.
@@ -97,46 +93,50 @@ def _peel_once(edges: DataFrame, items: DataFrame) -> DataFrame:
 def components(items: DataFrame, edges: DataFrame) -> DataFrame:
     """Each item's `component`, ignoring direction, named by its smallest id, and the `component_size`.
 
-    Every pass merges items into nearby ones and keeps only the links between different merged items, so the
-    graph shrinks geometrically. Once the links left over number at most `LINKS_IN_ONE_TASK`, one more step
-    merges them all. Both ends of every edge must be among `items`.
+    Both ends of every edge must be among `items`.
     """
-    merges = []
-    for attempt in count():
-        links = edges.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, n_links = materialize_counted(links.distinct())
-        if not n_links:
-            break
-        if merges and n_links <= LINKS_IN_ONE_TASK:
-            merges.append(edges.groupBy().applyInArrow(merge_linked, "node string, target string"))
-            break
-        merges.append(materialize(_merge_targets(edges, attempt)))
-        edges = _relabel(_relabel(edges, "src", merges[-1]), "dst", merges[-1])
-
-    labelled = items.select("iid", F.col("iid").alias("root"))
-    if merges:
-        roots = merges.pop()
-        for earlier in reversed(merges):
-            roots = _relabel(earlier, "target", roots)
-        labelled = materialize(_relabel(labelled, "root", roots))
+    labelled = materialize(_relabel(items.select("iid", F.col("iid").alias("root")), "root", linked_roots(edges)))
     named = labelled.groupBy("root").agg(F.min("iid").alias("component"), F.count("*").alias("component_size"))
     return lookup(labelled, named, "root").drop("root")
 
 
-def _merge_targets(links: DataFrame, attempt: int) -> DataFrame:
-    """(node, target): a few hops downhill from each node, on heights that are drawn anew for every attempt."""
-    sides = links.select("src", "dst").union(links.select("dst", "src"))
-    choices = sides.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("target"))
-    downhill = choices.groupBy("node").agg(
-        F.min(F.struct(F.xxhash64(F.lit(attempt), "target"), "target"))["target"].alias("target")
-    )
-    reached = downhill = materialize(downhill)
-    for _ in range(_POINTER_HOPS):
-        reached = _relabel(reached, "target", downhill)
-    return reached
+def linked_roots(links: DataFrame) -> DataFrame:
+    """(node, root) for every node that (src, dst) rows link to another. Connected nodes share one of them as root.
+
+    Every pass merges nodes into nearby ones and keeps only the links between different merged nodes. A star
+    goes in one pass and a chain shrinks to a third. Nodes may be of any type that Spark can order.
+    """
+    merges = []
+    links, n_links = materialize_counted(_distinct_links(links))
+    if not n_links:
+        return links.selectExpr("src AS node", "dst AS root")
+    while n_links:
+        merges.append(materialize(_merge_targets(links)))
+        earlier = links
+        merged = _relabel(_relabel(earlier, "src", merges[-1]), "dst", merges[-1])
+        links, n_links = materialize_counted(_distinct_links(merged))
+        discard(earlier)
+    if len(merges) == 1:
+        return merges[0]
+    roots = materialize(reduce(lambda later, earlier: _relabel(earlier, "root", later), reversed(merges)))
+    for merge in merges:
+        discard(merge)
+    return roots
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return links.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+
+
+def _merge_targets(links: DataFrame) -> DataFrame:
+    """(node, root): the lowest node within two links. Heights are hashes, so no order of the ids is a slow one."""
+    sides = links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbor)")
+    own, other = (F.struct(F.xxhash64(end).alias("height"), F.col(end).alias("id")) for end in ("node", "neighbor"))
+    near = sides.groupBy(F.col("node").alias("neighbor")).agg(F.min(F.least(own, other)).alias("lowest"))
+    return lookup(sides, near, "neighbor").groupBy("node").agg(F.min("lowest")["id"].alias("root"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace `column` by its merge target, where it has one."""
-    renamed = rows.join(merges.selectExpr(f"node AS {column}", "target AS _label"), column, "left")
+    """Replace `column` by its root, where it has one."""
+    renamed = rows.join(merges.selectExpr(f"node AS {column}", "root AS _label"), column, "left")
     return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -17,8 +17,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import options
 from footfall.sources.files import locate
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
@@ -41,9 +44,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once, and return a scan of the result."""
+    """Compute `rows` once, and return a scan of the result.
+
+    The shuffle files that led to it are freed at once, so a job of many steps needs the disk of its largest.
+    """
     folder = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    with options(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
     _made_in_block.get([]).append(stored)

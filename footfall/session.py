@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,14 +22,30 @@ _STARTUP_DEFAULTS = {
 }
 
 
+def _set_missing(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    missing = [key for key in values if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, values[key])
+    return missing
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the library's defaults, leaving alone whatever its owner has set."""
-    for key, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_missing(spark, _RUNTIME_DEFAULTS)
     return spark
 
 
+@contextmanager
+def options(spark: SparkSession, more: Mapping[str, str]) -> Iterator[None]:
+    """Lend a session the library's defaults and `more` for one block, leaving alone whatever its owner has set."""
+    lent = _set_missing(spark, {**_RUNTIME_DEFAULTS, **more})
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def open_session(name: str = "footfall", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `config` or from spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**_STARTUP_DEFAULTS, **(config or {})})

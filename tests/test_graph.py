@@ -89,8 +89,7 @@ def test_the_islands_of_the_shop(spark, shop_dir):
     assert_same_rows(graphs.graph_components(spark, shop_dir), expected_components(KEPT, PRUNED))
 
 
-def test_components_by_merging_alone(frame, monkeypatch):
-    monkeypatch.setattr(connectivity, "LINKS_IN_ONE_TASK", 0)
+def test_components_of_a_sparse_graph(frame):
     items, weights = [str(number) for number in range(600)], sparse_graph(5, 600, 400)
     found = connectivity.components(frame("iid string", zip(items)), frame(EDGES, brute_force.edge_rows(weights)))
     assert_same_rows(found, expected_components(items, weights))
