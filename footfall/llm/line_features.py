@@ -21,7 +21,7 @@ _SHORT_WORD = 3
 # Added to a line's size when taking shares, so that a line of a word or two is weak evidence either way.
 _PRIOR_CHARS, _PRIOR_WORDS = 20, 4
 
-N_FEATURES = 2 * (_N_KINDS + 4) + 5
+N_FEATURES = 2 * (_N_KINDS + 4) + 3
 
 
 class Lines(NamedTuple):
@@ -69,9 +69,8 @@ def _measure(lines: list[str], lengths: np.ndarray) -> list[np.ndarray]:
     words = np.column_stack([n_short, n_words - n_short, [_repeats(line.split()) for line in lines]])
 
     shares = np.hstack([chars / (lengths + _PRIOR_CHARS)[:, None], words / (n_words + _PRIOR_WORDS)[:, None]])
-    opens_sentence, closes_sentence = kinds[starts[:-1]] == _UPPER, kinds[starts[1:] - 2] == _PAUSE
     length, word_length = np.log(np.minimum(lengths, 2000)), np.log(np.minimum(lengths / n_words, 20))
-    return [shares, np.sqrt(shares), length, word_length, opens_sentence, closes_sentence]
+    return [shares, np.sqrt(shares), length, word_length]
 
 
 def _repeats(words: list[str]) -> tuple[int, int]:

@@ -19,13 +19,16 @@ from footfall.plans.shapes import require_columns
 MIN_SCORE = 0.3
 _RUN_LINES = 16
 _RUNS_PER_CHAIN = 3
+# A line under this share of its document's usual line length is an aside, such as a header.
+_ASIDE_SHARE = 0.25
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 5_000) -> ChainModel:
     """Fit the line model to documents that `labels` (doc_id, quality) marks 1 for good or 0 for bad.
 
-    A line inherits its document's label. Documents are cut into runs of up to 16 lines, and runs of different
-    documents are spliced into chains, so that the model also sees quality change from one line to the next.
+    A line inherits its document's label, except that a bad label says nothing about short asides. Documents are cut
+    into runs of up to 16 lines, and runs of different documents are spliced into chains, so that the model also sees
+    quality change from one line to the next.
 
     The fit sees at most `max_examples` documents and as many runs, both chosen by hash; only their lines' features
     leave the executors. Other labels, null ids and blank texts are ignored, and repeated rows count once.
@@ -35,8 +38,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     require_columns(labels, "doc_id", "quality")
     usable = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
     sample = sample_documents(docs, usable.join(docs.select("doc_id"), "doc_id", "semi"), max_examples)
+    cut = map_texts(_runs, "array<array<double>>", "text", F.col("quality"))
     runs = (
-        sample.select("doc_id", "quality", F.posexplode_outer(map_texts(_runs, "array<array<double>>", "text")))
+        sample.select("doc_id", "quality", F.posexplode_outer(cut))
         .select(F.xxhash64("doc_id", "pos").alias("lot"), "quality", F.col("col").alias("features"))
         .dropna()
         .distinct()
@@ -74,12 +78,16 @@ def drop_low_quality(docs: DataFrame, model: ChainModel, min_score: float = MIN_
     return docs.filter(quality_score("text", model) >= min_score)
 
 
-def _runs(texts: pa.Array) -> pa.Array:
+def _runs(texts: pa.Array, labels: pa.Array) -> pa.Array:
     lines = describe_lines(texts.to_pylist())
-    place_in_text = np.arange(len(lines.lengths)) - lines.offsets[owners_of(lines.offsets)]
-    bounds = np.append(np.flatnonzero(place_in_text % _RUN_LINES == 0), len(place_in_text))
-    runs = pa.ListArray.from_arrays(bounds * N_FEATURES, lines.features.ravel())
-    return pa.ListArray.from_arrays(np.searchsorted(bounds, lines.offsets), runs)
+    owners, lengths = owners_of(lines.offsets), lines.lengths
+    usual = np.bincount(owners, lengths**2)[owners] / np.bincount(owners, lengths)[owners]
+    labelled = np.flatnonzero((labels.to_numpy()[owners] == 1) | (lengths >= _ASIDE_SHARE * usual))
+    offsets = np.searchsorted(labelled, lines.offsets)
+    place_in_text = np.arange(len(labelled)) - offsets[owners[labelled]]
+    bounds = np.append(np.flatnonzero(place_in_text % _RUN_LINES == 0), len(labelled))
+    runs = pa.ListArray.from_arrays(bounds * N_FEATURES, lines.features[labelled].ravel())
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), runs)
 
 
 def _scores(texts: pa.Array, model: ChainModel) -> pa.Array:
