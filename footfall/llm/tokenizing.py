@@ -33,6 +33,9 @@ class TextEncoder:
         self._separable = _word_boundaries(json.loads(self._definition))
         self._known: dict[bytes, bytes] = {}
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"} | {"_known": {}}
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets that bound each text's."""
         data, offsets = bytes_of(texts)
