@@ -122,7 +122,9 @@ class Lattice:
             draws, starts, places = draws[going], starts[going], places[going]
 
 
-def _matches(data: np.ndarray, room: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _matches(
+    data: np.ndarray, room: np.ndarray, vocabulary: Vocabulary
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(length, last bytes, ids) of all pieces that occur, and of the bytes of characters that are no piece.
 
     `room` says how many bytes each byte's string has from there on.

@@ -1,4 +1,4 @@
-"""Sampled SentencePiece segmentations (subword regularisation; Kudo, 2018) that repeat exactly and decode losslessly."""
+"""Sampled SentencePiece segmentations (Kudo, 2018) that repeat exactly and decode losslessly."""
 
 from __future__ import annotations
 
@@ -74,13 +74,13 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0) -> DataFrame:
-    """Every row of `docs` with `piece_ids`, which `encode` draws by `doc_id` and which replace a column of that name."""
+    """Every row of `docs` with the `piece_ids` that `encode` draws by `doc_id`, replacing such a column."""
     require_columns(docs, "doc_id", "text")
     return docs.withColumn("piece_ids", encode("text", "doc_id", vocabulary, alpha, seed))
 
 
 def _sample(texts: pa.Array, keys: pa.Array, is_null: pa.Array, vocabulary: Vocabulary, alpha: float) -> pa.Array:
-    """Texts are cut wherever no piece can cross. Each distinct stretch is filtered once, and each occurrence sampled."""
+    """Texts are cut wherever no piece can cross. Equal stretches are filtered once, and sampled one by one."""
     data, offsets = bytes_of(texts)
     if vocabulary.leading_space:
         filled = np.diff(offsets) > 0
