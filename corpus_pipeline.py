@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that occur earlier, with `n_chars` brought up to date. One left blank by that goes."""
+    """The documents without lines that occur earlier, with `n_chars` updated. One left blank by that goes."""
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
