@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
+from footfall.plans.ordering import SlicedOrder
 from footfall.plans.shapes import stack, sweep
 from footfall.plans.skew import lookup, top_per_group
 from footfall.settings import MIN_IN_DEGREE
@@ -78,19 +79,15 @@ def transition_probabilities(edges: DataFrame) -> DataFrame:
     return lookup(edges, leaving, "src").select("src", "dst", "weight", prob.alias("prob"))
 
 
-def to_adjacency(edges: DataFrame, targets_per_row: int | None = None) -> DataFrame:
-    """Fold edges into (iid, counter), a map from target to weight in ascending order of target.
+def to_adjacency(edges: DataFrame) -> DataFrame:
+    """Fold edges into one (iid, counter) per source: a map from target to weight in ascending order of target."""
+    folded = by_source(edges).fold("counter", lambda part: part, lambda parts: F.map_from_entries(F.flatten(parts)))
+    return folded.withColumnRenamed("src", "iid")
 
-    With `targets_per_row`, a source with more targets than that is continued on further rows of about that
-    size, so no row grows with the graph. Without it, every source has exactly one row.
-    """
-    row_key = ["src"]
-    if targets_per_row is not None:
-        sizes = edges.groupBy("src").agg(F.ceil(F.count("weight") / targets_per_row).alias("n_rows"))
-        edges = lookup(edges, sizes.filter(F.col("n_rows") > 1), "src", "left")
-        row_key.append(F.pmod(F.xxhash64("dst"), "n_rows"))
-    counter = F.map_from_entries(F.sort_array(F.collect_list(F.struct("dst", "weight"))))
-    return edges.groupBy(*row_key).agg(counter.alias("counter")).select(F.col("src").alias("iid"), "counter")
+
+def by_source(edges: DataFrame) -> SlicedOrder:
+    """The (dst, weight) of each source in order, with hubs cut into ranges of targets."""
+    return SlicedOrder(edges.select("src", "dst", "weight"), ["src"], ["dst", "weight"])
 
 
 def to_edges(adjacency: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ into consecutive slices, the window runs inside each slice, and the little that
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -42,7 +42,7 @@ class SlicedOrder:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int | None = None):
-        self._by = list(by)
+        self._by, self._order = list(by), list(order)
         self._row = F.struct(*by, *order)
         self._row_type = rows.select(self._row).schema[0].dataType
         self._cuts = self._sample_cuts(rows, n_rows)
@@ -71,6 +71,18 @@ class SlicedOrder:
         offset = F.get(constant_array(offsets, "bigint"), F.col(SLICE))
         return inside + F.when(self._in_group_of(self._cut(F.col(SLICE) - 1)), offset).otherwise(0)
 
+    def fold(self, name: str, render: Callable[[Column], Column], join: Callable[[Column], Column]) -> DataFrame:
+        """One row per group. `render` gets the sorted rows of a slice, and `join` its results in order of slice.
+
+        A hot group is sorted and rendered in many tasks, and only the finished fragments meet.
+        """
+        fragment = render(F.sort_array(F.collect_list(F.struct(*self._order))))
+        if not self._cuts:
+            return self.rows.groupBy(*self._by).agg(join(F.array(fragment)).alias(name))
+        fragments = self.rows.groupBy(*self._by, SLICE).agg(fragment.alias("fragment"))
+        in_order = F.sort_array(F.collect_list(F.struct(SLICE, "fragment")))["fragment"]
+        return fragments.groupBy(*self._by).agg(join(in_order).alias(name))
+
     def _sample_cuts(self, rows: DataFrame, n_rows: int | None) -> list[Row]:
         """Every few sampled rows of each group, in order, as JSON. A group that is seldom sampled gets none.
 
