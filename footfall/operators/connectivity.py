@@ -1,23 +1,28 @@
 """Graph properties that take repeated passes: stable cores, dead-end trimming and components.
 
-Each runs until nothing changes, writes its state to the shared folder after every pass, and follows
-pointers to pointers so that a chain of n items costs about log n passes instead of n.
+Each runs until nothing changes, writes its state to the shared folder after every pass, and merges
+nearby items as it goes, so that a chain of n items costs about log n passes instead of n.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import total
-from footfall.operators.graph import induced_graph
+from footfall.kernels.peeling import cascade
+from footfall.operators.graph import induced_graph, item_degrees
 from footfall.plans.lineage import discard, materialize, materialize_counted, materialize_measured
-from footfall.plans.shapes import stack
 from footfall.plans.skew import lookup
+from footfall.plans.spreading import task_count
 from footfall.settings import MIN_IN_DEGREE
 
+REGION_ITEMS = 100_000
+# Long cascades run through items with few sources. Only such items carry their sources along and form regions.
+_FEW_SOURCES = 8
+
 
 def stable_core(edges: DataFrame, min_in_degree: int = MIN_IN_DEGREE) -> DataFrame:
     """The largest set of items that each receive more than `min_in_degree` from within the set.
@@ -36,58 +41,46 @@ def trim_dead_ends(edges: DataFrame) -> DataFrame:
 def _peel(edges: DataFrame, threshold: int) -> DataFrame:
     """Remove items until all that remain have `slack`: weight from remaining items above the threshold.
 
-    An item's `anchor` starts as its heaviest other source. Losing the anchor costs at least `at_stake`.
+    Items are kept in connected regions of bounded size that grow with every pass. A region lies in one task,
+    which follows a cascade through it to the end.
     """
-    incoming = edges.selectExpr("dst AS iid", "src", "weight")
-    heaviest = F.max(F.when(F.col("src") != F.col("iid"), F.struct("weight", "src")))
-    items = (
-        stack([incoming, edges.selectExpr("src AS iid")])
-        .groupBy("iid")
-        .agg(
-            total("weight").alias("in_weight"),
-            (total("weight") - threshold).alias("slack"),
-            heaviest["src"].alias("anchor"),
-            heaviest["weight"].alias("at_stake"),
-            F.when(total("weight") <= threshold, "falling").otherwise("standing").alias("state"),
-        )
+    degrees = materialize(item_degrees(edges).select("iid", "in_weight", "in_edges"))
+    thin = induced_graph(edges.filter("src != dst"), degrees.filter(F.col("in_edges") <= _FEW_SOURCES))
+    sources = thin.groupBy(F.col("dst").alias("iid")).agg(F.collect_list(F.struct("src", "weight")).alias("sources"))
+    items = degrees.join(sources, "iid", "left").selectExpr(
+        "iid", "in_weight", f"in_weight - {threshold} AS slack", "sources", "iid AS region", "slack <= 0 AS falling"
     )
-    n_falling = F.count_if(F.col("state") == "falling")
-    items, measured = materialize_measured(items, n_falling=n_falling)
+    items, measured = materialize_measured(items, n_falling=F.count_if("falling"))
     while measured["n_falling"]:
         earlier = items
-        items, measured = materialize_measured(_peel_once(edges, earlier), n_falling=n_falling)
+        items, measured = materialize_measured(_peel_once(edges, earlier), n_falling=F.count_if("falling"))
         discard(earlier)
-    core = items.filter(F.col("state") == "standing")
-    return core.select("iid", (F.col("slack") + threshold).alias("core_in_weight"), "in_weight")
+    return items.select("iid", (F.col("slack") + threshold).alias("core_in_weight"), "in_weight")
 
 
 def _peel_once(edges: DataFrame, items: DataFrame) -> DataFrame:
-    """Take the weight of the falling items from their targets, and find the items that fall next.
-
-    An item that cannot stand without its anchor falls as soon as the anchor has. If the anchor cannot stand
-    without its own anchor either, the item adopts that one, which doubles its reach along a chain.
-    """
-    falling = items.filter(F.col("state") == "falling").selectExpr("iid AS src")
+    """Drop the falling items, take their weight from their targets, and find the items that fall next."""
+    falling = items.filter("falling").selectExpr("iid AS src")
     losses = edges.join(falling, "src").groupBy(F.col("dst").alias("iid")).agg(F.sum("weight").alias("loss"))
-    depends = F.col("at_stake") >= F.col("slack")
-    anchors = items.select(
-        F.col("iid").alias("anchor"),
-        (F.col("state") != "standing").alias("anchor_lost"),
-        F.when(depends, F.col("anchor")).alias("next_anchor"),
-    )
-    slack = F.col("slack") - F.coalesce("loss", F.lit(0))
-    state = (
-        F.when(F.col("state") != "standing", "fallen")
-        .when((slack <= 0) | (depends & F.col("anchor_lost")), "falling")
-        .otherwise("standing")
-    )
-    anchor = F.when(~F.col("anchor_lost"), F.coalesce(F.when(depends, F.col("next_anchor")), "anchor"))
-    return (
-        items.join(anchors, "anchor", "left")
+    standing = items.filter("NOT falling").drop("falling")
+    n_tasks = max(task_count(items.sparkSession), math.ceil(items.count() / REGION_ITEMS))
+    weakened = (
+        _with_larger_regions(standing)
         .join(losses, "iid", "left")
-        .withColumns({"slack": slack, "state": state, "anchor": anchor})
-        .select(*items.columns)
+        .withColumn("slack", F.col("slack") - F.coalesce("loss", F.lit(0)))
+        .select(*standing.columns, F.pmod(F.hash("region"), F.lit(n_tasks)).alias("task"))
     )
+    return weakened.groupBy("task").applyInArrow(cascade, f"{weakened.schema.toDDL()}, falling boolean").drop("task")
+
+
+def _with_larger_regions(items: DataFrame) -> DataFrame:
+    """Merge regions that `sources` link, wherever that gives one of at most `REGION_ITEMS` items."""
+    feeding = items.select(F.explode("sources.src").alias("iid"), F.col("region").alias("dst"))
+    merges = _merge_targets(_distinct_links(feeding.join(items.selectExpr("iid", "region AS src"), "iid")))
+    merged = _relabel(items.withColumn("merged", F.col("region")), "merged", merges.hint("rebalance"))
+    too_large = merged.groupBy("merged").count().filter(F.col("count") > REGION_ITEMS)
+    region = F.when(F.col("count").isNull(), F.col("merged")).otherwise(F.col("region"))
+    return lookup(merged, too_large, "merged", "left").withColumn("region", region).select(*items.columns)
 
 
 def components(items: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import transition_probabilities
@@ -20,6 +22,10 @@ def expected_visits(edges: DataFrame, starts: DataFrame, stop_prob: float = 0.05
     between `low` and `high` times those in the previous leg, the same holds for all later legs, and two
     geometric series enclose what is still to come. The sum ends when they are close enough for every item.
 
+    On a ring the mass circles and those ratios never settle, so a second bound is kept, which is always reached.
+    If the mass still moving is at most e times the start probabilities, all later visits are at most e times the
+    true ones. If it is at most e times the visits of the first t steps, they are at most e * (t + 1) times as many.
+
     Both ends of every edge must be among `starts`.
     """
     if not 0 < stop_prob <= 1:
@@ -30,13 +36,14 @@ def expected_visits(edges: DataFrame, starts: DataFrame, stop_prob: float = 0.05
     hubs = HotKeys(flows, "iid")
 
     state = starts.selectExpr("iid", "start_prob", "start_prob AS mass", "start_prob AS visits", "0D AS leg")
-    while True:
+    for n_steps in count(_STEPS_PER_LEG, _STEPS_PER_LEG):
         earlier = state
         state, measured = materialize_measured(
             _add_leg(earlier, flows, hubs),
             low=F.min("ratio"),
             high=F.max("ratio"),
             weight=F.max(F.try_divide("leg", "visits")),
+            tail=F.least(_most_mass_per("start_prob"), _most_mass_per("visits") * (n_steps + 1)),
         )
         discard(earlier)
         low, high, weight = (measured[name] or 0.0 for name in ("low", "high", "weight"))
@@ -45,6 +52,12 @@ def expected_visits(edges: DataFrame, starts: DataFrame, stop_prob: float = 0.05
             if weight * (most - least) / 2 < tolerance:
                 visits = F.col("visits") + F.col("leg") * ((least + most) / 2)
                 return state.select("iid", "start_prob", visits.alias("visits"))
+        if (measured["tail"] or 0.0) < tolerance:
+            return state.select("iid", "start_prob", "visits")
+
+
+def _most_mass_per(name: str) -> Column:
+    return F.max(F.when(F.col("mass") > 0, F.coalesce(F.try_divide("mass", name), F.lit(float("inf")))))
 
 
 def _add_leg(state: DataFrame, flows: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.operators import connectivity, graph
+from footfall.operators import connectivity, graph, visits
 from footfall.operators.visits import expected_visits
 from footfall.queries import graphs, walks
 from tests import brute_force, shop
@@ -32,10 +32,11 @@ def test_pruning_is_one_strict_pass(frame):
     assert rows_of(graph.dead_ends(edges)) == [("D", "no_edges", 4, 1), ("E", "targets_pruned", 4, 0)]
 
 
-def test_a_hub_is_continued_on_further_rows(frame):
+def test_a_sliced_hub_is_one_ordered_row(frame, as_if_large):
     rows = SMALL + [("hub", str(number), number + 1) for number in range(1000)]
-    adjacency = graph.to_adjacency(frame(EDGES, rows), targets_per_row=100)
-    assert max(len(row.counter) for row in adjacency.collect()) < 150
+    adjacency = graph.to_adjacency(frame(EDGES, rows))
+    targets = adjacency.selectExpr("iid", "map_keys(counter)").collect()
+    assert len(targets) == 6 and dict(targets)["hub"] == sorted(map(str, range(1000)))
     assert_same_rows(graph.to_edges(adjacency), rows)
 
 
@@ -63,11 +64,12 @@ def test_the_stable_core_of_a_graph_that_mostly_collapses(frame, as_if_large):
     assert_same_rows(connectivity.stable_core(frame(EDGES, brute_force.edge_rows(weights))), expected)
 
 
-def test_a_long_chain_falls_in_few_passes(frame, monkeypatch):
+@pytest.mark.parametrize("width", [1, 2])
+def test_a_long_chain_falls_in_few_passes(frame, monkeypatch, width):
     passes = []
     peel_once = connectivity._peel_once
     monkeypatch.setattr(connectivity, "_peel_once", lambda *frames: passes.append(1) or peel_once(*frames))
-    chain = [(str(number), str(number + 1), 1) for number in range(1000)]
+    chain = [(str(number), str(number + 1 + skip), 1) for number in range(1000) for skip in range(width)]
     assert rows_of(connectivity.trim_dead_ends(frame(EDGES, [("0", "0", 1), *chain]))) == [("0", "0", 1)]
     assert len(passes) <= 12
 
@@ -101,10 +103,10 @@ def test_expected_visits_solve_the_linear_system(spark, shop_dir):
     system = np.eye(len(starts))
     for (src, dst), weight in PRUNED.items():
         system[place[dst], place[src]] -= 0.95 * weight / leaving[src]
-    visits = dict(zip(starts, np.linalg.solve(system, list(starts.values()))))
+    solved = dict(zip(starts, np.linalg.solve(system, list(starts.values()))))
     rows = walks.expected_walk_visits(spark, shop_dir).collect()
     assert {row.iid: row.start_prob for row in rows} == pytest.approx(starts)
-    assert {row.iid: row.visits for row in rows} == pytest.approx(visits, rel=0.01)
+    assert {row.iid: row.visits for row in rows} == pytest.approx(solved, rel=0.01)
 
 
 def test_expected_visits_through_a_salted_hub(frame, as_if_large):
@@ -114,3 +116,32 @@ def test_expected_visits_through_a_salted_hub(frame, as_if_large):
     at_hub = 1 / (1 - 0.25 / 100)
     expected = {iid: at_hub if iid == "hub" else at_hub / 200 for iid, _ in starts}
     assert {row.iid: row.visits for row in rows} == pytest.approx(expected)
+
+
+def ring(n_items: int) -> dict:
+    names = [f"ring{n_items}-{place}" for place in range(n_items)]
+    return {(names[place - 1], names[place]): 4 if place else 100 for place in range(n_items)}
+
+
+@pytest.mark.parametrize(
+    ("weights", "only_start"),
+    [(ring(8), "ring8-0"), (ring(13), None), (ring(20), None), (ring(8) | ring(13) | ring(20) | FULL, None)],
+)
+def test_expected_visits_end_on_rings(frame, monkeypatch, weights, only_start):
+    legs_left, add_leg = iter(range(25)), visits._add_leg
+
+    def counted_leg(*arguments):
+        assert next(legs_left, None) is not None, "the sum does not end"
+        return add_leg(*arguments)
+
+    monkeypatch.setattr(visits, "_add_leg", counted_leg)
+    starts = brute_force.start_probabilities(weights)
+    starts = {item: float(item == only_start) for item in starts} if only_start else starts
+    weights, place = brute_force.among(weights, starts), {item: nth for nth, item in enumerate(starts)}
+    system, leaving = np.eye(len(starts)), brute_force.weights_by(weights, 0)
+    for (src, dst), weight in weights.items():
+        system[place[dst], place[src]] -= 0.95 * weight / leaving[src]
+    edges = frame(EDGES, brute_force.edge_rows(weights))
+    rows = expected_visits(edges, frame("iid string, start_prob double", starts.items())).collect()
+    solved = dict(zip(starts, np.linalg.solve(system, list(starts.values()))))
+    assert {row.iid: row.visits for row in rows} == pytest.approx(solved, rel=0.01)
