@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import product
 
 import pytest
 
 from footfall.operators.graph import item_universe
-from footfall.operators.holdout import link_prediction_split, sample_negatives
+from footfall.operators.holdout import link_prediction_split, popular_negatives, sample_negatives
 from footfall.operators.sampling import mixed_starts, numbered_draws, round_robin, weighted_sample
 from footfall.queries import validation, walks
 from footfall.settings import HoldoutSettings, WalkSettings
@@ -79,17 +80,36 @@ def test_the_shop_gets_as_many_negatives_as_it_has_edges(spark, shop_dir):
     assert {row[1:] for row in rows} <= set(product(brute_force.items_of(GRAPH), repeat=2)) - GRAPH.keys()
 
 
-def test_popular_negatives_follow_incoming_weight_and_avoid_known_pairs(spark, tmp_path):
+def test_sources_linked_to_every_link_target_draw_negatives_by_incoming_weight(spark, tmp_path):
     edges = [("x", "hub", 60), ("x", "mid", 30), ("x", "linked", 10), ("0", "hub", 1)]
     edges += [("x", None, 99), ("x", "void", 0)]
     lines = [f"{number}, linked, 1" for number in range(3000)] + ["0, linked, 1", "y, z, 0", "a made-up bad line"]
     folder = shop.write_tables(tmp_path, {"graph_edges": edges, "pair_lines": list(enumerate(lines))})
     rows = validation.popular_negative_pairs(spark, folder).collect()
-    assert len({row.in_item for row in rows} - {"y"}) == len(rows) and ("0", "hub", "linked") not in rows
+    assert len({row.in_item for row in rows} - {"y"}) == len(rows) == 3000 and ("0", "hub", "linked") not in rows
     targets = Counter(row.out_item for row in rows)
     assert targets.keys() == {"hub", "mid"}
-    assert_likely(targets["hub"], 3000, 61 / 101)
-    assert_likely(targets["mid"], 3000, 30 / 101)
+    assert_likely(targets["hub"], 3000, 61 / 91)
+    assert_likely(targets["mid"], 3000, 30 / 91)
+
+
+def test_popularity_cannot_tell_popular_negatives_from_links(frame):
+    draw, items = random.Random(1), [str(number) for number in range(300)]
+    chances = [1 / (rank + 2) for rank in range(300)]
+    edges, links = ({tuple(draw.choices(items, chances, k=2)) for _ in range(n)} for n in (5000, 4000))
+    pairs = frame("in_item string, out_item string, label int", [(*link, 1) for link in links])
+    rows = popular_negatives(pairs, frame(EDGES, [(*edge, 1) for edge in edges])).collect()
+    assert sorted((row.in_item, row.linked_item) for row in rows) == sorted(links)
+    assert not {(row.in_item, row.out_item) for row in rows} & (edges | links)
+    popularity = Counter(dst for _, dst in edges)
+    scores = [(label, popularity[row[end]]) for row in rows for label, end in enumerate(["out_item", "linked_item"])]
+    assert brute_force.auc(scores) == pytest.approx(0.5, abs=0.02)
+
+
+def test_a_source_gets_its_last_free_target_or_no_negative(frame):
+    edges = frame(EDGES, [("full", "x", 1), ("full", "y", 900), ("one left", "y", 1)])
+    pairs = frame("in_item string, out_item string, label int", [("full", "z", 1), ("one left", "z", 1)])
+    assert rows_of(popular_negatives(pairs, edges)) == [("one left", "x", "z")]
 
 
 def test_a_split_is_the_same_however_the_edges_arrive(spark, shop_dir, frame):
