@@ -10,6 +10,8 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 # An id that every text format can carry: no ASCII white space, comma, quote or backslash.
 PLAIN_ID = r"""[^\s,'"\\]++"""
 
+_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])'
+
 
 def strip(text: Column) -> Column:
     """`text` without ASCII white space at either end."""
@@ -44,8 +46,25 @@ def double_quoted(text: Column) -> Column:
 
 
 def json_field(document: Column, key: str) -> Column:
-    """The value of a top-level key of a JSON object as text; null unless the document is exactly one object."""
-    # A parser stops after the first value. Inside an array, whatever trails that value has to parse too.
-    wrapped = F.concat(F.lit("["), document, F.lit(",{}]"))
-    objects = F.from_json(wrapped, "array<map<string, string>>", {"allowSingleQuotes": "false"})
-    return F.get(F.transform(F.array(objects), lambda found: F.when(F.size(found) == 2, F.get(found, 0)[key])), 0)
+    """The value of a top-level key of a JSON object as text; null unless the document is exactly one object.
+
+    A number keeps its spelling, so `1.50` is not `1.5`.
+    """
+    numbers_quoted = F.regexp_replace(document, _JSON_STRING_OR_NUMBER, '"$1$2"')
+
+    def unless_nested(value: Column) -> Column:
+        return F.when(value.rlike(r"\A[\[{]"), _parsed_field(document, key)).otherwise(value)
+
+    return F.transform(F.array(_parsed_field(numbers_quoted, key)), unless_nested)[0]
+
+
+def _parsed_field(document: Column, key: str) -> Column:
+    """A parser stops after the first value. So the document goes into an array, before a seal that it cannot forge."""
+    seal = F.xxhash64(document).cast("string")
+    wrapped = F.concat(F.lit("["), document, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def field(objects: Column) -> Column:
+        return F.when(F.get(objects, 1)["seal"] == seal, F.get(objects, 0)[key])
+
+    return F.transform(F.array(F.from_json(wrapped, "array<map<string, string>>", strict)), field)[0]

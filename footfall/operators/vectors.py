@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.vectors import l2_norm, l2_normalize, vector_status
+from footfall.operators.graph import item_universe
+from footfall.plans.lineage import materialize
+from footfall.plans.skew import HotKeys
 from footfall.settings import VECTOR_SIZE
 
+# A mean of unit vectors that is shorter than this is rounding error, and has no direction.
+_SHORTEST_MEAN = 1e-6
+
 
 def usable_vectors(vectors: DataFrame, size: int = VECTOR_SIZE, column: str = "vector") -> DataFrame:
     """The rows whose vector has exactly `size` finite elements, not all zero.
@@ -30,18 +36,29 @@ def mean_vector(vectors: DataFrame) -> list[float]:
 
 
 def cold_start_vectors(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(iid, support, vector) for the items of a graph that have no vector but are joined to items that do.
+    """(iid, status, support, vector) for every item of a graph that has no vector, so that it can be searched.
 
-    The vector is the mean of those items' unit vectors, weighted by the edges in either direction, and
-    `support` is the total of the weights. It lets a new item be searched before the next training run.
+    The vector is the mean direction of the item's neighbours that have one, weighted by the edges in either
+    direction and scaled to length 1, and `support` is the total of those weights. `status` is 'estimated', or says
+    why the vector is null: 'no_neighbor' has one, or their directions have 'cancelled'.
     """
+    cold = materialize(item_universe(edges).join(vectors, "iid", "left_anti"))
     sides = edges.selectExpr("src AS iid", "dst AS neighbor", "weight").union(edges.select("dst", "src", "weight"))
-    return (
-        sides.join(vectors, "iid", "left_anti")
-        .join(vectors.selectExpr("iid AS neighbor", "vector"), "neighbor")
+    sides = materialize(sides.join(cold, "iid", "left_semi"))
+    means = (
+        HotKeys(sides, "neighbor")
+        .join(sides, vectors.selectExpr("iid AS neighbor", "vector"), "neighbor")
         .select("iid", "weight", F.posexplode(l2_normalize(F.col("vector"))).alias("element", "value"))
         .groupBy("iid", "element")
         .agg(F.sum("weight").alias("support"), F.expr("sum(weight * value) / sum(weight) AS value"))
         .groupBy("iid", "support")
-        .agg(F.sort_array(F.collect_list(F.struct("element", "value")))["value"].alias("vector"))
+        .agg(F.sort_array(F.collect_list(F.struct("element", "value")))["value"].alias("mean"))
+    )
+    mean = F.col("mean")
+    has_direction = l2_norm(mean) >= _SHORTEST_MEAN
+    return cold.join(means, "iid", "left").select(
+        "iid",
+        F.when(has_direction, "estimated").when(mean.isNull(), "no_neighbor").otherwise("cancelled").alias("status"),
+        F.coalesce("support", F.lit(0)).alias("support"),
+        F.when(has_direction, l2_normalize(mean)).alias("vector"),
     )

@@ -44,7 +44,7 @@ SELECT *, n_entries <= 100 AND n_null + n_self + n_repeats + n_unlisted = 0 AS i
 
 
 def index_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every served list without its faults, and topped up with the item's successors in the stored graph."""
+    """Every served list without its faults, cut to 100 entries or filled up to 99 with successors in the graph."""
     tables = Tables(spark, sf_dir)
     return serving.repair_index(tables.read("served_lists"), serving.successor_lists(tables.edges()))
 
@@ -57,10 +57,13 @@ offered AS (
 sound AS (
     FROM offered WHERE rec <> iid AND rec IN (SELECT iid FROM served_lists)
     QUALIFY row_number() OVER (PARTITION BY iid, rec ORDER BY is_spare, position) = 1),
-kept AS (FROM sound QUALIFY row_number() OVER (PARTITION BY iid ORDER BY is_spare, position) <= 100)
-SELECT iid, coalesce(list(rec ORDER BY is_spare, position) FILTER (rec IS NOT NULL), []) AS recs,
-    (max(len(s.recs)) - count(*) FILTER (NOT is_spare))::INT AS n_dropped, count(*) FILTER (is_spare)::INT AS n_added
-FROM served_lists s LEFT JOIN kept USING (iid) GROUP BY iid
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY iid ORDER BY is_spare, position) <= if(is_spare, 99, 100) AS kept
+    FROM sound)
+SELECT iid, coalesce(list(rec ORDER BY is_spare, position) FILTER (kept), []) AS recs,
+    (max(len(s.recs)) - count(*) FILTER (NOT is_spare))::INT AS n_dropped,
+    count(*) FILTER (NOT is_spare AND NOT kept)::INT AS n_cut, count(*) FILTER (is_spare AND kept)::INT AS n_added
+FROM served_lists s LEFT JOIN placed USING (iid) GROUP BY iid
 """
 
 
