@@ -9,7 +9,6 @@ from footfall.operators.graph import clean_edges
 from footfall.operators.interactions import positive_feedback
 from footfall.operators.vectors import usable_vectors
 from footfall.plans.lineage import fresh_folder
-from footfall.session import prepare
 from footfall.sources.index import INDEX_SCHEMA
 from footfall.sources.lines import LINES_SCHEMA, well_formed, write_lines
 from footfall.sources.pairs import parse_pairs
@@ -38,7 +37,7 @@ class Tables:
     """A folder that holds each table as `<name>.parquet`. A `*_lines` table is a text file, a row to a line."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = prepare(spark), folder
+        self._spark, self._folder = spark, folder
 
     def path(self, name: str) -> str:
         """Where a table lies."""
