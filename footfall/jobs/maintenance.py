@@ -33,14 +33,14 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, RATINGS_SCHEMA, EVENT_KEY)
 
 
-def graph_table(spark: SparkSession, path: str) -> KeyedTable:
+def graph_table(spark: SparkSession, path: str, keep: int | None = None) -> KeyedTable:
     """The stored graph at `path`."""
-    return KeyedTable(spark, path, EDGES_SCHEMA, ["src", "dst"])
+    return KeyedTable(spark, path, EDGES_SCHEMA, ["src", "dst"], keep)
 
 
-def index_table(spark: SparkSession, path: str) -> KeyedTable:
+def index_table(spark: SparkSession, path: str, keep: int | None = None) -> KeyedTable:
     """The stored index at `path`."""
-    return KeyedTable(spark, path, INDEX_SCHEMA, ["iid"])
+    return KeyedTable(spark, path, INDEX_SCHEMA, ["iid"], keep)
 
 
 def load_history(history: KeyedTable, ratings: DataFrame, quarantine: str) -> KeyedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 from typing import Any
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 _FINISHED = "_SUCCESS"
+_RETIRED = "_RETIRED"
 _WRITTEN_BY_SPARK = "{part-*,_*,*=*,.*.crc,.spark-staging-*}"
 
 
@@ -23,10 +25,50 @@ def _glob(spark: SparkSession, pattern: str) -> Sequence[Any]:
     return file_system.globStatus(location) or []
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark completed a write to `folder`."""
-    file_system, marker = locate(spark, f"{folder}/{_FINISHED}")
-    return file_system.exists(marker)
+    """Whether Spark completed a write to `folder` that has not been retired since."""
+    return _exists(spark, f"{folder}/{_FINISHED}") and not _exists(spark, f"{folder}/{_RETIRED}")
+
+
+def retire(spark: SparkSession, folder: str, reason: str) -> None:
+    """Mark a finished output as out of date, until it is written again. Its files stay, but readers refuse them."""
+    if is_finished(spark, folder):
+        write_note(spark, f"{folder}/{_RETIRED}", reason)
+
+
+def require_current(spark: SparkSession, folder: str) -> None:
+    """Raise ValueError if `folder` has been retired."""
+    if _exists(spark, f"{folder}/{_RETIRED}"):
+        raise ValueError(f"{folder} is out of date: {read_note(spark, f'{folder}/{_RETIRED}')}")
+
+
+class OwnVersions:
+    """The successive versions of an output that one running job has written, of which it keeps only the newest.
+
+    Folders from any other run are never touched. An expired folder keeps its name and markers.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int | None):
+        if keep is not None and keep < 2:
+            raise ValueError("keep at least 2 versions, as readers may still be using the one before")
+        self._spark, self._keep, self._versions = spark, keep, deque([[]])
+
+    def add(self, folder: str, begins_version: bool = True) -> None:
+        """Note a folder that was just written, as a new version or as a part of the last."""
+        if begins_version:
+            self._versions.append([])
+        self._versions[-1].append(folder)
+        while self._keep and len(self._versions) > self._keep:
+            for expired in self._versions.popleft():
+                retire(self._spark, expired, f"only the last {self._keep} versions are kept")
+                file_system, _ = locate(self._spark, expired)
+                for part in _glob(self._spark, f"{expired}/part-*"):
+                    file_system.delete(part.getPath(), False)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

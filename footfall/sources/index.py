@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import double_quoted
-from footfall.sources.files import replacing
+from footfall.sources.files import replacing, require_current
 from footfall.sources.lines import is_parquet, write_lines, write_table
 
 INDEX_SCHEMA = "iid string, recs array<string>"
@@ -28,6 +28,7 @@ def read_index(spark: SparkSession, path: str, format: str = "text", multiline:
     A line holds either one record or an object from item to list, such as `{"10": ["20"], "20": []}`. With
     `multiline`, each file is one such document, however it is indented.
     """
+    require_current(spark, path)
     if is_parquet(format):
         return spark.read.schema(INDEX_SCHEMA).parquet(path)
     document = F.col("value")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.lists import once
 from footfall.functions.text import fully_matches, strip
+from footfall.sources.files import require_current
 from footfall.sources.lines import VALID, accept, carried, is_parquet, read_lines, write_lines, write_table
 
 PAIRS_SCHEMA = "in_item string, out_item string, label int"
@@ -43,7 +44,8 @@ def write_pairs(pairs: DataFrame, path: str, format: str = "parquet") -> None:
 
 
 def read_pairs(spark: SparkSession, path: str, format: str = "parquet", quarantine: str | None = None) -> DataFrame:
-    """The labelled pairs of a validation file."""
+    """The labelled pairs of a validation file. Raises ValueError if a later run has retired them."""
+    require_current(spark, path)
     if is_parquet(format):
         return spark.read.schema(PAIRS_SCHEMA).parquet(path)
     return accept(parse_pairs(read_lines(spark, path)), quarantine)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import json
 
 import pytest
 
-from footfall.sources import keyed_table
+from footfall.sources import adjacency, keyed_table
 from footfall.sources.adjacency import read_adjacency, read_graph, write_graph
 from footfall.sources.index import INDEX_SCHEMA, export_key_values, read_index, write_index
 from footfall.sources.lines import FORMATS, read_lines, verdict_report
@@ -111,6 +112,21 @@ def test_the_line_of_a_hub_is_read_whole(spark, text_file):
     assert read_adjacency(spark, text_file(f'iid,counter\nhub,"{counter}"\n'), "text").collect() == [("hub", counter)]
 
 
+def test_a_source_with_very_many_targets_is_one_ordered_csv_row(spark, tmp_path):
+    edges = spark.range(300_000).selectExpr("'hub' AS src", "string(id) AS dst", "id + 1 AS weight")
+    write_graph(edges, str(tmp_path / "out"), "text")
+    csv.field_size_limit(1 << 30)
+    rows = [row for row in csv.reader(lines_in(tmp_path / "out")) if row != ["iid", "counter"]]
+    expected = str({dst: int(dst) + 1 for dst in sorted(map(str, range(300_000)))})
+    assert [(iid, counter == expected) for iid, counter in rows] == [("hub", True)]
+
+
+def test_a_line_that_cannot_fit_fails_the_write(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(adjacency, "MAX_LINE_BYTES", 10)
+    with pytest.raises(Exception, match="too many targets for one line"):
+        write_graph(frame(EDGES, [("1", "2", 3), ("1", "4", 5)]), str(tmp_path / "out"), "text")
+
+
 def test_an_index_may_be_an_object_from_item_to_list(spark, text_file):
     lists = {"10": ["20", None], "iid": ["items"], "items": []}
     mixed = f'{json.dumps(lists)}\n\n{{"items": ["1"], "iid": "9"}}\n'
@@ -151,3 +167,15 @@ def test_an_interrupted_commit_leaves_the_table_as_it_was(frame, table, tmp_path
     assert not table.has("delivery") and rows_of(table.read()) == [("a", 1), ("b", 2)]
     table.add("delivery", frame("key string, n int", [("a", 5)]))
     assert rows_of(table.read()) == [("a", 6), ("b", 2)]
+
+
+def test_retention_empties_only_old_commits_of_the_same_writer(spark, frame, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 1)
+    writer = keyed_table.KeyedTable(spark, str(tmp_path / "table"), "key string, n bigint", ["key"], keep=2)
+    for tag in ["t1", "t2", "t3", "t4", "t5", "t6", "t1"]:
+        writer.add(tag, frame("key string, n int", [("a", 1)]))
+    assert rows_of(writer.read()) == [("a", 7), ("b", 2)]
+    with_data = {part.parent.name.split("-")[-1] for part in (tmp_path / "table").glob("*/part-*")}
+    assert with_data == {"initial", "t4", "t5", "t6"}
+    with pytest.raises(ValueError, match="only the last 2 versions"):
+        writer.read(before="t3")
