@@ -11,13 +11,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from footfall import queries
-from footfall.jobs import end_to_end, indexing, stages
+from footfall.jobs import end_to_end, experiments, indexing, resuming, stages
 from footfall.plans.lineage import discarding_intermediates
 from footfall.session import open_session
 from footfall.settings import Settings
 from footfall.sources.index import export_key_values, read_index
 from footfall.sources.lines import FORMATS, read_lines, verdict_report, write_table
 from footfall.sources.ratings import parse_ratings
+from footfall.sources.walks import read_walks
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -44,7 +45,7 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all three stages on rating files, continuing after a stop."""
-    end_to_end.ratings_to_recommendations(spark, args.ratings, args.output, args.settings, args.format)
+    end_to_end.ratings_to_recommendations(spark, args.ratings, args.output, args.settings, args.format, args.pairs)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,6 +53,16 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     end_to_end.history_to_index(spark, args.history, args.output, args.settings)
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Go on training a saved model on further walks."""
+    resuming.resume_training(args.model, read_walks(spark, args.walks, args.format), args.output)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on one year of a Parquet rating history, and measure the lists on the other years."""
+    experiments.year_backtest(spark, args.history, args.output, args.settings)
+
+
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a Parquet table of (item, k) lookups from a published index."""
     indexing.answer_requests(spark.read.parquet(args.requests), args.index, args.output, args.multiline)
@@ -78,7 +89,7 @@ _OPTIONS = {
     "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
     "--settings": {"type": _read_settings, "default": Settings(), "metavar": "FILE", "help": "settings as TOML"},
     "--format": {"choices": FORMATS, "default": "text", "help": "format of the files between stages"},
-    "--pairs": {"help": "validation pairs; without them nothing is evaluated"},
+    "--pairs": {"help": "validation pairs to evaluate on"},
     "--strict": {"action": "store_true", "help": "fail on any malformed line"},
     "--multiline": {"action": "store_true", "help": "each index file is one JSON document, however indented"},
     "--key-prefix": {"default": "", "help": "text to put before every key"},
@@ -89,8 +100,10 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "graph": (_graph, ["ratings", "output", "--settings", "--format"]),
     "walk": (_walk, ["graph", "output", "--settings", "--format"]),
     "index": (_index, ["walks", "output", "--pairs", "--settings", "--format"]),
-    "run": (_run, ["ratings", "output", "--settings", "--format"]),
+    "run": (_run, ["ratings", "output", "--pairs", "--settings", "--format"]),
     "rebuild": (_rebuild, ["history", "output", "--settings"]),
+    "resume": (_resume, ["model", "walks", "output", "--format"]),
+    "backtest": (_backtest, ["history", "output", "--settings"]),
     "answer": (_answer, ["index", "requests", "output", "--multiline"]),
     "export": (_export, ["index", "output", "--key-prefix", "--multiline"]),
     "query": (_query, ["name", "tables", "output"]),

@@ -48,6 +48,13 @@ class HoldoutSettings:
         _require(self.negative_multiplier >= 0, "negative_multiplier must not be negative")
 
 
+@dataclass(frozen=True)
+class EvaluationSettings:
+    """Whether a run measures its vectors by link prediction. Without a hold-out, that needs the caller's pairs."""
+
+    enabled: bool = True
+
+
 @dataclass(frozen=True)
 class WalkSettings:
     """How the graph is pruned and walked.
@@ -79,7 +86,11 @@ class EmbeddingSettings:
 
     Every context is set against `negative` noise items, drawn in proportion to their count to the power
     of `ns_exponent`, so 0 draws them uniformly. Items whose share of the corpus is well above `subsample`
-    are weighted down; 0 switches that off. `learning_rate` is the length of a vector's first step.
+    are weighted down; 0 switches that off. `learning_rate` is the length of a vector's first step, and
+    vectors from an earlier run go on at `continuation_rate` times that rate.
+
+    The model is trained in `n_blocks` tasks at a time. That number takes part in the draws, so by default it follows
+    the size of the corpus and never the cluster.
     """
 
     size: int = VECTOR_SIZE
@@ -90,12 +101,16 @@ class EmbeddingSettings:
     ns_exponent: float = 0.0
     subsample: float = 1e-3
     learning_rate: float = 1.0
+    continuation_rate: float = 0.25
+    n_blocks: int | None = None
     seed: int = SEED
 
     def __post_init__(self) -> None:
         for name in ("size", "window", "min_count", "epochs", "negative", "learning_rate"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
         _require(self.subsample >= 0, "subsample must not be negative")
+        _require(0 <= self.continuation_rate <= 1, "continuation_rate must lie between 0 and 1")
+        _require(self.n_blocks is None or self.n_blocks >= 2, "n_blocks must be at least 2")
 
 
 @dataclass(frozen=True)
@@ -121,6 +136,7 @@ class Settings:
 
     graph: GraphSettings = GraphSettings()
     holdout: HoldoutSettings = HoldoutSettings()
+    evaluation: EvaluationSettings = EvaluationSettings()
     walks: WalkSettings = WalkSettings()
     embedding: EmbeddingSettings = EmbeddingSettings()
     index: IndexSettings = IndexSettings()

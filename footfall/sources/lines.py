@@ -62,13 +62,17 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("verdict") == VALID).drop("verdict", "raw_line")
 
 
-def accept(parsed: DataFrame, quarantine: str | None) -> DataFrame:
-    """The valid lines, once the others are written unchanged to `quarantine`. Without one, they fail the read."""
-    is_valid = F.col("verdict") == VALID
+def accept(parsed: DataFrame, quarantine: str | None, wanted: Column | None = None) -> DataFrame:
+    """The valid lines that are `wanted`, once the invalid ones are written unchanged to `quarantine`.
+
+    Without a quarantine, an invalid line fails the read.
+    """
+    is_valid, wanted = F.col("verdict") == VALID, F.lit(True) if wanted is None else wanted
     if quarantine is None:
         complaint = F.format_string("malformed line (%s): %s", "verdict", "raw_line")
-        return require_rows(parsed, is_valid, complaint).drop("verdict", "raw_line")
-    parsed_once = materialize(parsed.withColumn("raw_line", F.when(~is_valid, F.col("raw_line"))))
+        return require_rows(parsed, is_valid, complaint).filter(wanted).drop("verdict", "raw_line")
+    needed = parsed.filter(~is_valid | wanted)
+    parsed_once = materialize(needed.withColumn("raw_line", F.when(~is_valid, F.col("raw_line"))))
     write_lines(parsed_once.filter(~is_valid), "raw_line", quarantine)
     return well_formed(parsed_once)
 

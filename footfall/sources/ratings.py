@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.lists import once
@@ -34,6 +34,8 @@ def parse_ratings(lines: DataFrame, sep: str = "::") -> DataFrame:
     )
 
 
-def read_ratings(spark: SparkSession, path: str, sep: str = "::", quarantine: str | None = None) -> DataFrame:
-    """The ratings in text files. Ids stay exactly as written, and repeated lines give repeated rows."""
-    return accept(parse_ratings(read_lines(spark, path), sep), quarantine)
+def read_ratings(
+    spark: SparkSession, path: str, sep: str = "::", quarantine: str | None = None, wanted: Column | None = None
+) -> DataFrame:
+    """The `wanted` ratings in text files. Ids stay exactly as written, and repeated lines give repeated rows."""
+    return accept(parse_ratings(read_lines(spark, path), sep), quarantine, wanted)

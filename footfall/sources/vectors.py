@@ -1,11 +1,17 @@
-"""Item vectors as a Parquet table."""
+"""Item vectors, and whole models that can go on training, as Parquet tables."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.embedding import MODEL_SCHEMA, as_model
 from footfall.plans.shapes import require_columns
+from footfall.settings import EmbeddingSettings
+from footfall.sources.files import read_note, write_note
 from footfall.sources.lines import write_table
 
 VECTORS_SCHEMA = "iid string, vector array<float>"
@@ -20,3 +26,17 @@ def save_vectors(vectors: DataFrame, path: str) -> DataFrame:
 def load_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The (iid, vector) rows of a saved table, value for value."""
     return spark.read.schema(VECTORS_SCHEMA).parquet(path)
+
+
+def save_model(model: DataFrame, settings: EmbeddingSettings, path: str) -> DataFrame:
+    """Store a model with the settings it was trained under, and return a scan. `load_vectors` can read it too."""
+    stored = write_table(as_model(model), path)
+    write_note(model.sparkSession, f"{path}/_settings.json", json.dumps(asdict(settings)))
+    return stored
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, EmbeddingSettings]:
+    """A saved model and its settings. Raises FileNotFoundError unless it was saved completely."""
+    if not (settings := read_note(spark, f"{path}/_settings.json")):
+        raise FileNotFoundError(f"{path} holds no completely saved model")
+    return spark.read.schema(MODEL_SCHEMA).parquet(path), EmbeddingSettings(**json.loads(settings))
