@@ -17,7 +17,10 @@ SLICE_BYTES = 1 << 19
 def map_texts(
     compute: Callable[..., pa.Array], returns: str, text: Column | str, *others: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """The column that `compute(texts, *others)` makes from runs of whole rows. A null text arrives as an empty one."""
+    """The column that `compute(texts, *others)` makes from runs of whole rows.
+
+    A null text arrives as an empty one, and bytes that are not UTF-8 as U+FFFD.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -27,7 +30,7 @@ def map_texts(
             for start, stop in pairwise([*starts, len(ends)]):
                 yield compute(*(column[start:stop] for column in columns))
 
-    return F.arrow_udf(run, returns)(F.coalesce(text, F.lit("")), *others)
+    return F.arrow_udf(run, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

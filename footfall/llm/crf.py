@@ -22,7 +22,7 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position of the chains that `offsets` bound."""
-        evidence = (features * self.weights).sum(axis=1) + self.bias
+        evidence = sum(weight * column for weight, column in zip(self.weights, features.T)) + self.bias
         return _sigmoid(sum(forward_backward(evidence, offsets, self.transitions)))
 
 

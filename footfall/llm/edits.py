@@ -1,4 +1,4 @@
-"""Whether two strings are within a Levenshtein distance, trying the cheap proofs first."""
+"""Whether two strings are within a Levenshtein distance. The answer is exact, but cheap proofs are tried first."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from os.path import commonprefix
 
 import numpy as np
 
+_STRIPE_CHARS = 1 << 15
+_ANCHOR_ATTEMPTS = 8
+
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether 1 - edit distance / length of the longer string is at least `min_similarity`."""
@@ -14,27 +17,35 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _without_common_ends(left, right)
-    if max(len(left), len(right)) <= allowed or _cost_of_replacing_words(left, right) <= allowed:
+    if max(len(left), len(right)) <= allowed or _anchored_cost(left, right) <= allowed:
         return True
-    return edit_distance(left, right) <= allowed
+    # Cutting equally much off both ends never raises the distance, and a third is enough to expose unrelated text.
+    cut = 2 * min(len(left), len(right)) // 3
+    return all(edit_distance(left[: len(left) - n], right[: len(right) - n]) <= allowed for n in (cut, 0))
 
 
 def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance in code points, with a whole column of the table in one integer (Myers, 1999)."""
-    if not left:
-        return len(right)
-    points = np.frombuffer(left.encode("utf-32-le"), "<u4")
-    places = {char: int.from_bytes(np.packbits(points == ord(char), bitorder="little"), "little") for char in set(left)}
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
-    for char in right:
-        matches = places.get(char, 0)
+    """The Levenshtein distance in code points, with a stripe of the table's column in one integer (Myers, 1999)."""
+    steps = [1] * len(right)
+    for start in range(0, len(left), _STRIPE_CHARS):
+        steps = _steps_below(left[start : start + _STRIPE_CHARS], right, steps)
+    return len(left) + sum(steps)
+
+
+def _steps_below(stripe: str, right: str, steps_above: list[int]) -> list[int]:
+    """By how much each cell of the stripe's last row exceeds the one to its left, given that for the row above it."""
+    points = np.frombuffer(stripe.encode("utf-32-le"), "<u4")
+    places = {c: int.from_bytes(np.packbits(points == ord(c), bitorder="little"), "little") for c in set(stripe)}
+    column, last = (1 << len(stripe)) - 1, len(stripe) - 1
+    rises, falls, steps = column, 0, []
+    for char, step in zip(right, steps_above):
+        matches = places.get(char, 0) | (step < 0)
         level = ((matches & rises) + rises) ^ rises | matches | falls
-        grows = (falls | (level | rises) ^ column) << 1 | 1
-        shrinks = (rises & level) << 1
-        rises = (shrinks | (level | grows) ^ column) & column
-        falls = grows & level & column
-    return len(right) + rises.bit_count() - falls.bit_count()
+        grows, shrinks = falls | (level | rises) ^ column, rises & level
+        steps.append((grows >> last & 1) - (shrinks >> last))
+        grows, shrinks = grows << 1 | (step > 0), shrinks << 1 | (step < 0)
+        rises, falls = (shrinks | (level | grows) ^ column) & column, grows & level & column
+    return steps
 
 
 def _without_common_ends(left: str, right: str) -> tuple[str, str]:
@@ -44,9 +55,14 @@ def _without_common_ends(left: str, right: str) -> tuple[str, str]:
     return left, right
 
 
-def _cost_of_replacing_words(left: str, right: str) -> float:
-    """An upper bound on the distance of strings with equally many words."""
-    words, others = left.split(" "), right.split(" ")
-    if len(words) != len(others):
-        return math.inf
-    return sum(max(len(word), len(other)) for word, other in zip(words, others) if word != other)
+def _anchored_cost(left: str, right: str) -> int:
+    """An upper bound on the distance: both strings are halved at a stretch they share, for as long as there is one."""
+    width, middle = len(left).bit_length() ** 2 // 10 + 4, len(left) // 2
+    for at in range(middle, len(left) - width, width)[:_ANCHOR_ATTEMPTS]:
+        anchor, expected = left[at : at + width], at * len(right) // len(left)
+        found = {right.find(anchor, expected), right.rfind(anchor, 0, expected + width)} - {-1}
+        if found:
+            split = min(found, key=lambda place: abs(place - expected))
+            halves = (left[:at], right[:split]), (left[at:], right[split:])
+            return sum(_anchored_cost(*_without_common_ends(*half)) for half in halves)
+    return max(len(left), len(right))

@@ -18,6 +18,7 @@ _KINDS |= dict.fromkeys(["Ps", "Pe", "Pi", "Pf", "Pd"], _BRACKET)
 _MARKS = dict.fromkeys(".,;:。、，", _PAUSE) | dict.fromkeys("!?¡¿！？", _EXCLAMATION) | dict.fromkeys("'\"", _BRACKET)
 _MARKS["\N{REPLACEMENT CHARACTER}"] = _BROKEN
 _SHORT_WORD = 3
+_LINES_AT_ONCE = 4096
 # Added to a line's size when taking shares, so that a line of a word or two is weak evidence either way.
 _PRIOR_CHARS, _PRIOR_WORDS = 20, 4
 
@@ -44,7 +45,9 @@ def describe_lines(texts: list[str]) -> Lines:
         lines += of_text.values()
         repeated += [times[line] > 1 for line in of_text.values()]
     lengths = np.array(list(map(len, lines)), np.int64)
-    features = np.column_stack([*_measure(lines, lengths), repeated]) if lines else np.zeros((0, N_FEATURES))
+    features = np.zeros((len(lines), N_FEATURES), np.float32)
+    for some in (slice(start, start + _LINES_AT_ONCE) for start in range(0, len(lines), _LINES_AT_ONCE)):
+        features[some] = np.column_stack([*_measure(lines[some], lengths[some]), repeated[some]])
     return Lines(offsets_of(counts), np.array(numbers, np.int32), lengths, features)
 
 

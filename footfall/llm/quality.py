@@ -86,7 +86,7 @@ def _runs(texts: pa.Array, labels: pa.Array) -> pa.Array:
     offsets = np.searchsorted(labelled, lines.offsets)
     place_in_text = np.arange(len(labelled)) - offsets[owners[labelled]]
     bounds = np.append(np.flatnonzero(place_in_text % _RUN_LINES == 0), len(labelled))
-    runs = pa.ListArray.from_arrays(bounds * N_FEATURES, lines.features[labelled].ravel())
+    runs = pa.ListArray.from_arrays(bounds * N_FEATURES, lines.features[labelled].ravel().astype(float))
     return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), runs)
 
 
