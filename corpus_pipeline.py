@@ -6,6 +6,8 @@ All but the last return the columns of `docs`.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from footfall.llm.packing import pack_documents
 from footfall.llm.quality import drop_low_quality
 from footfall.llm.queries import BYTE_VOCABULARY, fit_quality_model, read_table
 from footfall.llm.tokenizing import TextEncoder
-from footfall.plans.lineage import discard, materialize
+from footfall.plans.lineage import discard, discarding_intermediates, materialize
+from footfall.session import open_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         discard(earlier)
     return docs
+
+
+@discarding_intermediates()
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(open_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
