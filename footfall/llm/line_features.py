@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 import unicodedata
 from collections import Counter
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ _MARKS = dict.fromkeys(".,;:。、，", _PAUSE) | dict.fromkeys("!?¡¿！？",
 _MARKS["\N{REPLACEMENT CHARACTER}"] = _BROKEN
 _SHORT_WORD = 3
 _LINES_AT_ONCE = 4096
+# Any text repeats most of its words if it is long enough, so repeats are counted within stretches.
+_STRETCH_WORDS = 64
 # Added to a line's size when taking shares, so that a line of a word or two is weak evidence either way.
 _PRIOR_CHARS, _PRIOR_WORDS = 20, 4
 
@@ -77,8 +80,9 @@ def _measure(lines: list[str], lengths: np.ndarray) -> list[np.ndarray]:
 
 
 def _repeats(words: list[str]) -> tuple[int, int]:
-    """How many words have occurred earlier in the line, and how many directly before."""
-    return len(words) - len(set(words)), sum(map(operator.eq, words, words[1:]))
+    """How many words have occurred earlier in their stretch of the line, and how many directly before."""
+    n_distinct = sum(map(len, map(set, batched(words, _STRETCH_WORDS))))
+    return len(words) - n_distinct, sum(map(operator.eq, words, words[1:]))
 
 
 def _kinds_of(text: str) -> np.ndarray:
