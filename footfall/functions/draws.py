@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A double in [0, 1). Draws for different purposes are independent even on equal keys."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{purpose}"), *keys), 11) / float(2**53)
+    return F.shiftrightunsigned(keyed_hash(seed, purpose, *keys), 11) / float(2**53)
+
+
+def keyed_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """The 64 bits behind `uniform`. Each key is hashed with the hash of all before it as its seed."""
+    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *keys)
 
 
 def ticket(draw: Column, n_tickets: Column | int) -> Column:
