@@ -11,13 +11,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from footfall.llm.batches import binaries, bytes_of, cut_between
+from footfall.llm.batches import binaries, bytes_of, cut_between, offsets_of
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
+REMEMBERED_BYTES = 16 << 20
+_WORDS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -30,34 +31,47 @@ class TextEncoder:
     def __init__(self, path: str, literal_specials: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._literal_specials = literal_specials
-        self._separable = _word_boundaries(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
+        parsed = json.loads(self._definition)
+        self._layout = _ByteLevelLayout(parsed) if _is_plain_byte_level(parsed) else None
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"} | {"_known": {}}
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets that bound each text's."""
+        if self._layout is None:
+            return self._encode_whole(texts)
         data, offsets = bytes_of(texts)
-        cuts = cut_between(data, offsets, self._separable)
+        cuts = self._layout.word_bounds(data, offsets)
         words = binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = bytes_of(encoded.take(words.indices))
+        ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID), word_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        texts = [words[place].decode() for place in missing]
-        for place, encoding in zip(missing, self._encodings(texts)):
-            found[place] = np.array(encoding.ids, ID).tobytes()
-            if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = found[place]
-        return found
-
-    def _encodings(self, texts: list[str], at_once: int = 2048):
-        for start in range(0, len(texts), at_once):
-            yield from self._tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as binaries. New words are encoded, and remembered while there is room."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
+        if self._known_words.nbytes < REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as several words, so words that cannot run together are sent end to end."""
+        data, offsets = bytes_of(words)
+        apart = np.isin(offsets, self._layout.word_bounds(data, offsets[:0]), kind="table")
+        apart[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(binaries(data, offsets[~apart]))
+        bounds = np.searchsorted(offsets_of(self._layout.token_bytes[ids]), offsets)
+        return binaries(ids.view(np.uint8), bounds * ID.itemsize)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        texts = texts.cast(pa.large_string()).to_pylist()
+        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, ID) for text in texts]
+        return np.concatenate([np.zeros(0, ID), *ids]), offsets_of(list(map(len, ids)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,23 +83,46 @@ class TextEncoder:
         return tokenizer
 
 
-def _word_boundaries(definition: dict) -> np.ndarray:
-    """The byte pairs between which a text can be cut without changing its ids.
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer does no more than split by the byte-level pattern and merge the bytes of each word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens") or []
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+    )
+
 
-    The byte-level split pattern always ends a word between a visible character and white space, and between a
-    letter and punctuation. Of any other tokenizer nothing is assumed, and it is given whole texts.
+class _ByteLevelLayout:
+    """How many bytes each token spells, and where a text can be cut without changing its ids.
+
+    The split pattern always ends a word between a visible character and white space, and between a letter and
+    punctuation. Only a special token can reach across.
     """
-    separable = np.zeros((256, 256), bool)
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True):
-        return separable
-    looks_around = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-    if definition.get("normalizer") or looks_around:
-        return separable
-    visible = string.ascii_letters + string.digits + string.punctuation
-    for before, after in ((visible, " \t\r\n"), (string.ascii_letters, string.punctuation)):
-        separable[np.ix_(list(before.encode()), list(after.encode()))] = True
-    for token in added:
-        for before, after in pairwise(token["content"].encode()):
-            separable[before, after] = False
-    return separable
+
+    def __init__(self, definition: dict):
+        added = {token["id"]: token["content"].encode() for token in definition.get("added_tokens") or []}
+        spellings = {id_: token for token, id_ in definition["model"]["vocab"].items()} | added
+        self.token_bytes = np.array([len(spellings.get(id_, "")) for id_ in range(max(spellings) + 1)])
+        self._separable = np.zeros((256, 256), bool)
+        visible = string.ascii_letters + string.digits + string.punctuation
+        for before, after in ((visible, " \t\r\n"), (string.ascii_letters, string.punctuation)):
+            self._separable[np.ix_(list(before.encode()), list(after.encode()))] = True
+        for content in added.values():
+            for before, after in pairwise(_as_visible(np.frombuffer(content, np.uint8))):
+                self._separable[before, after] = False
+
+    def word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """`offsets`, and every other place where a word of the UTF-8 `data` is sure to end."""
+        return cut_between(_as_visible(data), offsets, self._separable)
+
+
+def _as_visible(data: np.ndarray) -> np.ndarray:
+    """`data` with a digit for the last byte of each character from U+00C0 to U+07FF, none of which is white space."""
+    marked = data.copy()
+    marked[1:][(data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)] = ord("0")
+    return marked
