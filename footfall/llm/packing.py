@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import binaries, bytes_of, map_texts, offsets_of, owners_of
 from footfall.llm.tokenizing import ID, TextEncoder
 from footfall.plans.shapes import require_columns
+from footfall.plans.spreading import task_count
+
+_CUT_TEXT = "array<struct<doc_tokens: bigint, start: bigint, ids: binary>>"
+_SHARDS_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,7 @@ class Packing:
 
     `end_id` follows every document. A piece of n tokens costs n + `attention_weight` * n * n; the default is one
     over six times a model width of 768. A piece that fits nowhere is cut to fill a gap of `min_cut` tokens or more,
-    and otherwise opens a sequence. Each task packs a random share of the corpus of about `shard_bytes` of text.
+    and otherwise opens a sequence. The corpus is packed in random shares of about `shard_bytes` of text.
     """
 
     capacity: int = 1024
@@ -72,9 +76,11 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, packing: Packing = Pac
     n_shards = math.ceil((n_bytes or 1) / packing.shard_bytes)
 
     tokenize = partial(_full_length_pieces, encoder=encoder, packing=packing)
-    cut = map_texts(tokenize, "array<struct<doc_tokens: bigint, start: bigint, ids: binary>>", "text", slice_bytes=1 << 21)
-    pieces = docs.select("doc_id", F.inline_outer(cut))
-    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_shards)))
+    pieces = (
+        docs.select("doc_id", F.inline_outer(map_texts(tokenize, _CUT_TEXT, "text", slice_bytes=1 << 22)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_shards)).cast("int"))
+        .repartitionById(max(2, task_count(docs.sparkSession), n_shards // _SHARDS_PER_TASK), "shard")
+    )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, n_shards, packing)
