@@ -66,9 +66,10 @@ class OwnVersions:
         while self._keep and len(self._versions) > self._keep:
             for expired in self._versions.popleft():
                 retire(self._spark, expired, f"only the last {self._keep} versions are kept")
-                file_system, _ = locate(self._spark, expired)
-                for part in _glob(self._spark, f"{expired}/part-*"):
-                    file_system.delete(part.getPath(), False)
+                file_system, location = locate(self._spark, expired)
+                for entry in file_system.listStatus(location):
+                    if entry.getPath().getName().startswith("part-"):
+                        file_system.delete(entry.getPath(), False)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
