@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,12 @@ from footfall.llm.batches import binaries, map_texts, offsets_of
 from footfall.llm.buckets import TILE_ROWS, linked_groups, shared_buckets
 from footfall.llm.documents import identity
 from footfall.llm.edits import are_similar
-from footfall.llm.line_prints import N_BLOCKS, line_blocks, normal_words
+from footfall.llm.line_prints import N_BLOCKS, line_blocks, normal_lines
 from footfall.plans.lineage import discard, materialize
 from footfall.plans.shapes import require_columns
 from footfall.plans.skew import lookup
 
 _BLOCK_BYTES = 4
-_LINES_AT_ONCE = 1024
 
 
 def dedup_lines(
@@ -30,7 +28,7 @@ def dedup_lines(
 ) -> DataFrame:
     """`docs` with only the first occurrence of each group of similar lines left in `text`.
 
-    Lines end at line feeds and are compared in their normal form (`line_prints.normal_words`). Two lines are
+    Lines end at line feeds and are compared in their normal form (`line_prints.normal_lines`). Two lines are
     linked if their 256-bit SimHashes share a block and differ in at most `max_distance` bits, and their edit
     similarity is at least `min_similarity`. Equal normal forms are always linked. Of each connected group, the
     line with the smallest `doc_id` (null first) and then line number stays, spelled as it was.
@@ -119,9 +117,9 @@ def _with_lines(sharers: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _signatures(texts: pa.Array) -> pa.Array:
     """For each text, its lines that have words. A signature is the blocks followed by a hash of the normal form."""
-    numbered = [[line for line in enumerate(normal_words(text)) if line[1]] for text in texts.to_pylist()]
-    lines = [words for of_text in numbered for _, words in of_text]
-    hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(words)) for words in lines], "<u8")
+    numbered = [[line for line in enumerate(normal_lines(text)) if line[1]] for text in texts.to_pylist()]
+    lines = [line for of_text in numbered for _, line in of_text]
+    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, lines)), "<u8")
     packed = np.hstack([line_blocks(lines).view(np.uint8), hashes[:, None].view(np.uint8)])
     fields = {
         "line_no": pa.array([line_no for of_text in numbered for line_no, _ in of_text], pa.int32()),
@@ -135,12 +133,8 @@ class _SimilarLines:
     """Links lines by edit similarity. A pair is judged only in the first block that it shares."""
 
     def __init__(self, members: pa.Table, min_similarity: float, max_distance: int):
-        self._forms, blocks = [], []
-        for some in batched(members["line"].to_pylist(), _LINES_AT_ONCE):
-            lines = [normal_words(line)[0] for line in some]
-            self._forms += [b" ".join(words).decode() for words in lines]
-            blocks.append(line_blocks(lines))
-        self._blocks = np.ascontiguousarray(np.vstack(blocks).T)
+        self._forms = [normal_lines(line)[0] for line in members["line"].to_numpy()]
+        self._blocks = np.ascontiguousarray(line_blocks(self._forms).T)
         self._met_in = members["block"].to_pylist()
         self._min_similarity, self._max_distance = min_similarity, max_distance
 
@@ -151,4 +145,4 @@ class _SimilarLines:
         return close & differing[: self._met_in[rows.start]].all(axis=0)
 
     def confirm(self, row: int, other: int) -> bool:
-        return are_similar(self._forms[row], self._forms[other], self._min_similarity)
+        return are_similar(self._forms[row].decode(), self._forms[other].decode(), self._min_similarity)

@@ -11,36 +11,40 @@ import re
 import string
 import unicodedata
 from collections.abc import Sequence
-from itertools import chain
+from itertools import batched
 
 import numpy as np
-import xxhash
 
-from footfall.llm.batches import offsets_of, scramble
+from footfall.llm.batches import offsets_of, owners_of, scramble
 from footfall.llm.simhash import count_bits
 
 N_BLOCKS = 8
 # A block with fewer voters would be shared by unrelated lines, so all the line's words vote in it instead.
 MIN_VOTERS = 5
+# A word's hash leaves room in 64 bits for the number of its line among those that are fingerprinted together.
+_LINE_BITS = 12
 
 # Unicode's punctuation and symbol blocks, then the scripts written without spaces: Thai, Lao, kana and Han.
 _WIDE = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f]|([\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff])")
+# The bytes with which none of those characters starts in UTF-8.
+_NOT_WIDE = bytes(byte for byte in range(256) if byte != 0xC2 and not 0xE0 <= byte <= 0xE9)
 _KEPT_ASCII = (string.ascii_letters + string.digits + "\n").encode()
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or byte in _KEPT_ASCII else ord(" ") for byte in range(256))
 _DIGITS = string.digits.encode()
 _NUMBER = re.compile(b"[0-9]+")
 
 
-def normal_words(text: str) -> list[list[bytes]]:
-    """The UTF-8 words of each line of `text`, in NFKC, case-folded and without punctuation.
+def normal_lines(text: str) -> list[bytes]:
+    """Each line of `text` as UTF-8 words between single spaces: in NFKC, case-folded and without punctuation.
 
     A character of a script without spaces is a word. Numbers become 0, so that dates and counters do not tell
     boilerplate apart, except in a line that has more digits than letters, where they are the content.
     """
     text = unicodedata.normalize("NFKC", text).casefold()
-    if not text.isascii():
-        text = _WIDE.sub(r" \1 ", text)
-    return [_mask_numbers(line).split() for line in text.encode().translate(_BLANK_PUNCTUATION).split(b"\n")]
+    encoded = text.encode()
+    if encoded.translate(None, _NOT_WIDE):
+        encoded = _WIDE.sub(r" \1 ", text).encode()
+    return [b" ".join(_mask_numbers(line).split()) for line in encoded.translate(_BLANK_PUNCTUATION).split(b"\n")]
 
 
 def _mask_numbers(line: bytes) -> bytes:
@@ -48,11 +52,32 @@ def _mask_numbers(line: bytes) -> bytes:
     return _NUMBER.sub(b"0", line) if n_digits and 2 * n_digits <= len(line.decode()) - line.count(b" ") else line
 
 
-def line_blocks(lines: Sequence[Sequence[bytes]]) -> np.ndarray:
-    """The 256-bit fingerprint of each non-empty list of words, as eight 32-bit blocks. Each distinct word votes once."""
-    distinct = list(map(set, lines))
-    offsets = offsets_of(list(map(len, distinct)))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(distinct)), np.uint64, offsets[-1])
+def line_blocks(lines: Sequence[bytes]) -> np.ndarray:
+    """The 256-bit fingerprint of each non-empty normal line, as eight 32-bit blocks. A distinct word votes once."""
+    some_blocks = (_vote(*_distinct_words(some)) for some in batched(lines, 1 << _LINE_BITS))
+    return np.vstack([np.zeros((0, N_BLOCKS), "<u4"), *some_blocks])
+
+
+def _distinct_words(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each line's distinct words, and the offsets that bound each line's. Words are read in eights."""
+    text = b" ".join(lines) + b" " * 8
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8)[:-7] == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    bounds = offsets_of((ends - starts + 7) >> 3)
+    words = owners_of(bounds)
+    nth = np.arange(len(words)) - bounds[words]
+    at = starts[words] + 8 * nth
+    beyond_word = (8 * np.maximum(at + 8 - ends[words], 0)).astype(np.uint64)
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1)[at] << beyond_word
+    hashes = np.add.reduceat(scramble(eights, nth + 1), bounds[:-1])
+
+    first_words = np.searchsorted(starts, offsets_of([len(line) + 1 for line in lines]))
+    keys = np.sort(owners_of(first_words).astype(np.uint64) << 64 - _LINE_BITS | hashes >> _LINE_BITS)
+    distinct = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[distinct] << _LINE_BITS >> _LINE_BITS, np.searchsorted(distinct, first_words)
+
+
+def _vote(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n_words = np.diff(offsets)
 
     seats = np.unpackbits(hashes.astype(np.uint8)[:, None], axis=1)

@@ -7,24 +7,24 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import queries
+from footfall.llm import edits, queries
 from footfall.llm.edits import are_similar, edit_distance
 from footfall.llm.line_dedup import dedup_lines, drop_repeated_lines
-from footfall.llm.line_prints import line_blocks, normal_words
+from footfall.llm.line_prints import line_blocks, normal_lines
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, edited, levenshtein, prose, smallest_linked
 
 
 def brute_force(rows) -> dict[int, str]:
     lines = {(doc_id, number): line for doc_id, text in rows for number, line in enumerate(text.split("\n"))}
-    words = {place: found for place, line in lines.items() if (found := normal_words(line)[0])}
+    words = {place: found for place, line in lines.items() if (found := normal_lines(line)[0])}
     blocks = {place: line_blocks([found])[0] for place, found in words.items()}
 
     def linked(*places) -> bool:
         differing = np.bitwise_count(blocks[places[0]] ^ blocks[places[1]])
         if differing.all() or differing.sum() > 80:
             return False
-        left, right = (b" ".join(words[place]).decode() for place in places)
+        left, right = (words[place].decode() for place in places)
         return 5 * levenshtein(left, right) <= max(len(left), len(right))
 
     firsts = smallest_linked(words, linked)
@@ -40,16 +40,31 @@ def test_edit_distance(left, right, min_similarity):
     assert are_similar(left, right, min_similarity) == (distance <= (1 - min_similarity) * max(len(left), len(right)))
 
 
+def test_stripes_and_shortcuts_do_not_change_the_answer(monkeypatch):
+    monkeypatch.setattr(edits, "_STRIPE_CHARS", 37)
+    for seed in range(60):
+        left, right = prose(seed, 40), edited(f"x {prose(seed, 40)} y", seed + 99, seed // 4)
+        distance = levenshtein(left, right)
+        assert edit_distance(left, right) == distance <= edits._anchored_cost(left, right)
+        assert are_similar(left, right, 0.8) == (5 * distance <= max(len(left), len(right)))
+
+
+def test_very_long_similar_lines_need_no_table(monkeypatch):
+    monkeypatch.delattr(edits, "edit_distance")
+    line = prose(1, 200_000)
+    assert are_similar(line, f"Shifted by a few words {edited(line, 2, 5000)} to the end", 0.8)
+
+
 def test_the_normal_form():
     text = "  ＨＥＬＬＯ, Straße — 2021!\r\n---\n12.5 13.7 kg\n中文。"
-    assert [b" ".join(words).decode() for words in normal_words(text)] == ["hello strasse 0", "", "12 5 13 7 kg", "中 文"]
+    assert [line.decode() for line in normal_lines(text)] == ["hello strasse 0", "", "12 5 13 7 kg", "中 文"]
 
 
 @pytest.mark.parametrize(("n_words", "least_recall"), [(10, 0.55), (15, 0.85), (50, 0.9), (200, 0.95)])
 def test_a_line_with_a_replaced_word_mostly_shares_a_block(n_words, least_recall):
     lines = [prose(seed, n_words) for seed in range(1000)]
     copies = [edited(line, seed + 5000) for seed, line in enumerate(lines)]
-    before, after = (line_blocks(normal_words("\n".join(some))) for some in (lines, copies))
+    before, after = (line_blocks(normal_lines("\n".join(some))) for some in (lines, copies))
     assert (before == after).any(axis=1).mean() >= least_recall and not (before[1:] == after[:-1]).any()
 
 
@@ -87,6 +102,6 @@ def test_odd_rows(documents):
 
 def test_no_line_of_the_stored_documents_is_left_twice(spark, tables, stored_texts):
     rows = queries.deduplicated_lines(spark, tables).collect()
-    left = [b" ".join(words) for row in rows for words in normal_words(row.text) if words]
-    distinct = {b" ".join(words) for text in stored_texts.values() for words in normal_words(text)}
+    left = [line for row in rows for line in normal_lines(row.text) if line]
+    distinct = {line for text in stored_texts.values() for line in normal_lines(text)}
     assert len(rows) == len(stored_texts) and 0.9 * len(distinct) < len(left) == len(set(left)) < len(distinct)
