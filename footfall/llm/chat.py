@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
+from footfall.plans.lineage import materialize
 from footfall.plans.ordering import SlicedOrder
 from footfall.plans.shapes import require_columns
-from footfall.plans.skew import lookup
 from footfall.plans.spreading import explode_range
 
 TURNS_PER_PART = 128
@@ -89,8 +89,10 @@ def expand_replies(
 ) -> DataFrame:
     """One example for each turn of `target_role` in (conv_id, turn, role, text): the conversation up to that turn.
 
-    Columns: `conv_id`; `n_turns`, which names the example; `part` of `n_parts`; the formatted `text`; and the
-    trainable span, which is the reply's escaped text alone, as `loss_start` (from 0) and `loss_length` in code points.
+    Columns: `conv_id`; `n_turns`, which names the example; `is_whole` if that is all turns; `part` of `n_parts`;
+    the formatted `text`; and the trainable span, which is the reply's escaped text alone, as `loss_start` (from 0) and
+    `loss_length` in code points.
+
     An example is one row unless it has more than `turns_per_part` turns. It then continues over further parts, the
     last of which holds the span, so no conversation has to fit in a row or a task.
 
@@ -103,20 +105,23 @@ def expand_replies(
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
     turns = turns.filter(F.col("conv_id").isNotNull())
+    endings = turns.groupBy("conv_id").agg(
+        floor_div(F.count("*") - 1, turns_per_part).alias("part"), F.count("*").alias("all_turns")
+    )
     parts = _formatted_parts(_numbered(turns), template, target_role, turns_per_part)
+    parts = materialize(parts.join(endings, ["conv_id", "part"], "left"))
 
-    wanted = F.filter("ends", lambda end: end["loss_start"].isNotNull())
-    if keep_unanswered:
-        parts = lookup(parts, turns.groupBy("conv_id").agg(F.count("*").alias("all_turns")), "conv_id")
-        wanted = F.filter("ends", lambda end: end["loss_start"].isNotNull() | (end["n_turns"] == F.col("all_turns")))
-    examples = parts.select("conv_id", "part", (F.col("part") + 1).alias("n_parts"), "text", F.inline(wanted))
-
-    last_parts = examples.withColumn("text", F.left("text", "n_chars")).drop("n_chars")
-    continued = examples.filter("n_parts > 1").select("conv_id", "n_turns", "n_parts")
+    examples = (
+        parts.select("conv_id", "part", (F.col("part") + 1).alias("n_parts"), "text", "all_turns", F.inline("ends"))
+        .withColumn("is_whole", F.col("n_turns").eqNullSafe(F.col("all_turns")))
+        .filter(F.col("loss_start").isNotNull() | (F.col("is_whole") & keep_unanswered))
+    )
+    last_parts = examples.withColumn("text", F.left("text", "n_chars"))
+    continued = examples.filter("n_parts > 1").select("conv_id", "n_turns", "is_whole", "n_parts")
     earlier = explode_range(continued, "part", F.lit(0), F.col("n_parts") - 2)
-    earlier_parts = earlier.join(parts.select("conv_id", "part", "text"), ["conv_id", "part"])
+    earlier_parts = earlier.join(parts.filter("all_turns IS NULL"), ["conv_id", "part"])
     return last_parts.unionByName(earlier_parts, allowMissingColumns=True).select(
-        "conv_id", "n_turns", "part", "n_parts", "text", "loss_start", "loss_length"
+        "conv_id", "n_turns", "is_whole", "part", "n_parts", "text", "loss_start", "loss_length"
     )
 
 
