@@ -15,21 +15,19 @@ from footfall.llm.batches import binaries, map_texts, offsets_of
 from footfall.llm.buckets import TILE_ROWS, linked_groups, shared_buckets
 from footfall.llm.documents import identity
 from footfall.llm.edits import are_similar
-from footfall.llm.line_prints import N_BLOCKS, line_blocks, normal_lines
+from footfall.llm.line_prints import BLOCK, N_BLOCKS, line_blocks, normal_lines
 from footfall.plans.lineage import discard, materialize
 from footfall.plans.shapes import require_columns
 from footfall.plans.skew import lookup
 
-_BLOCK_BYTES = 4
-
 
 def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 80, tile_rows: int = TILE_ROWS
+    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 160, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """`docs` with only the first occurrence of each group of similar lines left in `text`.
 
     Lines end at line feeds and are compared in their normal form (`line_prints.normal_lines`). Two lines are
-    linked if their 256-bit SimHashes share a block and differ in at most `max_distance` bits, and their edit
+    linked if their 512-bit SimHashes share a block and differ in at most `max_distance` bits, and their edit
     similarity is at least `min_similarity`. Equal normal forms are always linked. Of each connected group, the
     line with the smallest `doc_id` (null first) and then line number stays, spelled as it was.
 
@@ -42,7 +40,7 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 80, tile_rows: int = TILE_ROWS
+    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 160, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """`dedup_lines` as a filter: it adds no column, and a document that loses all but white space goes too."""
     cleaned = _cleaned(docs, min_similarity, max_distance, tile_rows)
@@ -77,28 +75,42 @@ def _removals(texts: DataFrame, compare: partial, tile_rows: int) -> DataFrame:
     Only signatures are shuffled at first. Equal lines collapse into their first occurrence, the `node`, and text is
     fetched only for the nodes that share a block with another.
     """
-    signatures = map_texts(_signatures, "array<struct<line_no: int, signature: binary>>", "text")
-    occurrences = texts.select("document", F.inline_outer(signatures)).dropna(subset="signature")
-    occurrences = materialize(occurrences.select("signature", F.struct("document", "line_no").alias("place")))
-    distinct = materialize(occurrences.groupBy("signature").agg(F.min("place").alias("node"), F.count("*").alias("n")))
+    signatures = map_texts(_signatures, "array<struct<line_no: int, form: binary, blocks: binary>>", "text")
+    occurrences = texts.select("document", F.inline_outer(signatures)).dropna(subset="form")
+    occurrences = materialize(occurrences.select("form", "blocks", F.struct("document", "line_no").alias("place")))
+    by_form = occurrences.groupBy("form", "blocks")
+    distinct = materialize(by_form.agg(F.min("place").alias("node"), F.count("*").alias("n")))
+    repeated = distinct.filter("n > 1").select("form", "node")
+    equal = materialize(occurrences.join(repeated, "form").filter("place != node").select("place.*"))
+    discard(occurrences)
+
+    blocks = distinct.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(N_BLOCKS - 1))))
+    bits = F.substring("blocks", F.col("block") * BLOCK.itemsize + 1, F.lit(BLOCK.itemsize))
+    sharers = materialize(shared_buckets(blocks.select("node.*", "block", F.xxhash64("block", bits).alias("bucket"))))
+    discard(distinct)
 
-    suspects = materialize(_with_lines(materialize(_block_sharers(distinct)), texts))
+    suspects = materialize(_with_lines(_wanted_lines(sharers), texts))
     roots = linked_groups(suspects.select("node", "line", F.inline("buckets")), compare, tile_rows)
     firsts = roots.groupBy("root").agg(F.min("node").alias("first"))
     similar = lookup(roots, firsts, "root").filter("node != first").select("node.*")
-    equal = occurrences.join(distinct.filter("n > 1"), "signature").filter("place != node").select("place.*")
     removals = materialize(equal.union(similar).groupBy("document").agg(F.collect_list("line_no").alias("removed")))
-    for table in (occurrences, distinct, suspects):
+    for table in (equal, sharers, suspects):
         discard(table)
     return removals
 
 
-def _block_sharers(distinct: DataFrame) -> DataFrame:
-    """(document, wanted): the lines that share a block with another, each with the `buckets` where it does."""
-    blocks = distinct.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(N_BLOCKS - 1))))
-    bits = F.substring("signature", F.col("block") * _BLOCK_BYTES + 1, F.lit(_BLOCK_BYTES))
-    return (
-        shared_buckets(blocks.select("node.*", "block", F.xxhash64("block", bits).alias("bucket")))
+def _wanted_lines(sharers: DataFrame) -> DataFrame:
+    """(document, wanted): the lines that share a block with another, each with the `buckets` to compare it in.
+
+    Near copies share most of their blocks, so of buckets with the same members only the earliest block's is kept.
+    """
+    place = F.struct("document", "line_no")
+    rosters = sharers.groupBy("bucket", "block", "bucket_size").agg(
+        F.min(place).alias("first"), F.bit_xor(F.xxhash64(place)).alias("members")
+    )
+    needed = rosters.groupBy("first", "bucket_size", "members").agg(F.min_by("bucket", "block").alias("bucket"))
+    return materialize(
+        lookup(sharers, needed.select("bucket"), "bucket", "semi")
         .repartition("document")
         .groupBy("document", "line_no")
         .agg(F.collect_list(F.struct("block", "bucket", "bucket_size")).alias("buckets"))
@@ -116,14 +128,14 @@ def _with_lines(sharers: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _signatures(texts: pa.Array) -> pa.Array:
-    """For each text, its lines that have words. A signature is the blocks followed by a hash of the normal form."""
+    """For each text, its lines that have words, each with a hash of its normal `form` and its SimHash `blocks`."""
     numbered = [[line for line in enumerate(normal_lines(text)) if line[1]] for text in texts.to_pylist()]
     lines = [line for of_text in numbered for _, line in of_text]
-    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, lines)), "<u8")
-    packed = np.hstack([line_blocks(lines).view(np.uint8), hashes[:, None].view(np.uint8)])
+    blocks = line_blocks(lines).view(np.uint8)
     fields = {
         "line_no": pa.array([line_no for of_text in numbered for line_no, _ in of_text], pa.int32()),
-        "signature": binaries(packed.ravel(), np.arange(len(lines) + 1) * packed.shape[1]).cast(pa.binary()),
+        "form": pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary()),
+        "blocks": binaries(blocks.ravel(), np.arange(len(lines) + 1) * blocks.shape[1]).cast(pa.binary()),
     }
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(offsets_of(list(map(len, numbered))), entries)

@@ -1,8 +1,9 @@
 """The normal form of a line and its SimHash.
 
 A line has so few words that changing one flips a tenth of the bits of a plain SimHash, which leaves no block
-intact. So the projection is sparse: each word votes in only half of the blocks, chosen by its hash. A replaced word
-then spares each block with probability 1/4 whatever the line's length, and at least one of eight nine times in ten.
+intact. So the weights are sparse: each block is voted on by a panel of a few of the line's words, drawn by their
+hashes. An edit spares every block whose panel it misses, and so it is the share of edited words that decides
+whether two lines meet, as it decides their edit similarity.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ from itertools import batched
 import numpy as np
 
 from footfall.llm.batches import offsets_of, owners_of, scramble
-from footfall.llm.simhash import count_bits
 
 N_BLOCKS = 8
-# A block with fewer voters would be shared by unrelated lines, so all the line's words vote in it instead.
-MIN_VOTERS = 5
+BLOCK = np.dtype("<u8")
+# A panel is half the bytes of its line's words, within these bounds. Unrelated lines hardly ever share so many.
+PANEL_BYTES = (26, 32)
+# Longer words tend to be rarer, so they are drawn sooner and fill more of a panel, up to 2 ** 3 bytes.
+_SIZE_BITS = 3
+_LONGEST = 1 << _SIZE_BITS
 # A word's hash leaves room in 64 bits for the number of its line among those that are fingerprinted together.
 _LINE_BITS = 12
+_HASH_MASK = np.uint64((1 << 64 - _LINE_BITS) - _LONGEST)
 
 # Unicode's punctuation and symbol blocks, then the scripts written without spaces: Thai, Lao, kana and Han.
 _WIDE = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f]|([\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff])")
@@ -53,13 +58,13 @@ def _mask_numbers(line: bytes) -> bytes:
 
 
 def line_blocks(lines: Sequence[bytes]) -> np.ndarray:
-    """The 256-bit fingerprint of each non-empty normal line, as eight 32-bit blocks. A distinct word votes once."""
-    some_blocks = (_vote(*_distinct_words(some)) for some in batched(lines, 1 << _LINE_BITS))
-    return np.vstack([np.zeros((0, N_BLOCKS), "<u4"), *some_blocks])
+    """The 512-bit fingerprint of each non-empty normal line, as eight 64-bit blocks."""
+    some_blocks = (_vote(*_distinct_terms(*_words(some))) for some in batched(lines, 1 << _LINE_BITS))
+    return np.vstack([np.zeros((0, N_BLOCKS), BLOCK), *some_blocks])
 
 
-def _distinct_words(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each line's distinct words, and the offsets that bound each line's. Words are read in eights."""
+def _words(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and sizes of all words, and the offsets that bound each line's. Words are read in eights."""
     text = b" ".join(lines) + b" " * 8
     ends = np.flatnonzero(np.frombuffer(text, np.uint8)[:-7] == ord(" "))
     starts = np.append(0, ends[:-1] + 1)
@@ -70,24 +75,52 @@ def _distinct_words(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     beyond_word = (8 * np.maximum(at + 8 - ends[words], 0)).astype(np.uint64)
     eights = np.ndarray(len(text) - 7, "<u8", text, strides=1)[at] << beyond_word
     hashes = np.add.reduceat(scramble(eights, nth + 1), bounds[:-1])
+    return hashes, ends - starts, np.searchsorted(starts, offsets_of([len(line) + 1 for line in lines]))
 
-    first_words = np.searchsorted(starts, offsets_of([len(line) + 1 for line in lines]))
-    keys = np.sort(owners_of(first_words).astype(np.uint64) << 64 - _LINE_BITS | hashes >> _LINE_BITS)
-    distinct = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[distinct] << _LINE_BITS >> _LINE_BITS, np.searchsorted(distinct, first_words)
 
+def _distinct_terms(hashes: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's terms, packed as (line, hash, size - 1), and the offsets that bound them.
 
-def _vote(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    n_words = np.diff(offsets)
-
-    seats = np.unpackbits(hashes.astype(np.uint8)[:, None], axis=1)
-    n_seated = np.add.reduceat(seats, offsets[:-1], dtype=np.int32)
-    all_vote = n_seated < MIN_VOTERS
-    seats |= np.repeat(all_vote, n_words, axis=0)
-    n_voters = np.where(all_vote, n_words[:, None], n_seated)
-
-    ballots = np.stack([scramble(hashes, step + 1) for step in range(N_BLOCKS // 2)], axis=1)
-    ballots = (ballots.view(np.uint32) * seats).view(np.uint64)
-    ayes = np.hstack([count_bits(two_blocks, offsets) for two_blocks in np.ascontiguousarray(ballots.T)])
-    majority = 2 * ayes.reshape(-1, N_BLOCKS, 32) > n_voters[:, :, None]
-    return np.packbits(majority.reshape(-1, 32 * N_BLOCKS), axis=1, bitorder="little").view("<u4")
+    A word that its line repeats is a term together with the word before it. Otherwise all very long lines of a
+    language would have the same terms.
+    """
+    labels = owners_of(offsets).astype(np.uint64) << 64 - _LINE_BITS | np.minimum(sizes, _LONGEST).astype(np.uint64) - 1
+    words = labels | hashes & _HASH_MASK
+    order = np.argsort(words)
+    same = np.flatnonzero(np.diff(words[order]) == 0)
+    repeated = order[np.append(same, same + 1)]
+    before = np.roll(hashes, 1)
+    before[offsets[:-1]] = 0
+    words[repeated] = labels[repeated] | scramble(hashes[repeated], before[repeated]) & _HASH_MASK
+
+    terms = np.sort(words)
+    distinct = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+    return terms[distinct], np.searchsorted(distinct, offsets)
+
+
+def _vote(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each block, terms draw lots, the lowest fill the panel, and a bit is set if most of the panel set it."""
+    hashes, sizes = terms & _HASH_MASK, _sizes(terms)
+    labels, handicaps = terms ^ hashes, _LONGEST**2 // sizes**2 << _SIZE_BITS
+    starts, stops = offsets_of(sizes)[[offsets[:-1], offsets[1:]]]
+    full = np.minimum(starts + np.clip((stops - starts) // 2, *PANEL_BYTES), stops)
+    blocks = []
+    for multiplier in scramble(np.arange(N_BLOCKS, dtype=np.uint64), 1) | 1:
+        queue = labels | (hashes * multiplier >> _LINE_BITS + 3 * _SIZE_BITS) * handicaps
+        queue.sort()
+        n_voters = np.searchsorted(_sizes(queue).view(np.int64).cumsum(), full) + 1 - offsets[:-1]
+        panels = offsets_of(n_voters)
+        voters = queue[np.arange(panels[-1]) + np.repeat(offsets[:-1] - panels[:-1], n_voters)]
+        blocks.append(_majority(scramble(voters & _HASH_MASK, 1), panels))
+    return np.hstack(blocks)
+
+
+def _majority(ballots: np.ndarray, panels: np.ndarray) -> np.ndarray:
+    """The bits set in most `ballots` of each panel. Panels are so small that a byte can count each bit."""
+    spread = np.unpackbits(ballots.view(np.uint8)).view(np.uint64).reshape(len(ballots), -1)
+    ayes = np.add.reduceat(spread, panels[:-1]).view(np.uint8)
+    return np.packbits(ayes > (np.diff(panels) // 2).astype(np.uint8)[:, None], axis=1).view(BLOCK)
+
+
+def _sizes(terms: np.ndarray) -> np.ndarray:
+    return (terms & _LONGEST - 1) + 1

@@ -22,7 +22,7 @@ def brute_force(rows) -> dict[int, str]:
 
     def linked(*places) -> bool:
         differing = np.bitwise_count(blocks[places[0]] ^ blocks[places[1]])
-        if differing.all() or differing.sum() > 80:
+        if differing.all() or differing.sum() > 160:
             return False
         left, right = (words[place].decode() for place in places)
         return 5 * levenshtein(left, right) <= max(len(left), len(right))
@@ -60,12 +60,27 @@ def test_the_normal_form():
     assert [line.decode() for line in normal_lines(text)] == ["hello strasse 0", "", "12 5 13 7 kg", "中 文"]
 
 
-@pytest.mark.parametrize(("n_words", "least_recall"), [(10, 0.55), (15, 0.85), (50, 0.9), (200, 0.95)])
-def test_a_line_with_a_replaced_word_mostly_shares_a_block(n_words, least_recall):
+@pytest.mark.parametrize(
+    ("n_words", "n_edits", "least_recall"),
+    [(10, 1, 0.7), (15, 1, 0.9), (50, 1, 0.99), (200, 1, 0.99), (50, 5, 0.9), (200, 20, 0.9), (200, 30, 0.75)],
+)
+def test_a_line_with_replaced_words_mostly_shares_a_block(n_words, n_edits, least_recall):
     lines = [prose(seed, n_words) for seed in range(1000)]
-    copies = [edited(line, seed + 5000) for seed, line in enumerate(lines)]
+    copies = [edited(line, seed + 5000, n_edits) for seed, line in enumerate(lines)]
     before, after = (line_blocks(normal_lines("\n".join(some))) for some in (lines, copies))
-    assert (before == after).any(axis=1).mean() >= least_recall and not (before[1:] == after[:-1]).any()
+    found = (before == after).any(axis=1) & (np.bitwise_count(before ^ after).sum(axis=1) <= 160)
+    assert found.mean() >= least_recall and len(np.unique(before)) == before.size
+
+
+def test_very_long_lines_of_one_vocabulary_do_not_meet():
+    blocks = line_blocks(normal_lines("\n".join(prose(seed, 60_000) for seed in range(10))))
+    assert len(np.unique(blocks)) == blocks.size
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
+    lines = normal_lines("\n".join(["a a", "a", "b a a b", *(prose(seed, 1 + seed % 90) for seed in range(5000))]))
+    together = line_blocks(lines)
+    assert all((line_blocks([lines[place]]) == together[place]).all() for place in [*range(20), *range(4090, 4100)])
 
 
 def test_crowds_chains_and_reordered_lines_match_brute_force(documents, as_if_large):
