@@ -16,7 +16,7 @@ from footfall.llm.batches import map_texts, offsets_of
 from footfall.llm.buckets import TILE_ROWS, linked_groups, shared_buckets
 from footfall.llm.documents import identity
 from footfall.llm.simhash import count_bits, table_masks
-from footfall.plans.lineage import discard, materialize
+from footfall.plans.lineage import discard, materialize, materialize_counted
 from footfall.plans.shapes import require_columns
 from footfall.plans.skew import lookup
 
@@ -44,11 +44,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key_blocks: int = 3, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The rows, unchanged, of the document with the smallest id in each of the `near_duplicate_groups`."""
-    grouped = _grouped(docs, shingle_words, max_distance, key_blocks, tile_rows)
-    copies = materialize(grouped.filter("NOT document.doc_id <=> component_id").select("document"))
+    """One row, unchanged, of each of the `near_duplicate_groups`: the one with the smallest id.
+
+    Where several rows of a group have that id, or none has an id, a hash of the whole row picks one of them.
+    """
+    grouped = materialize(_grouped(docs, shingle_words, max_distance, key_blocks, tile_rows))
+    leads = F.expr("document.doc_id <=> component_id")
+    contested = grouped.filter(leads).groupBy("group").count().filter("count > 1")
+    tied, n_tied = materialize_counted(lookup(grouped.filter(leads), contested, "group", "semi").distinct())
     rows = docs.select(identity().alias("document"), F.struct("*").alias("row"))
-    return rows.join(copies, "document", "anti").select("row.*")
+    copies = materialize(grouped.filter(~leads).unionByName(tied).select("document"))
+    discard(grouped)
+
+    kept = rows.join(copies, "document", "anti").select("row")
+    if n_tied:
+        picked = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.union(rows.join(tied, "document").groupBy("group").agg(picked).select("row"))
+    return kept.select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key_blocks: int, tile_rows: int) -> DataFrame:
@@ -69,7 +81,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key_blocks:
 
     names = nodes.join(roots, "node").groupBy("root").agg(F.min("first").alias("smallest"))
     named = nodes.join(lookup(roots, names, "root"), "node", "left")
-    components = named.selectExpr("node AS fingerprint", "coalesce(smallest, first) AS component_id")
+    components = named.selectExpr(
+        "node AS fingerprint", "coalesce(root, node) AS group", "coalesce(smallest, first) AS component_id"
+    )
     return lookup(prints, components, "fingerprint")
 
 
