@@ -75,7 +75,7 @@ class _Policy:
         require_columns(rules, "action", "host", "path")
         domain, prefix = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
         sound = F.col("action").isin(ALLOW, BLOCK) & (F.col("domain") != "")
-        self._rules, measured = materialize_measured(
+        stored, measured = materialize_measured(
             rules.select("action", domain.alias("domain"), prefix.alias("prefix")),
             n_unsound=F.count("*") - F.count_if(sound),
             n_labels=F.max(F.regexp_count("domain", F.lit(r"\.")) + 1),
@@ -83,15 +83,21 @@ class _Policy:
         if measured["n_unsound"]:
             raise ValueError(f"{measured['n_unsound']} rules lack a host or an action of '{ALLOW}' or '{BLOCK}'")
         self._most_labels = measured["n_labels"] or 1
+        action = F.when(F.bool_or(F.col("action") == ALLOW), ALLOW).otherwise(BLOCK)
+        self._rules = stored.groupBy("domain", "prefix").agg(action.alias("action"))
+        self._lengths = stored.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
 
     def decisions(self, urls: DataFrame) -> DataFrame:
-        """(host, path, rule, action) for each distinct host and path of `urls` that some rule fits."""
+        """(host, path, rule, action) for each distinct host and path of `urls` that some rule fits.
+
+        A path is cut to each length that its domain's prefixes have and looked up by equality, so a site with many
+        pages and many rules does not pair them all.
+        """
         domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n - 1) for n in range(self._most_labels))))
-        fitting = (
-            urls.select("host", "path", F.explode(domains).alias("domain"))
-            .join(self._rules, "domain")
-            .filter(F.startswith("path", "prefix"))
-            .withColumn("rule", F.concat("domain", "prefix"))
-        )
+        ruled = lookup(urls.select("host", "path", F.explode(domains).alias("domain")), self._lengths, "domain")
+        lengths = F.filter("lengths", lambda length: length <= F.length("path"))
+        starts = ruled.select("host", "path", "domain", F.explode(lengths).alias("length"))
+        fitting = lookup(starts.withColumn("prefix", F.left("path", "length")), self._rules, ["domain", "prefix"])
+        fitting = fitting.withColumn("rule", F.concat("domain", "prefix"))
         strongest = F.max(F.struct(F.length("rule"), F.col("action") == ALLOW, "rule", "action")).alias("best")
         return fitting.groupBy("host", "path").agg(strongest).select("host", "path", "best.rule", "best.action")
