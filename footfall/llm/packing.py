@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import binaries, bytes_of, map_texts, offsets_of, owners_of
 from footfall.llm.tokenizing import ID, TextEncoder
 from footfall.plans.shapes import require_columns
-from footfall.plans.spreading import task_count
+from footfall.plans.spreading import explode_range, task_count
 
 _CUT_TEXT = "array<struct<doc_tokens: bigint, start: bigint, ids: binary>>"
 _SHARDS_PER_TASK = 128
@@ -72,13 +72,16 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, packing: Packing = Pac
     packed, also a repeated one or one with a null id. Other columns are ignored.
     """
     require_columns(docs, "doc_id", "text")
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1)).first()[0]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
+    n_bytes, has_unique_ids = docs.agg(F.sum(size), F.count("*") == F.count_distinct("doc_id")).first()
+    docs = docs.select("doc_id", "text", F.lit(None).alias("copy")) if has_unique_ids else _numbered_copies(docs)
     n_shards = math.ceil((n_bytes or 1) / packing.shard_bytes)
 
     tokenize = partial(_full_length_pieces, encoder=encoder, packing=packing)
     pieces = (
-        docs.select("doc_id", F.inline_outer(map_texts(tokenize, _CUT_TEXT, "text", slice_bytes=1 << 22)))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_shards)).cast("int"))
+        docs.select("doc_id", "copy", F.inline_outer(map_texts(tokenize, _CUT_TEXT, "text", slice_bytes=1 << 22)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(n_shards)).cast("int"))
+        .drop("copy")
         .repartitionById(max(2, task_count(docs.sparkSession), n_shards // _SHARDS_PER_TASK), "shard")
     )
 
@@ -134,6 +137,13 @@ def place_pieces(lengths: Sequence[int], packing: Packing) -> Iterator[Placement
         heapq.heappush(by_use, (used[sequence], sequence))
 
 
+def _numbered_copies(docs: DataFrame) -> DataFrame:
+    """Give the repeats of a row a `copy` number from 1, so that a mass of them does not fall into one shard."""
+    counted = docs.groupBy("doc_id", "text").agg(F.count("*").alias("n_rows"))
+    copies = explode_range(counted, "copy", F.lit(0), F.col("n_rows") - 1)
+    return copies.select("doc_id", "text", F.nullifzero("copy").alias("copy"))
+
+
 def _full_length_pieces(texts: pa.Array, encoder: TextEncoder, packing: Packing) -> pa.Array:
     ids, offsets = encoder.encode(texts)
     ids, offsets = np.insert(ids, offsets[1:], packing.end_id), offsets + np.arange(len(offsets))

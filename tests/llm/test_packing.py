@@ -104,3 +104,13 @@ def test_odd_rows_in_any_partitioning(documents, encoder, ids_of):
     for row in sequences.values():
         assert np.frombuffer(row.ids, "<u4")[sum(row.lengths) :].tolist() == [7] * (256 - sum(row.lengths))
     assert pack_documents(documents([]), encoder).collect() == []
+
+
+def test_a_mass_of_repeated_rows_is_spread_over_all_shards(documents, encoder, ids_of):
+    text, n_rows, n_shards = "The same row, over and over again.", 2000, 10
+    packing = Packing(shard_bytes=(len(text) + 1) * n_rows // n_shards)
+    tokens = Counter()
+    for row in pack_documents(documents([(None, text)] * n_rows), encoder, packing).collect():
+        tokens[row.sequence_id % n_shards] += row.length
+    assert tokens.total() == n_rows * (len(ids_of(text)) + 1)
+    assert max(tokens.values()) < 1.5 * tokens.total() / n_shards
