@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from os.path import commonprefix
+from bisect import bisect
+from itertools import product
 
 import numpy as np
 
 _STRIPE_CHARS = 1 << 15
 _ANCHOR_ATTEMPTS = 8
+# How many words to skip on either side after a difference, fewest first.
+_SKIPS = sorted(product(range(4), repeat=2), key=max)[1:]
 
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
@@ -17,7 +20,9 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _without_common_ends(left, right)
-    if max(len(left), len(right)) <= allowed or _anchored_cost(left, right) <= allowed:
+    if max(len(left), len(right)) <= allowed:
+        return True
+    if _word_cost(left, right) <= allowed or _anchored_cost(left, right) <= allowed:
         return True
     # Cutting equally much off both ends never raises the distance, and a third is enough to expose unrelated text.
     cut = 2 * min(len(left), len(right)) // 3
@@ -50,11 +55,40 @@ def _steps_below(stripe: str, right: str, steps_above: list[int]) -> list[int]:
 
 def _without_common_ends(left: str, right: str) -> tuple[str, str]:
     for _ in range(2):
-        shared = len(commonprefix([left, right]))
+        shared = _common_start(left, right)
         left, right = left[shared:][::-1], right[shared:][::-1]
     return left, right
 
 
+def _common_start(left: str, right: str) -> int:
+    if left[:1] != right[:1]:
+        return 0
+    return bisect(range(1, len(right) + 1), False, key=lambda length: not left.startswith(right[:length]))
+
+
+def _word_cost(left: str, right: str) -> int:
+    """An upper bound on the distance: words are matched in order, and what lies between matches is rewritten."""
+    ours, theirs = left.split(" "), right.split(" ")
+    n_ours, n_theirs, here, there, cost = len(ours), len(theirs), 0, 0, 0
+    while here < n_ours and there < n_theirs:
+        if ours[here] != theirs[there]:
+            for skip, other_skip in _SKIPS:
+                if here + skip < n_ours and there + other_skip < n_theirs:
+                    if ours[here + skip] == theirs[there + other_skip]:
+                        break
+            else:
+                skip = other_skip = 1
+            cost += max(_spaced_length(ours[here : here + skip]), _spaced_length(theirs[there : there + other_skip]))
+            here, there = here + skip, there + other_skip
+        else:
+            here, there = here + 1, there + 1
+    return cost + _spaced_length(ours[here:] + theirs[there:])
+
+
+def _spaced_length(words: list[str]) -> int:
+    return len("".join(words)) + len(words)
+
+
 def _anchored_cost(left: str, right: str) -> int:
     """An upper bound on the distance: both strings are halved at a stretch they share, for as long as there is one."""
     width, middle = len(left).bit_length() ** 2 // 10 + 4, len(left) // 2

@@ -20,6 +20,9 @@ from footfall.plans.lineage import discard, materialize
 from footfall.plans.shapes import require_columns
 from footfall.plans.skew import lookup
 
+# So many rows of a tile are compared with the others at a time, which keeps the work in the processor's cache.
+_STRIP_ROWS = 16
+
 
 def dedup_lines(
     docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 160, tile_rows: int = TILE_ROWS
@@ -151,10 +154,12 @@ class _SimilarLines:
         self._min_similarity, self._max_distance = min_similarity, max_distance
 
     def candidates(self, rows: slice) -> np.ndarray:
-        blocks = self._blocks[:, rows]
-        differing = np.bitwise_count(blocks[:, :, None] ^ blocks[:, None, :])
-        close = differing.sum(axis=0, dtype=np.uint16) <= self._max_distance
-        return close & differing[: self._met_in[rows.start]].all(axis=0)
+        blocks, strips = self._blocks[:, rows], []
+        for start in range(0, blocks.shape[1], _STRIP_ROWS):
+            differing = np.bitwise_count(blocks[:, start : start + _STRIP_ROWS, None] ^ blocks[:, None, :])
+            close = differing.sum(axis=0, dtype=np.uint16) <= self._max_distance
+            strips.append(close & differing[: self._met_in[rows.start]].all(axis=0))
+        return np.concatenate(strips)
 
     def confirm(self, row: int, other: int) -> bool:
         return are_similar(self._forms[row].decode(), self._forms[other].decode(), self._min_similarity)

@@ -1,9 +1,9 @@
 """The normal form of a line and its SimHash.
 
 A line has so few words that changing one flips a tenth of the bits of a plain SimHash, which leaves no block
-intact. So the weights are sparse: each block is voted on by a panel of a few of the line's words, drawn by their
-hashes. An edit spares every block whose panel it misses, and so it is the share of edited words that decides
-whether two lines meet, as it decides their edit similarity.
+intact. So the weights are sparse. Hashes place a line's words on a ring, and each block is voted on by a panel: the
+few words that follow the block's own point there. An edit spares every block whose panel it misses, so the share of
+edited words decides whether two lines meet, as it decides their edit similarity.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ from footfall.llm.batches import offsets_of, owners_of, scramble
 
 N_BLOCKS = 8
 BLOCK = np.dtype("<u8")
-# A panel is half the bytes of its line's words, within these bounds. Unrelated lines hardly ever share so many.
-PANEL_BYTES = (26, 32)
-# Longer words tend to be rarer, so they are drawn sooner and fill more of a panel, up to 2 ** 3 bytes.
+# A panel is full once its words have this many bytes, which unrelated lines hardly ever have in common.
+PANEL_BYTES = 25
+# Longer words tend to be rarer, so they fill more of a panel, up to 2 ** 3 bytes.
 _SIZE_BITS = 3
 _LONGEST = 1 << _SIZE_BITS
 # A word's hash leaves room in 64 bits for the number of its line among those that are fingerprinted together.
 _LINE_BITS = 12
 _HASH_MASK = np.uint64((1 << 64 - _LINE_BITS) - _LONGEST)
+_CONTEXT_MASK = np.uint64(0xFFFF << _SIZE_BITS)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_POINTS = np.arange(N_BLOCKS, dtype=np.uint64) * ((1 << 64 - _LINE_BITS) // N_BLOCKS)
 
 # Unicode's punctuation and symbol blocks, then the scripts written without spaces: Thai, Lao, kana and Han.
 _WIDE = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f]|([\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff])")
@@ -49,7 +52,10 @@ def normal_lines(text: str) -> list[bytes]:
     encoded = text.encode()
     if encoded.translate(None, _NOT_WIDE):
         encoded = _WIDE.sub(r" \1 ", text).encode()
-    return [b" ".join(_mask_numbers(line).split()) for line in encoded.translate(_BLANK_PUNCTUATION).split(b"\n")]
+    lines = encoded.translate(_BLANK_PUNCTUATION).split(b"\n")
+    if any(digit in encoded for digit in _DIGITS):
+        lines = map(_mask_numbers, lines)
+    return list(map(b" ".join, map(bytes.split, lines)))
 
 
 def _mask_numbers(line: bytes) -> bytes:
@@ -64,63 +70,71 @@ def line_blocks(lines: Sequence[bytes]) -> np.ndarray:
 
 
 def _words(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes and sizes of all words, and the offsets that bound each line's. Words are read in eights."""
+    """The hashes and clipped sizes of all words, and the offsets that bound each line's. Words are read in eights."""
     text = b" ".join(lines) + b" " * 8
     ends = np.flatnonzero(np.frombuffer(text, np.uint8)[:-7] == ord(" "))
     starts = np.append(0, ends[:-1] + 1)
-    bounds = offsets_of((ends - starts + 7) >> 3)
+    sizes, eights = ends - starts, np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    clipped = np.minimum(sizes, _LONGEST).view(np.uint64)
+    hashes = scramble(eights[starts] << 8 * (8 - clipped), sizes)
+
+    longer = np.flatnonzero(sizes > 8)
+    bounds = offsets_of((sizes[longer] - 1) // 8)
     words = owners_of(bounds)
-    nth = np.arange(len(words)) - bounds[words]
-    at = starts[words] + 8 * nth
-    beyond_word = (8 * np.maximum(at + 8 - ends[words], 0)).astype(np.uint64)
-    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1)[at] << beyond_word
-    hashes = np.add.reduceat(scramble(eights, nth + 1), bounds[:-1])
-    return hashes, ends - starts, np.searchsorted(starts, offsets_of([len(line) + 1 for line in lines]))
+    from_end = np.arange(len(words)) - bounds[words] + 1
+    hashes[longer] += np.add.reduceat(scramble(eights[ends[longer][words] - 8 * from_end], from_end + 1), bounds[:-1])
+    return hashes, clipped, np.searchsorted(starts, offsets_of(np.fromiter(map(len, lines), np.int64) + 1))
 
 
 def _distinct_terms(hashes: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's terms, packed as (line, hash, size - 1), and the offsets that bound them.
+    """Each line's terms in ring order, packed as (line, hash, size - 1), and the offsets that bound them.
 
-    A word that its line repeats is a term together with the word before it. Otherwise all very long lines of a
-    language would have the same terms.
+    A word of over two bytes that its line repeats is a term together with the word before it. Otherwise all very
+    long lines of a language would have the same terms.
     """
-    labels = owners_of(offsets).astype(np.uint64) << 64 - _LINE_BITS | np.minimum(sizes, _LONGEST).astype(np.uint64) - 1
-    words = labels | hashes & _HASH_MASK
-    order = np.argsort(words)
-    same = np.flatnonzero(np.diff(words[order]) == 0)
-    repeated = order[np.append(same, same + 1)]
-    before = np.roll(hashes, 1)
+    before = (np.roll(hashes, 1) & _CONTEXT_MASK) * (sizes > 2)
     before[offsets[:-1]] = 0
-    words[repeated] = labels[repeated] | scramble(hashes[repeated], before[repeated]) & _HASH_MASK
-
-    terms = np.sort(words)
+    terms = hashes & (_HASH_MASK ^ _CONTEXT_MASK) | before | sizes - 1
+    terms |= np.repeat(_line_labels(offsets), np.diff(offsets))
+    terms.sort()
+    same_word = (terms[1:] ^ terms[:-1]) <= _CONTEXT_MASK
+    contexts = terms & _CONTEXT_MASK
+    terms ^= contexts
+    contexts *= np.append(same_word, False) | np.append(False, same_word)
+    terms ^= contexts * _MIXER & _HASH_MASK
+    terms.sort()
     distinct = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
     return terms[distinct], np.searchsorted(distinct, offsets)
 
 
 def _vote(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each block, terms draw lots, the lowest fill the panel, and a bit is set if most of the panel set it."""
-    hashes, sizes = terms & _HASH_MASK, _sizes(terms)
-    labels, handicaps = terms ^ hashes, _LONGEST**2 // sizes**2 << _SIZE_BITS
-    starts, stops = offsets_of(sizes)[[offsets[:-1], offsets[1:]]]
-    full = np.minimum(starts + np.clip((stops - starts) // 2, *PANEL_BYTES), stops)
-    blocks = []
-    for multiplier in scramble(np.arange(N_BLOCKS, dtype=np.uint64), 1) | 1:
-        queue = labels | (hashes * multiplier >> _LINE_BITS + 3 * _SIZE_BITS) * handicaps
-        queue.sort()
-        n_voters = np.searchsorted(_sizes(queue).view(np.int64).cumsum(), full) + 1 - offsets[:-1]
-        panels = offsets_of(n_voters)
-        voters = queue[np.arange(panels[-1]) + np.repeat(offsets[:-1] - panels[:-1], n_voters)]
-        blocks.append(_majority(scramble(voters & _HASH_MASK, 1), panels))
-    return np.hstack(blocks)
-
-
-def _majority(ballots: np.ndarray, panels: np.ndarray) -> np.ndarray:
-    """The bits set in most `ballots` of each panel. Panels are so small that a byte can count each bit."""
-    spread = np.unpackbits(ballots.view(np.uint8)).view(np.uint64).reshape(len(ballots), -1)
-    ayes = np.add.reduceat(spread, panels[:-1]).view(np.uint8)
-    return np.packbits(ayes > (np.diff(panels) // 2).astype(np.uint8)[:, None], axis=1).view(BLOCK)
-
-
-def _sizes(terms: np.ndarray) -> np.ndarray:
-    return (terms & _LONGEST - 1) + 1
+    """Seat the panels of all blocks, one term at a time. Panels that fill up together are of one size."""
+    sizes, ballots = (terms & _LONGEST - 1).view(np.int64) + 1, scramble(terms & _HASH_MASK, 1)
+    missing = np.minimum(np.add.reduceat(sizes, offsets[:-1]), PANEL_BYTES).repeat(N_BLOCKS)
+    seats = np.searchsorted(terms, _line_labels(offsets)[:, None] | _POINTS)
+    seats = np.where(seats == offsets[1:, None], offsets[:-1, None], seats).ravel()
+    following = np.arange(1, len(terms) + 1)
+    following[offsets[1:] - 1] = offsets[:-1]
+
+    blocks = np.zeros(len(seats), BLOCK)
+    panels, last, n_voters = np.arange(len(seats)), seats, 0
+    while len(panels):
+        missing, n_voters = missing - sizes[last], n_voters + 1
+        full, unfilled = panels[missing <= 0], np.flatnonzero(missing > 0)
+        blocks[full] = _majority(ballots, following, seats[full], n_voters)
+        panels, missing, last = panels[unfilled], missing[unfilled], following[last[unfilled]]
+    return blocks.reshape(-1, N_BLOCKS)
+
+
+def _majority(ballots: np.ndarray, following: np.ndarray, voters: np.ndarray, n_voters: int) -> np.ndarray:
+    """The bits set by most of `n_voters` terms from each of `voters` on. Row n holds those set at least n times."""
+    at_least = np.zeros((n_voters // 2 + 2, len(voters)), BLOCK)
+    at_least[0] = ~at_least[0]
+    for _ in range(n_voters):
+        at_least[1:] |= at_least[:-1] & ballots[voters]
+        voters = following[voters]
+    return at_least[-1]
+
+
+def _line_labels(offsets: np.ndarray) -> np.ndarray:
+    return np.arange(len(offsets) - 1, dtype=np.uint64) << 64 - _LINE_BITS

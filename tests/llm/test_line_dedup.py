@@ -36,7 +36,7 @@ def brute_force(rows) -> dict[int, str]:
 @given(st.text("ab é", max_size=90), st.text("ab é", max_size=90), st.sampled_from([0, 0.5, 0.75, 1]))
 def test_edit_distance(left, right, min_similarity):
     distance = levenshtein(left, right)
-    assert edit_distance(left, right) == distance
+    assert edit_distance(left, right) == distance <= edits._word_cost(left, right)
     assert are_similar(left, right, min_similarity) == (distance <= (1 - min_similarity) * max(len(left), len(right)))
 
 
@@ -62,14 +62,20 @@ def test_the_normal_form():
 
 @pytest.mark.parametrize(
     ("n_words", "n_edits", "least_recall"),
-    [(10, 1, 0.7), (15, 1, 0.9), (50, 1, 0.99), (200, 1, 0.99), (50, 5, 0.9), (200, 20, 0.9), (200, 30, 0.75)],
+    [(10, 1, 0.7), (15, 1, 0.95), (50, 1, 0.99), (200, 1, 0.99), (50, 5, 0.95), (200, 20, 0.9), (200, 30, 0.75)],
 )
 def test_a_line_with_replaced_words_mostly_shares_a_block(n_words, n_edits, least_recall):
     lines = [prose(seed, n_words) for seed in range(1000)]
     copies = [edited(line, seed + 5000, n_edits) for seed, line in enumerate(lines)]
     before, after = (line_blocks(normal_lines("\n".join(some))) for some in (lines, copies))
     found = (before == after).any(axis=1) & (np.bitwise_count(before ^ after).sum(axis=1) <= 160)
-    assert found.mean() >= least_recall and len(np.unique(before)) == before.size
+    assert found.mean() >= least_recall and all(len(set(block)) == len(lines) for block in before.T)
+
+
+def test_every_byte_of_a_word_counts():
+    words = [b"a" * size for size in range(1, 40)]
+    words += [word[:place] + b"b" + word[place + 1 :] for word in words for place in range(len(word))]
+    assert len(np.unique(line_blocks(words)[:, 0])) == len(words)
 
 
 def test_very_long_lines_of_one_vocabulary_do_not_meet():
