@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from bisect import bisect
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 
 _STRIPE_CHARS = 1 << 15
 _ANCHOR_ATTEMPTS = 8
+_CHECK_EVERY = 32
 # How many words to skip on either side after a difference, fewest first.
 _SKIPS = sorted(product(range(4), repeat=2), key=max)[1:]
 
@@ -22,8 +23,10 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     left, right = _without_common_ends(left, right)
     if max(len(left), len(right)) <= allowed:
         return True
-    if _word_cost(left, right) <= allowed or _anchored_cost(left, right) <= allowed:
+    if _word_cost(left, right, allowed) <= allowed or _anchored_cost(left, right) <= allowed:
         return True
+    if max(len(left), len(right)) <= _STRIPE_CHARS:
+        return _stays_within(*sorted((left, right), key=len), allowed)
     # Cutting equally much off both ends never raises the distance, and a third is enough to expose unrelated text.
     cut = 2 * min(len(left), len(right)) // 3
     return all(edit_distance(left[: len(left) - n], right[: len(right) - n]) <= allowed for n in (cut, 0))
@@ -39,9 +42,7 @@ def edit_distance(left: str, right: str) -> int:
 
 def _steps_below(stripe: str, right: str, steps_above: list[int]) -> list[int]:
     """By how much each cell of the stripe's last row exceeds the one to its left, given that for the row above it."""
-    points = np.frombuffer(stripe.encode("utf-32-le"), "<u4")
-    places = {c: int.from_bytes(np.packbits(points == ord(c), bitorder="little"), "little") for c in set(stripe)}
-    column, last = (1 << len(stripe)) - 1, len(stripe) - 1
+    places, column, last = _places(stripe), (1 << len(stripe)) - 1, len(stripe) - 1
     rises, falls, steps = column, 0, []
     for char, step in zip(right, steps_above):
         matches = places.get(char, 0) | (step < 0)
@@ -53,6 +54,29 @@ def _steps_below(stripe: str, right: str, steps_above: list[int]) -> list[int]:
     return steps
 
 
+def _stays_within(shorter: str, longer: str, allowed: int) -> bool:
+    """Whether the distance is at most `allowed`. The diagonal that ends in it never falls, so a miss shows early."""
+    places, column = _places(longer), (1 << len(longer)) - 1
+    rises, falls, n_done = column, 0, 0
+    for chars in batched(shorter, _CHECK_EVERY):
+        for char in chars:
+            matches = places.get(char, 0) | falls
+            level = ((matches & rises) + rises) ^ rises | matches
+            grows = (falls | (level | rises) ^ column) << 1 | 1
+            rises, falls = ((rises & level) << 1 | (level | grows) ^ column) & column, grows & level
+        n_done += len(chars)
+        above = column >> len(shorter) - n_done
+        if n_done + (rises & above).bit_count() - (falls & above).bit_count() > allowed:
+            return False
+    return len(longer) - len(shorter) <= allowed
+
+
+def _places(text: str) -> dict[str, int]:
+    """For each character of `text`, an integer with a bit set wherever it stands."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return {char: int.from_bytes(np.packbits(points == ord(char), bitorder="little"), "little") for char in set(text)}
+
+
 def _without_common_ends(left: str, right: str) -> tuple[str, str]:
     for _ in range(2):
         shared = _common_start(left, right)
@@ -66,11 +90,11 @@ def _common_start(left: str, right: str) -> int:
     return bisect(range(1, len(right) + 1), False, key=lambda length: not left.startswith(right[:length]))
 
 
-def _word_cost(left: str, right: str) -> int:
+def _word_cost(left: str, right: str, limit: float = math.inf) -> int:
     """An upper bound on the distance: words are matched in order, and what lies between matches is rewritten."""
     ours, theirs = left.split(" "), right.split(" ")
     n_ours, n_theirs, here, there, cost = len(ours), len(theirs), 0, 0, 0
-    while here < n_ours and there < n_theirs:
+    while here < n_ours and there < n_theirs and cost <= limit:
         if ours[here] != theirs[there]:
             for skip, other_skip in _SKIPS:
                 if here + skip < n_ours and there + other_skip < n_theirs:

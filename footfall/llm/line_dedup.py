@@ -148,7 +148,7 @@ class _SimilarLines:
     """Links lines by edit similarity. A pair is judged only in the first block that it shares."""
 
     def __init__(self, members: pa.Table, min_similarity: float, max_distance: int):
-        self._forms = [normal_lines(line)[0] for line in members["line"].to_numpy()]
+        self._forms = normal_lines("\n".join(members["line"].to_numpy()))
         self._blocks = np.ascontiguousarray(line_blocks(self._forms).T)
         self._met_in = members["block"].to_pylist()
         self._min_similarity, self._max_distance = min_similarity, max_distance

@@ -37,6 +37,8 @@ def brute_force(rows) -> dict[int, str]:
 def test_edit_distance(left, right, min_similarity):
     distance = levenshtein(left, right)
     assert edit_distance(left, right) == distance <= edits._word_cost(left, right)
+    by_length = sorted((left, right), key=len)
+    assert edits._stays_within(*by_length, distance) and not edits._stays_within(*by_length, distance - 1)
     assert are_similar(left, right, min_similarity) == (distance <= (1 - min_similarity) * max(len(left), len(right)))
 
 
