@@ -15,9 +15,14 @@ _CHECK_EVERY = 32
 _SKIPS = sorted(product(range(4), repeat=2), key=max)[1:]
 
 
+def allowed_edits(length: int, min_similarity: float) -> int:
+    """The largest edit distance between similar strings of which the longer has this length."""
+    return math.floor((1 - min_similarity) * length + 1e-9)
+
+
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether 1 - edit distance / length of the longer string is at least `min_similarity`."""
-    allowed = math.floor((1 - min_similarity) * max(len(left), len(right)) + 1e-9)
+    allowed = allowed_edits(max(len(left), len(right)), min_similarity)
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _without_common_ends(left, right)

@@ -14,6 +14,7 @@ from footfall.functions.lists import once
 from footfall.llm.batches import binaries, map_texts, offsets_of
 from footfall.llm.buckets import TILE_ROWS, linked_groups, shared_buckets
 from footfall.llm.documents import identity
+from footfall.llm.edit_join import similar_groups
 from footfall.llm.edits import are_similar
 from footfall.llm.line_prints import BLOCK, N_BLOCKS, line_blocks, normal_lines
 from footfall.plans.lineage import discard, materialize
@@ -22,6 +23,8 @@ from footfall.plans.skew import lookup
 
 # So many rows of a tile are compared with the others at a time, which keeps the work in the processor's cache.
 _STRIP_ROWS = 16
+# The exact join spends one bit on a pair, so its chunks hold the rows of many tiles.
+_TILES_PER_CHUNK = 16
 
 
 def dedup_lines(
@@ -30,9 +33,11 @@ def dedup_lines(
     """`docs` with only the first occurrence of each group of similar lines left in `text`.
 
     Lines end at line feeds and are compared in their normal form (`line_prints.normal_lines`). Two lines are
-    linked if their 512-bit SimHashes share a block and differ in at most `max_distance` bits, and their edit
-    similarity is at least `min_similarity`. Equal normal forms are always linked. Of each connected group, the
-    line with the smallest `doc_id` (null first) and then line number stays, spelled as it was.
+    linked exactly if their edit similarity is at least `min_similarity`. Of each connected group, the line with
+    the smallest `doc_id` (null first) and then line number stays, spelled as it was.
+
+    Lines whose 512-bit SimHashes share a block and differ in at most `max_distance` bits are compared first, and
+    an exact join (`edit_join`) finds all other links. `max_distance` and `tile_rows` never change the result.
 
     Every row is returned, with `n_lines` before and `n_removed_lines`, which replace columns of those names.
     Lines without a word always stay, so null and blank texts are unchanged; a text that loses every line becomes
@@ -56,7 +61,7 @@ def _cleaned(docs: DataFrame, min_similarity: float, max_distance: int, tile_row
     if not 0 <= min_similarity <= 1:
         raise ValueError("min_similarity must be between 0 and 1")
     compare = partial(_SimilarLines, min_similarity=min_similarity, max_distance=max_distance)
-    removals = _removals(docs.select(identity().alias("document"), "text"), compare, tile_rows)
+    removals = _removals(docs.select(identity().alias("document"), "text"), compare, min_similarity, tile_rows)
 
     rows = docs.select(identity().alias("document"), F.struct("*").alias("row")).join(removals, "document", "left")
     lines, removed = F.col("lines"), F.col("removed")
@@ -72,11 +77,11 @@ def _cleaned(docs: DataFrame, min_similarity: float, max_distance: int, tile_row
     )
 
 
-def _removals(texts: DataFrame, compare: partial, tile_rows: int) -> DataFrame:
+def _removals(texts: DataFrame, compare: partial, min_similarity: float, tile_rows: int) -> DataFrame:
     """(document, removed): the numbers of the lines that each document loses.
 
     Only signatures are shuffled at first. Equal lines collapse into their first occurrence, the `node`, and text is
-    fetched only for the nodes that share a block with another.
+    fetched for the nodes that share a block with another. The exact join then completes the groups that those form.
     """
     signatures = map_texts(_signatures, "array<struct<line_no: int, form: binary, blocks: binary>>", "text")
     occurrences = texts.select("document", F.inline_outer(signatures)).dropna(subset="form")
@@ -94,6 +99,7 @@ def _removals(texts: DataFrame, compare: partial, tile_rows: int) -> DataFrame:
 
     suspects = materialize(_with_lines(_wanted_lines(sharers), texts))
     roots = linked_groups(suspects.select("node", "line", F.inline("buckets")), compare, tile_rows)
+    roots = similar_groups(_distinct_forms(texts), roots, min_similarity, _TILES_PER_CHUNK * tile_rows)
     firsts = roots.groupBy("root").agg(F.min("node").alias("first"))
     similar = lookup(roots, firsts, "root").filter("node != first").select("node.*")
     removals = materialize(equal.union(similar).groupBy("document").agg(F.collect_list("line_no").alias("removed")))
@@ -130,6 +136,17 @@ def _with_lines(sharers: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_forms(texts: DataFrame) -> DataFrame:
+    """(line, node): each normal form that has words, with its first occurrence."""
+    forms = texts.select("document", F.posexplode_outer(map_texts(_forms, "array<string>", "text")))
+    place = F.struct("document", F.col("pos").alias("line_no"))
+    return forms.filter("col != ''").groupBy(F.col("col").alias("line")).agg(F.min(place).alias("node"))
+
+
+def _forms(texts: pa.Array) -> pa.Array:
+    return pa.array(map(normal_lines, texts.to_pylist()), pa.list_(pa.string()))
+
+
 def _signatures(texts: pa.Array) -> pa.Array:
     """For each text, its lines that have words, each with a hash of its normal `form` and its SimHash `blocks`."""
     numbered = [[line for line in enumerate(normal_lines(text)) if line[1]] for text in texts.to_pylist()]

@@ -18,12 +18,8 @@ from tests.llm.texts import ODD_ROWS, edited, levenshtein, prose, smallest_linke
 def brute_force(rows) -> dict[int, str]:
     lines = {(doc_id, number): line for doc_id, text in rows for number, line in enumerate(text.split("\n"))}
     words = {place: found for place, line in lines.items() if (found := normal_lines(line)[0])}
-    blocks = {place: line_blocks([found])[0] for place, found in words.items()}
 
     def linked(*places) -> bool:
-        differing = np.bitwise_count(blocks[places[0]] ^ blocks[places[1]])
-        if differing.all() or differing.sum() > 160:
-            return False
         left, right = (words[place].decode() for place in places)
         return 5 * levenshtein(left, right) <= max(len(left), len(right))
 
@@ -104,6 +100,17 @@ def test_crowds_chains_and_reordered_lines_match_brute_force(documents, as_if_la
     assert dict(dedup_lines(documents(rows), tile_rows=8).select("doc_id", "text").collect()) == expected
 
 
+def test_typos_all_over_a_line_do_not_hide_it(documents):
+    def with_typos(line: str, every: int) -> str:
+        return " ".join(word if place % every else f"x{word[1:]}" for place, word in enumerate(line.split()))
+
+    # Made up for the test: copies with a wrong letter in every word, every second one and so on up to every fifth.
+    lines = [prose(seed, 40 + 2 * seed) for seed in range(100)]
+    copies = [with_typos(line, 1 + seed % 5) for seed, line in enumerate(lines)]
+    cleaned = dedup_lines(documents([(1, "\n".join(lines)), (2, "\n".join(copies))]))
+    assert rows_of(cleaned.select("doc_id", "n_removed_lines")) == [(1, 0), (2, 100)]
+
+
 def test_the_first_spelling_stays_and_emptied_documents_go(documents):
     notice = "Copyright 2020 Example Press. All rights reserved."
     later = notice.replace("2020", "2024").upper()
