@@ -111,6 +111,15 @@ def test_typos_all_over_a_line_do_not_hide_it(documents):
     assert rows_of(cleaned.select("doc_id", "n_removed_lines")) == [(1, 0), (2, 100)]
 
 
+def test_short_lines_are_matched_down_to_the_bound(documents):
+    # Made up for the test: menu lines, variants within a fifth of their length, and variants just beyond it.
+    menu = "Share this article\nLogin\nNext page\nMenu\nÜber uns\n返回首页"
+    close = "Share this articles\nLogon\nNextpage\nMenus\nUber uns\n返回主页"
+    other = "Mend\nNext game"
+    cleaned = dedup_lines(documents([(1, menu), (2, close), (3, other)]))
+    assert rows_of(cleaned.select("doc_id", "text")) == [(1, menu), (2, ""), (3, other)]
+
+
 def test_the_first_spelling_stays_and_emptied_documents_go(documents):
     notice = "Copyright 2020 Example Press. All rights reserved."
     later = notice.replace("2020", "2024").upper()
