@@ -1,7 +1,7 @@
 """Intermediate results as tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, ends the lineage of an iterative job, and tells the optimizer its
-true size. The only folders ever deleted are those that `materialize` itself made in this process.
+true size. The only folders ever deleted are those that this module itself made in this process.
 """
 
 from __future__ import annotations
@@ -51,7 +51,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "step")
     with options(rows.sparkSession, _FREE_SHUFFLE_FILES):
         rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _owned(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """`materialize` in buckets, so that grouping the result by `key` needs no shuffle.
+
+    Spark knows buckets only through its catalog. The entry goes as soon as the scan is made, which leaves the files.
+    """
+    spark = rows.sparkSession
+    folder, name = fresh_folder(spark, "buckets"), f"footfall_{uuid.uuid4().hex}"
+    with options(spark, _FREE_SHUFFLE_FILES):
+        rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=folder)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _owned(stored, folder)
+
+
+def _owned(stored: DataFrame, folder: str) -> DataFrame:
     _own_folders[stored] = folder
     _made_in_block.get([]).append(stored)
     return stored
