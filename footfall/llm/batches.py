@@ -33,6 +33,21 @@ def map_texts(
     return F.arrow_udf(run, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
 
+def gather_rows(batches: Iterator[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `n_bytes` in a non-null string `column`, whatever sizes they came in."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        ends = n_waiting + np.cumsum(pc.binary_length(batch[column]).to_numpy() + np.int64(8))
+        start = 0
+        for stop in np.flatnonzero(np.diff(ends // n_bytes, prepend=0)) + 1:
+            yield pa.concat_batches([*waiting, batch[start:stop]])
+            waiting, start = [], stop
+        waiting.append(batch[start:])
+        n_waiting = ends[-1] % n_bytes if len(ends) else n_waiting
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the offsets that bound each."""
     texts = texts.cast(pa.large_binary())
