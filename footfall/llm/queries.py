@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.lists import once
+from footfall.functions.text import tokens
 from footfall.llm import licenses, line_dedup, near_dedup, packing, pieces, quality, search, url_filter
+from footfall.llm.collocations import mine_collocations, top_collocations
 from footfall.llm.crf import ChainModel
 from footfall.llm.documents import tokenizer_file
 from footfall.llm.fingerprints import to_hex
+from footfall.llm.substring_dedup import dedup_substrings
 from footfall.llm.tokenizing import TextEncoder
 from footfall.plans.spreading import use_all_cores
 
@@ -118,3 +121,78 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's verdict under `URL_RULES`, with blocks passed on along canonical links and redirects."""
     judged = url_filter.judge_pages(read_table(spark, sf_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
     return judged.drop("url")
+
+
+def ranked_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words, with the counts a, l and r of whole and parts."""
+    top = top_collocations(mine_collocations(read_table(spark, sf_dir, "documents")), 2000)
+    return top.selectExpr("lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n", "score")
+
+
+RANKED_COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^ \t]+') AS words
+    FROM lowered
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), occurrences AS (
+    SELECT lang,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM pieces, range(1, 5) AS sizes(size)
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), stretches AS (
+    SELECT lang, f, array_to_string(words[i:j], ' ') AS inside
+    FROM counts, range(1, 5) AS firsts(i), range(1, 5) AS lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM counts c
+    WHERE NOT EXISTS (FROM stretches s WHERE s.lang = c.lang AND s.inside = c.phrase AND 100 * s.f >= 80 * c.f)
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, (2000000::HUGEINT * c.f // (x.f + y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(c.words[:c.k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(c.words[c.k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, c.k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of 20 words, and a digest of the words that it keeps."""
+    cleaned = dedup_substrings(read_table(spark, sf_dir, "documents").select("doc_id", "text"), window=20)
+    digest = F.sha2(F.array_join(tokens(F.col("text")), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+DEDUPLICATED_SUBSTRINGS_SQL = r"""
+WITH texts AS (
+    SELECT DISTINCT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS sequence, count(*) OVER ahead = 20 AS is_whole
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), judged AS (
+    SELECT *, is_whole AND row_number() OVER (PARTITION BY sequence ORDER BY doc_id, place) > 1 AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+), cleaned AS (
+    SELECT doc_id, count(*) AS n_words, count(*) FILTER (removed) AS n_removed,
+        string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
+    FROM covered GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_removed, 0) AS n_removed,
+    sha256(coalesce(kept, '')) AS kept_sha256
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
