@@ -1,7 +1,10 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Conversions between Arrow list columns, NumPy matrices and binary values."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,3 +18,13 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 def to_lists(values: pa.Array, width: int) -> pa.ListArray:
     """Consecutive runs of `width` values as a list column."""
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
+
+
+def to_bytes(arrays: Iterable) -> bytes:
+    """Some arrays as one binary value, which Spark stores and shuffles without decoding it."""
+    return pickle.dumps(tuple(arrays), pickle.HIGHEST_PROTOCOL)
+
+
+def from_bytes(value: bytes) -> tuple:
+    """The inverse of `to_bytes`, for values that the same job has made."""
+    return pickle.loads(value)

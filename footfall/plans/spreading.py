@@ -13,6 +13,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def threads_per_task(spark: SparkSession, n_tasks: int) -> int:
+    """How many cores each task can use when a stage has only `n_tasks`: its share of them, within one executor."""
+    share = spark.sparkContext.defaultParallelism // max(n_tasks, 1)
+    return max(1, min(share, int(spark.sparkContext.getConf().get("spark.executor.cores", str(share)))))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Shuffle `rows` only if they come from fewer files than the cluster has cores."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -89,8 +89,12 @@ class EmbeddingSettings:
     are weighted down; 0 switches that off. `learning_rate` is the length of a vector's first step, and
     vectors from an earlier run go on at `continuation_rate` times that rate.
 
+    When training goes on from a model, noise comes from its whole vocabulary. With `noise_items`, a weighted sample
+    of about so many stands for the items that the new walks do not visit, and the others are not loaded.
+
     The model is trained in `n_blocks` tasks at a time. That number takes part in the draws, so by default it follows
-    the size of the corpus and never the cluster.
+    the size of the corpus and never the cluster. Each task runs `n_threads`, by default its share of the cluster's
+    cores, and their number changes no result.
     """
 
     size: int = VECTOR_SIZE
@@ -102,7 +106,9 @@ class EmbeddingSettings:
     subsample: float = 1e-3
     learning_rate: float = 1.0
     continuation_rate: float = 0.25
+    noise_items: int | None = None
     n_blocks: int | None = None
+    n_threads: int | None = None
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -111,6 +117,8 @@ class EmbeddingSettings:
         _require(self.subsample >= 0, "subsample must not be negative")
         _require(0 <= self.continuation_rate <= 1, "continuation_rate must lie between 0 and 1")
         _require(self.n_blocks is None or self.n_blocks >= 2, "n_blocks must be at least 2")
+        for name in ("noise_items", "n_threads"):
+            _require(getattr(self, name) is None or getattr(self, name) >= 1, f"{name} must be at least 1")
 
 
 @dataclass(frozen=True)
