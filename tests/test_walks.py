@@ -1,14 +1,18 @@
-"""Random walks, over a broadcast graph and by joins."""
+"""Random walks, over a broadcast graph and part by part."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from itertools import product
 
 import pytest
 
-from footfall.operators import walks as walking
+from footfall.operators import walk_legs
+from footfall.operators.locality import partition_graph
 from footfall.operators.sampling import starts_per_item
 from footfall.operators.walks import random_walks
+from footfall.plans.pinning import PinnedTable
 from footfall.queries import walks
 from footfall.settings import WalkSettings
 from tests import brute_force, shop
@@ -33,7 +37,7 @@ def test_steps_follow_the_weights_and_lengths_have_no_cap(frame):
     assert sum(map(len, found)) / len(found) == pytest.approx(20, rel=0.05) and max(map(len, found)) > 150
 
 
-def test_joins_give_the_same_walks_as_a_broadcast(frame, as_if_large):
+def test_one_part_gives_the_same_walks_as_a_broadcast(frame, as_if_large):
     edges, settings = frame(EDGES, brute_force.edge_rows(GRAPH)), WalkSettings(stop_prob=0.3)
     starts = starts_per_item(frame("iid string", zip([*brute_force.items_of(GRAPH), "unknown"])), 5)
     broadcast = rows_of(random_walks(edges, starts, settings))
@@ -42,13 +46,43 @@ def test_joins_give_the_same_walks_as_a_broadcast(frame, as_if_large):
     assert rows_of(random_walks(edges, starts, WalkSettings(stop_prob=0.3, seed=1))) != broadcast
 
 
-def test_the_last_walkers_read_only_their_shelves(frame, monkeypatch):
-    monkeypatch.setattr(walking, "EDGES_PER_SHELF", len(GRAPH) // 6)
-    offered, take_step = [], walking._take_step
-    monkeypatch.setattr(walking, "_take_step", lambda *arguments: offered.append(arguments[2]) or take_step(*arguments))
-    edges, starts = frame(EDGES, brute_force.edge_rows(GRAPH)), frame("iid string", zip(shop.ITEMS[:20]))
-    assert rows_of(random_walks(edges, starts, broadcast_bytes=0)) == rows_of(random_walks(edges, starts))
-    assert offered[-1].count() < offered[0].count() / 3
+def test_many_parts_and_a_hub_in_pieces_give_the_same_walks(frame, monkeypatch):
+    read, visited_by = [], PinnedTable.visited_by
+    monkeypatch.setattr(PinnedTable, "visited_by", lambda *given: read.append(given[2]) or visited_by(*given))
+    items = sorted(brute_force.items_of(GRAPH))
+    hub = {("#hub", item): 1 + 10**16 * (place % 7) for place, item in enumerate(items)}
+    edges = frame(EDGES, brute_force.edge_rows(GRAPH | hub | {(item, "#hub"): 9 for item in items[::2]}))
+    starts = frame("iid string, number int", [(iid, n) for n, iid in enumerate([*items, None, *["#hub"] * len(items)])])
+    settings = WalkSettings(stop_prob=0.55)
+    in_parts = random_walks(edges, starts, settings, broadcast_bytes=0, part_edges=len(items))
+    assert rows_of(in_parts) == rows_of(random_walks(edges, starts, settings))
+    assert len(read[-1]) < len(read[1]) / 2
+
+
+def test_a_part_with_most_of_the_traffic_is_stored_several_times(frame):
+    moves = frame("part int, home int, weight bigint", [(0, 1, 90), (1, 2, 5), (2, 0, 5), (3, -1, 500)])
+    assert walk_legs._copies(moves, frame("part int", [(0,), (2,), (2,), (3,)]), 4) == [1, 3, 2, 1]
+
+
+def test_parts_are_bounded_and_follow_the_communities(frame):
+    draw = random.Random(0)
+    inside = {(item, item // 40 * 40 + draw.randrange(40)) for item in range(2000) for _ in range(10)}
+    others = {(item, draw.choice([0, draw.randrange(2000)])) for item in range(2000)} - inside
+    edges = [(str(src), str(dst), 1 + 2 * ((src, dst) in inside)) for src, dst in inside | others]
+    nodes = frame("node string, size bigint", [(str(item), 1) for item in range(2000)])
+    parts = dict(partition_graph(nodes, frame(EDGES, edges), 200).collect())
+    assert len(parts) == 2000 and max(Counter(parts.values()).values()) < 400
+    assert sum(weight for src, dst, weight in edges if parts[src] != parts[dst]) < 0.25 * sum(row[2] for row in edges)
+
+
+def test_a_pinned_table_is_not_shuffled_again(spark, capsys):
+    table = PinnedTable(spark.range(50).selectExpr("id", "id % 5 AS part"), "part", 5)
+    visits = table.visited_by(spark.range(2, 4).toDF("part"), only=[2, 3])
+    found = visits.applyInArrow(lambda rows, _: rows.select(["id"]), "id bigint")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1 and len(table.rows.inputFiles()) == 5
+    assert rows_of(found) == [(n,) for n in range(50) if n % 5 in (2, 3)]
+    assert not spark.catalog.listTables(pattern="footfall*")
 
 
 @pytest.mark.parametrize(
@@ -63,3 +97,10 @@ def test_the_last_walkers_read_only_their_shelves(frame, monkeypatch):
 )
 def test_where_a_walk_ends(frame, edges, settings, walk):
     assert rows_of(random_walks(frame(EDGES, edges), frame("iid string", ["a"]), settings)) == [("a", walk)]
+
+
+@pytest.mark.parametrize("starts", [[], ["b"], ["a", "c"]])
+def test_a_graph_too_heavy_to_broadcast_is_walked_in_parts(frame, starts):
+    edges, settings = [("a", "b", 2**63 - 1), ("c", "a", 2**62)], WalkSettings(stop_prob=0, max_length=9)
+    found = random_walks(frame(EDGES, edges), frame("iid string", zip(starts)), settings)
+    assert rows_of(found) == [(start, list("cab"["cab".index(start) :])) for start in starts]
