@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.functions.lists import constant_array
 from footfall.jobs.workspace import Workspace
 from footfall.operators.cells import cell_sizes, ivf_assign, ivf_train
 from footfall.operators.neighbors import build_index
 from footfall.operators.serving import recommend
 from footfall.operators.vectors import unit_vectors
+from footfall.plans.ordering import number_rows
 from footfall.settings import IndexSettings
 from footfall.sources.index import read_index, write_index
 from footfall.sources.lines import write_table
@@ -19,10 +18,8 @@ from footfall.sources.lines import write_table
 def train_cells(vectors: DataFrame, output: str, settings: IndexSettings = IndexSettings()) -> DataFrame:
     """Save (cell, centroid, n_members) for the learned cells that have members, numbered from 0."""
     centroids = ivf_train(vectors, settings.nlist, settings.seed)
-    occupied = sorted(cell_sizes(ivf_assign(vectors, centroids)).collect())
-    place = F.array_position(constant_array([row.cell for row in occupied], "int"), F.col("cell")).cast("int") - 1
-    n_members = F.get(constant_array([row.cell_size for row in occupied], "bigint"), F.col("cell"))
-    renumbered = centroids.withColumn("cell", place).filter(F.col("cell") >= 0).withColumn("n_members", n_members)
+    occupied = number_rows(cell_sizes(ivf_assign(vectors, centroids)), ["cell"], "place")
+    renumbered = centroids.join(occupied, "cell").selectExpr("int(place) AS cell", "centroid", "cell_size AS n_members")
     return write_table(renumbered, Workspace(output).centroids)
 
 

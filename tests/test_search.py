@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.operators import cells, tiles
+from footfall.kernels import similarity
+from footfall.operators import cells, routing, tiles
 from footfall.operators.neighbors import build_index, exact_neighbors, ivf_search, neighbor_lists, self_search
 from footfall.operators.serving import recommend
+from footfall.plans.lineage import materialize
 from footfall.queries import search, training
 from footfall.queries.tables import Tables
 from footfall.settings import IndexSettings
@@ -43,19 +45,71 @@ def test_an_item_leaves_its_own_list_after_the_cut(five):
     assert rows_of(build_index(five, IndexSettings(topn=1, nlist=1))) == [(iid, []) for iid in "abcde"]
 
 
-def test_many_tiles_find_the_true_neighbours_among_copies(frame, tiny_tiles):
+@pytest.mark.parametrize(("max_routed", "k"), [(0, 20), (100, 20), (100, 3)])
+def test_many_tiles_find_the_true_neighbours_among_copies(frame, tiny_tiles, monkeypatch, max_routed, k):
+    monkeypatch.setattr(tiles, "MAX_ROUTED", max_routed)
     values = np.random.default_rng(1).integers(-9, 10, (150, 6)).tolist()
     vectors = {str(nth): values[0 if nth % 3 == 0 else nth] for nth in range(150)}
     queries = {"copy": values[0], "other": [1, 2, 3, 4, 5, 6]}
     expected = [
         (iid, rank, neighbor, brute_force.cosine(query, vectors[neighbor]))
         for iid, query in queries.items()
-        for rank, neighbor in enumerate(brute_force.nearest(query, vectors)[:20], 1)
+        for rank, neighbor in enumerate(brute_force.nearest(query, vectors)[:k], 1)
     ]
-    found = exact_neighbors(frame(VECTORS_SCHEMA, queries.items()), frame(VECTORS_SCHEMA, vectors.items()), 20)
+    found = exact_neighbors(frame(VECTORS_SCHEMA, queries.items()), frame(VECTORS_SCHEMA, vectors.items()), k)
     assert_same_rows(found, expected)
 
 
+def clustered(n_rows: int, n_clusters: int, seed: int = 0) -> np.ndarray:
+    """Made-up vectors in tight clusters, with a few exact copies."""
+    random = np.random.default_rng(seed)
+    points = random.standard_normal((n_clusters, 24))[random.integers(n_clusters, size=n_rows)]
+    points = (points + 0.12 * random.standard_normal(points.shape)).astype(np.float32)
+    points[::50] = points[1::50]
+    return points
+
+
+def best_by_cosine(queries: np.ndarray, candidates: np.ndarray, k: int, allowed=True) -> np.ndarray:
+    queries, candidates = (rows / np.linalg.norm(rows.astype(float), axis=1)[:, None] for rows in (queries, candidates))
+    return np.argsort(np.where(allowed, np.rint(queries @ candidates.T * -1e9), np.inf), axis=1, kind="stable")[:, :k]
+
+
+def test_floors_drop_most_tiles_of_an_exact_search_and_change_no_row(frame, monkeypatch):
+    monkeypatch.setattr(tiles, "SHARD_ROWS", 300)
+    monkeypatch.setattr(routing, "BALL_ROWS", 12)
+    sent, search_pools = [], tiles._search_pools
+    monkeypatch.setattr(tiles, "_search_pools", lambda *given: sent.append(given[2]) or search_pools(*given))
+    points = clustered(3000, 60)
+    vectors = frame("iid int, vector array<float>", enumerate(points.tolist()))
+    found = tiles.search_everything(vectors, vectors, 10).orderBy("iid").collect()
+    assert [[hit.neighbor for hit in row.hits] for row in found] == best_by_cosine(points, points, 10).tolist()
+    assert {row.n_candidates for row in found} == {3000} and sum(row.n_scored for row in found) < 3000**2 / 10
+    assert len(sent[0]) >= 10 and sum(sent[0]) == 3000 and sum(sent[1]) < 3000
+
+
+@pytest.mark.parametrize("shard_rows", [700, 32_768])
+def test_sub_cells_spare_most_candidates_of_the_probed_cells(frame, monkeypatch, shard_rows):
+    monkeypatch.setattr(tiles, "SHARD_ROWS", shard_rows)
+    points = clustered(4000, 20)
+    centers = points[:8].astype(float)
+    probed = best_by_cosine(points, centers, 4)
+    allowed = (probed[:, :, None] == probed[:, 0]).any(axis=1)
+    vectors, centroids = frame("iid int, vector array<float>", enumerate(points.tolist())), enumerate(centers.tolist())
+    found = self_search(vectors, frame(CENTROIDS, centroids), topn=10, nprobe=4).orderBy("iid").collect()
+    assert [[hit.neighbor for hit in row.hits] for row in found] == best_by_cosine(points, points, 10, allowed).tolist()
+    assert [row.n_candidates for row in found] == allowed.sum(axis=1).tolist()
+    assert sum(row.n_scored for row in found) < allowed.sum() / 2
+
+
+@pytest.mark.parametrize(("n_clusters", "n", "most_scored"), [(60, 1, 0.15), (60, 20, 0.15), (4000, 5, 1.1)])
+def test_the_centroid_tree_gives_the_same_cells_and_ties(n_clusters, n, most_scored):
+    points = clustered(6000, n_clusters).astype(float)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    matches = similarity.nearest_centers(units[3000:], units[:4000], similarity.centroid_tree(units[:4000]), n, 9)
+    assert (similarity.positions_of(matches.keys()) == best_by_cosine(points[3000:], points[:4000], n)).all()
+    assert matches.n_scored.mean() < most_scored * 4000
+
+
 def test_sharded_cells_and_too_many_centroids_change_nothing(spark, shop_dir, tiny_tiles, monkeypatch):
     monkeypatch.setattr(cells, "BROADCAST_CENTROIDS", 5)
     assert_matches_sql(search.cell_search(spark, shop_dir).toArrow(), search.CELL_SEARCH_SQL, shop_dir)
@@ -97,6 +151,19 @@ def test_cells_grow_with_the_catalogue_on_request(frame):
     assert len(set(assert_settled(np.array([row.centroid for row in centroids.collect()]), values))) == 200
 
 
+@pytest.mark.parametrize("broadcast_centroids", [65_536, 100])
+def test_many_cells_are_trained_in_two_levels_and_settle(frame, monkeypatch, broadcast_centroids):
+    monkeypatch.setattr(cells, "FLAT_CELLS", 50)
+    monkeypatch.setattr(cells, "BROADCAST_CENTROIDS", broadcast_centroids)
+    monkeypatch.delattr(cells, "_k_means")
+    values = np.random.default_rng(4).standard_normal((2400, 8))
+    values[:800] = values[0]
+    vectors = materialize(frame(VECTORS_SCHEMA, [(str(nth), row) for nth, row in enumerate(values.tolist())]))
+    rows = sorted(cells.ivf_train(vectors, nlist=150).collect())
+    assert [row.cell for row in rows] == list(range(150))
+    assert len(set(assert_settled(np.array([row.centroid for row in rows]), values))) >= 145
+
+
 def test_equal_directions_share_a_cell(frame):
     vectors = frame(VECTORS_SCHEMA, [(str(nth), [nth + 1, 0]) for nth in range(50)] + [("up", [0, 2])])
     assert sorted(row.centroid for row in cells.ivf_train(vectors).collect()) == [[0, 1], [1, 0]]
