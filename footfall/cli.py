@@ -16,6 +16,7 @@ from footfall.plans.lineage import discarding_intermediates
 from footfall.session import open_session
 from footfall.settings import Settings
 from footfall.sources.index import export_key_values, read_index
+from footfall.sources.index_object import write_index_object
 from footfall.sources.lines import FORMATS, read_lines, verdict_report, write_table
 from footfall.sources.ratings import parse_ratings
 from footfall.sources.walks import read_walks
@@ -73,6 +74,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_key_values(read_index(spark, args.index, multiline=args.multiline), args.output, args.key_prefix)
 
 
+def _bundle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a published index as one file that holds one JSON object from item to list."""
+    write_index_object(read_index(spark, args.index, multiline=args.multiline), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job or report on a folder of tables, and write its result as Parquet."""
     write_table(queries.by_name()[args.name](spark, args.tables), args.output)
@@ -91,7 +97,7 @@ _OPTIONS = {
     "--format": {"choices": FORMATS, "default": "text", "help": "format of the files between stages"},
     "--pairs": {"help": "validation pairs to evaluate on"},
     "--strict": {"action": "store_true", "help": "fail on any malformed line"},
-    "--multiline": {"action": "store_true", "help": "each index file is one JSON document, however indented"},
+    "--multiline": {"action": "store_true", "help": "each index file is one JSON object, however large or indented"},
     "--key-prefix": {"default": "", "help": "text to put before every key"},
 }
 
@@ -106,6 +112,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "backtest": (_backtest, ["history", "output", "--settings"]),
     "answer": (_answer, ["index", "requests", "output", "--multiline"]),
     "export": (_export, ["index", "output", "--key-prefix", "--multiline"]),
+    "bundle": (_bundle, ["index", "output", "--multiline"]),
     "query": (_query, ["name", "tables", "output"]),
 }
 

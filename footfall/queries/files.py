@@ -14,6 +14,7 @@ from footfall.queries.sql_parts import DELIVERY, EDGES, ENTRIES, PAIRS, PLAIN_ID
 from footfall.queries.tables import Tables
 from footfall.sources import index
 from footfall.sources.adjacency import counter_text, read_adjacency, write_graph
+from footfall.sources.index_object import read_index_object, write_index_object
 from footfall.sources.lines import verdict_report
 from footfall.sources.pairs import read_pairs, write_pairs
 from footfall.sources.ratings import parse_ratings
@@ -126,6 +127,33 @@ SELECT iid, position, rec FROM entries UNION ALL SELECT iid, 0, NULL FROM served
 """
 
 
+def index_object_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The served index published as one JSON object in one file and loaded again, with each member as written."""
+    path = f"{fresh_folder(spark, 'index')}/index.json"
+    write_index_object(Tables(spark, sf_dir).read("served_lists"), path)
+    return read_index_object(spark, path)
+
+
+INDEX_OBJECT_FILE_SQL = rf"""
+WITH {ENTRIES},
+quoted AS (
+    SELECT id, '"' || array_to_string([
+        CASE WHEN point IN (34, 92) THEN '\' || chr(point)
+            WHEN point IN (8, 9, 10, 12, 13) THEN '\' || 'btn fr'[point - 7]
+            WHEN point BETWEEN 32 AND 126 THEN chr(point)
+            WHEN point < 65536 THEN printf('\u%04x', point)
+            ELSE printf('\u%04x\u%04x', 55232 + point // 1024, 56320 + point % 1024) END
+        FOR point IN [unicode(id[i + 1]) FOR i IN range(length(id))]], '') || '"' AS json
+    FROM (SELECT iid AS id FROM served_lists UNION SELECT rec FROM entries)
+), lists AS (
+    SELECT iid, string_agg(coalesce(json, 'null'), ', ' ORDER BY position) AS listed
+    FROM entries LEFT JOIN quoted ON rec = id GROUP BY iid
+)
+SELECT iid, json || ': [' || coalesce(listed, '') || ']' AS member, recs
+FROM served_lists JOIN quoted ON iid = id LEFT JOIN lists USING (iid)
+"""
+
+
 def export_key_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commands, as written to a file, that bulk-load the served index into a key-value store."""
     return index.export_key_values(Tables(spark, sf_dir).read("served_lists"), fresh_folder(spark, "commands"))

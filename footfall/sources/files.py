@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -99,6 +101,36 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
+def write_joined(texts: DataFrame, path: str, scratch: str, before: str, between: str, after: str) -> None:
+    """Write a column of strings, in any order, as the one file `path`.
+
+    Tasks write the strings to a new folder under `scratch`. Its parts are streamed end to end into a hidden file, which
+    takes the place of an earlier one in one step, so no process holds more than a buffer and no reader sees half.
+    """
+    spark, name = texts.sparkSession, uuid.uuid4().hex
+    hadoop, copy = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.commons.io.IOUtils.copyLarge
+    (file_system, target), (scratch_system, folder) = locate(spark, path), locate(spark, f"{scratch}/{name}")
+    if file_system.isDirectory(target):
+        raise FileExistsError(f"{path} is a folder, so it is not replaced")
+    texts.write.text(folder.toString(), compression="none", lineSep=between)
+    draft = hadoop.Path(target.getParent(), f"_{name}")
+    try:
+        parts = [part for part in scratch_system.listStatus(folder) if part.getPath().getName().startswith("part-")]
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(bytearray(before.encode()))
+            for number, part in enumerate(part for part in parts if part.getLen()):
+                stream.write(bytearray(between.encode() if number else b""))
+                with closing(scratch_system.open(part.getPath())) as source:
+                    copy(source, stream, 0, part.getLen() - len(between.encode()))
+            stream.write(bytearray(after.encode()))
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(file_system, draft, target, overwrite)
+    finally:
+        file_system.delete(draft, False)
+        scratch_system.delete(folder, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at `path`. Their content is not read."""
     listing = spark.read.format("binaryFile").load(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import double_quoted
 from footfall.sources.files import replacing, require_current
+from footfall.sources.index_object import read_index_object
 from footfall.sources.lines import is_parquet, write_lines, write_table
 
 INDEX_SCHEMA = "iid string, recs array<string>"
@@ -26,18 +27,20 @@ def read_index(spark: SparkSession, path: str, format: str = "text", multiline:
     """(iid, recs) from a published index. Broken JSON fails the read rather than leaving items unanswered.
 
     A line holds either one record or an object from item to list, such as `{"10": ["20"], "20": []}`. With
-    `multiline`, each file is one such document, however it is indented.
+    `multiline`, each file is one such object, on one line or many, and is read by as many tasks as its size asks for.
     """
     require_current(spark, path)
     if is_parquet(format):
         return spark.read.schema(INDEX_SCHEMA).parquet(path)
+    if multiline:
+        return read_index_object(spark, path).drop("member")
     document = F.col("value")
     record = F.array(F.from_json(document, "iid string, items array<string>", _STRICT))
     lists = F.map_entries(F.from_json(document, "map<string, array<string>>", _STRICT))
     # Every value of an object from item to list is an array, so only a record has a string after "iid".
     is_record = document.rlike(r'"iid"\s*:\s*"')
     as_rows = f"array<struct<{INDEX_SCHEMA}>>"
-    documents = spark.read.text(path, wholetext=multiline).filter(document.rlike(r"\S"))
+    documents = spark.read.text(path).filter(document.rlike(r"\S"))
     return documents.select(F.inline(F.when(is_record, record.cast(as_rows)).otherwise(lists.cast(as_rows))))
 
 
