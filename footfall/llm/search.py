@@ -16,24 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from footfall.functions.vectors import l2_norm
 from footfall.plans.lineage import materialize_counted
 from footfall.plans.shapes import require_columns
 from footfall.plans.skew import top_per_group
 from footfall.plans.spreading import task_count
 
 METRICS = ("inner_product", "squared_distance")
-# The longest vectors whose scores still fit the type.
-_MAX_NORM = {"bigint": 2.0**30, "double": 1e150}
+# Up to this squared length, no sum on the way to an integer score can leave 64 bits.
+_SAFE_SQUARE = 2.0**60
 _QUERIES_AT_ONCE = 16
 # Bounds are widened by this share of the squared norms, far more than rounding can move them.
 _SLACK = 1e-10
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """floor(`scale` * x) for each component; null where that is no 64-bit integer."""
+    """floor(`scale` * x) for each component; null where x is not finite. A result beyond 64 bits fails the job."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    overflow = F.raise_error(F.lit("a scaled component overflows 64 bits"))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)).when(F.abs(x) < math.inf, overflow))
 
 
 def top_k(
@@ -51,9 +51,9 @@ def top_k(
     highest inner product or the lowest squared distance, an exact bigint if both sides hold integers. With
     `exclude_self` a query skips its own id. A task holds one block of queries and one of candidates.
 
-    A row takes no part if its id, vector or a component is null or not finite, or if its scores could overflow.
-    Shorter vectors count as padded with zeros. Of rows with one id, the greatest vector stands for all. A query
-    with fewer than `k` candidates gets them all.
+    A row takes no part if its id, vector or a component is null or not finite. Shorter vectors count as padded with
+    zeros. Of rows with one id, the greatest vector stands for all. A query with fewer than `k` candidates gets them
+    all, and an empty table gives no rows. The job fails if one of a block's best scores overflows its type.
     """
     if metric not in METRICS or min(k, query_block, candidate_block) < 1:
         raise ValueError(f"k and the block sizes must be positive, and metric one of {', '.join(METRICS)}")
@@ -76,7 +76,7 @@ def top_k(
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast(f"array<{number}>"))
-    usable = typed.filter(F.col("vec_id").isNotNull() & (l2_norm(F.col("vector")) <= _MAX_NORM[number]))
+    usable = typed.filter(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x * 1.0) < math.inf))
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
@@ -110,6 +110,10 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, by_distance: b
     segments = [4**power for power in range((longest.bit_length() - 1) // 2, 0, -1)]
     width = math.ceil(longest / segments[0]) * segments[0]
     asked, offered = _Block(queries, width, segments), _Block(candidates.sort_by("vec_id"), width, segments)
+    if math.isinf(largest := max(asked.squares.max(), offered.squares.max())):
+        raise OverflowError("the squared length of a vector overflows a double")
+    if largest > _SAFE_SQUARE and pa.types.is_integer(score_type):
+        asked.vectors, offered.vectors = asked.vectors.astype(object), offered.vectors.astype(object)
 
     found = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -121,7 +125,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, by_distance: b
             best = np.argsort(-merits, kind="stable")[:k]
             found.append((np.full(len(best), query_id), offered.ids[survivors[best]], merits[best]))
     query_ids, vec_ids, merits = map(np.concatenate, zip(*found))
-    return pa.table([query_ids, vec_ids, -merits if by_distance else merits], schema=schema)
+    scores = (-merits if by_distance else merits).astype(score_type.to_pandas_dtype())
+    return pa.table([query_ids, vec_ids, scores], schema=schema)
 
 
 def _merits(queries: np.ndarray, candidates: np.ndarray, by_distance: bool) -> np.ndarray:
@@ -148,7 +153,7 @@ def _survivors(
             bounds = 2 * bounds - asked.squares[some, None] - offered.squares[columns]
         bounds = np.where(alive, bounds, -np.inf)
         promising = np.argpartition(bounds, -k, axis=1)[:, -k:]
-        merits = _merits(asked.vectors[some, None], offered.vectors[columns[promising]], by_distance)
+        merits = _merits(asked.vectors[some, None], offered.vectors[columns[promising]], by_distance).astype(float)
         floor = np.maximum(floor, np.where(np.take_along_axis(alive, promising, axis=1), merits, -np.inf).min(axis=1))
         alive &= bounds >= (floor - slack)[:, None]
         wanted = alive.any(axis=0)

@@ -11,6 +11,7 @@ from footfall.llm import queries, search
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 VECTORS = "vec_id bigint, vector array<double>, score string, row string"
+METRIC = "inner_product"
 
 
 def brute_force(asked, offered, k, metric):
@@ -43,6 +44,17 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(frame):
     assert rows_of(search.top_k(rows.filter("vec_id = 0"), rows, 2)) == [(0, 1, 8, big**2 + 8), (0, 2, 7, big**2 + 7)]
 
 
+def test_long_vectors_take_part_until_a_score_overflows(frame):
+    offered = [(0, [64, 0]), (1, [1, 1]), (2, [64 * 2 * 10**7, 0]), (3, [2**40, 2**40]), (4, [2**40, 1 - 2**40])]
+    rows = frame("vec_id bigint, vector array<bigint>", offered)
+    assert_same_rows(search.top_k(rows.filter("vec_id < 2"), rows, 9), brute_force(offered[:2], offered, 9, METRIC))
+    assert rows_of(search.top_k(rows.filter("vec_id = 3"), rows.filter("vec_id = 4"), 1)) == [(3, 1, 4, 2**40)]
+    with pytest.raises(Exception, match="OverflowError"):
+        search.top_k(rows, rows, 1).collect()
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        rows.select(search.quantize(F.array(F.lit(1e30)), 64)).collect()
+
+
 def test_bounds_tighten_and_segment_statistics_alone_rule_out_most_smooth_vectors():
     walks = np.random.default_rng(2).normal(size=(2000, 64)).cumsum(axis=1)
     block = search._Block(pa.table({"vec_id": np.arange(2000), "vector": walks.tolist()}), 64, [64, 16, 4])
@@ -53,7 +65,7 @@ def test_bounds_tighten_and_segment_statistics_alone_rule_out_most_smooth_vector
 
 
 def test_odd_vectors(frame):
-    odd = [[1.0, -0.01], [0.5], [], None, [None, 1.0], [float("nan")], [float("inf")], [1e30], [0.0, 0.0, 3.0]]
+    odd = [[1.0, -0.01], [0.5], [], None, [None, 1.0], [float("nan")], [float("inf")], [-np.inf], [0.0, 0.0, 3.0]]
     rows = frame(VECTORS, [(*row, "x", "x") for row in [*enumerate(odd), (1, [0.5]), (None, [9.0])]])
     rows = rows.withColumn("vector", search.quantize(F.col("vector"), 64))
     found = search.top_k(rows.filter("vec_id IN (0, 3, 5)"), rows, 20)
