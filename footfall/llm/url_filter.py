@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.lists import constant_array
@@ -36,8 +36,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     allowed otherwise. A page that a rule allows stays allowed whatever its aliases are.
 
     A null URL, or one without `://`, has an empty host and path, no alias, and is allowed. Null html has no links.
-    Repeated rows are returned as often as given, and other columns are ignored. A rule without a path fits all
-    paths; one without a host or with another action than `allow` or `block` raises ValueError.
+    Repeated rows are returned as often as given, other columns are ignored, and an empty table stays empty. A rule
+    without a path fits all paths; one without a host or with another action than `allow` or `block` raises ValueError.
     """
     require_columns(pages, "page_id", "url")
     policy, url = _Policy(rules), F.col("url")
@@ -45,13 +45,13 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     parts = {"host": host_of(url), "path": path_of(url), "node": address_of(url), "links": declared_links(html)}
     parsed = materialize(pages.select("page_id", "url", *(part.alias(name) for name, part in parts.items())))
 
-    links = parsed.select(F.col("node").alias("src"), F.explode("links").alias("link"))
+    links = parsed.select(F.col("node").alias("src"), F.inline("links"))
     if redirects is not None:
         require_columns(redirects, "source", "target")
-        links = links.union(redirects.select(address_of(F.col("source")), "target"))
-    # Behind a generator, the long expression is not copied into every filter on its result.
-    target = F.explode(F.transform(F.array(resolve(F.col("link"), F.col("src"))), address_of))
-    aliases = _blocked_aliases(linked_roots(links.select("src", target.alias("dst"))), policy)
+        links = links.union(redirects.select(address_of(F.col("source")), F.lit(""), "target"))
+    based = links.select("src", "link", _resolved("base", F.col("src")).alias("base"))
+    ends = based.select("src", _resolved("link", F.coalesce("base", "src")).alias("dst"))
+    aliases = _blocked_aliases(linked_roots(ends), policy)
 
     decided = lookup(parsed, policy.decisions(parsed), ["host", "path"], "left")
     inherited = F.when(F.col("action").isNull(), F.col("blocked_alias"))
@@ -61,6 +61,11 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     )
 
 
+def _resolved(link: str, base: Column) -> Column:
+    """The address that a link means. Behind a generator, the long expression is not copied into later filters."""
+    return F.explode(F.transform(F.array(resolve(F.col(link), base)), address_of))
+
+
 def _blocked_aliases(roots: DataFrame, policy: _Policy) -> DataFrame:
     """(node, blocked_alias) for all addresses in a group of aliases of which a rule blocks one."""
     located = roots.withColumns({"host": host_of(F.col("node")), "path": path_of(F.col("node"))})

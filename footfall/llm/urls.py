@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 _INERT_HTML = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _CANONICAL_TAG = r"""(?i)<link(?=[^<>]*\srel\s*=\s*["']?\s*canonical\b)[^<>]*>"""
-_CANONICAL_TARGET = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]*)"""
+_BASE_TAG = r"(?i)<base(?=\s)(?=[^<>]*\shref\s*=)[^<>]*>"
+_HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]*)"""
 _REFRESH_TAG = r"""(?i)<meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*>"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s>]*)"""
 
@@ -64,11 +65,24 @@ def _without_dot_segments(path: Column) -> Column:
 
 
 def declared_links(html: Column) -> Column:
-    """The targets, as written, of a page's canonical link and refresh redirect, outside comments and scripts."""
+    """The (base, link) of all canonical links and refresh redirects of a page, outside comments and scripts.
 
-    def targets(live: Column) -> Column:
-        patterns = ((_CANONICAL_TAG, _CANONICAL_TARGET), (_REFRESH_TAG, _REFRESH_TARGET))
-        found = (F.regexp_extract(F.regexp_extract(live, tag, 0), target, 1) for tag, target in patterns)
-        return F.array_remove(F.array(*(F.replace(link, F.lit("&amp;"), F.lit("&")) for link in found)), "")
+    Both are as written. `base` is what a `<base>` tag puts in place of the page's address, or empty.
+    """
+
+    def target(tag: Column, pattern: str) -> Column:
+        return F.replace(F.regexp_extract(tag, pattern, 1), F.lit("&amp;"), F.lit("&"))
+
+    def targets(live: Column, tags: str, pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(live, F.lit(tags), 0), lambda tag: target(tag, pattern))
+
+    def declared(live: Column) -> Column:
+        links = F.concat(targets(live, _CANONICAL_TAG, _HREF), targets(live, _REFRESH_TAG, _REFRESH_TARGET))
+        return F.struct(target(F.regexp_extract(live, _BASE_TAG, 0), _HREF).alias("base"), links.alias("links"))
+
+    def paired(page: Column) -> Column:
+        links = F.array_remove(F.array_distinct(page["links"]), "")
+        return F.transform(links, lambda link: F.struct(page["base"].alias("base"), link.alias("link")))
 
-    return F.flatten(F.transform(F.array(F.regexp_replace(F.coalesce(html, F.lit("")), _INERT_HTML, "")), targets))
+    live_html = F.array(F.regexp_replace(F.coalesce(html, F.lit("")), _INERT_HTML, ""))
+    return F.flatten(F.transform(F.transform(live_html, declared), paired))
