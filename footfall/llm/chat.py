@@ -94,12 +94,13 @@ def expand_replies(
     `loss_length` in code points.
 
     An example is one row unless it has more than `turns_per_part` turns. It then continues over further parts, the
-    last of which holds the span, so no conversation has to fit in a row or a task.
+    last of which holds the span, so no conversation has to fit in a row or a task. `assemble_examples` joins them.
+    A turn is never cut, however long it is, so very long turns call for a smaller `turns_per_part`.
 
     Turns after a conversation's last reply teach nothing and are left out, unless `keep_unanswered` asks for a last
     example with a null span. Null roles and texts count as empty. Rows are ordered by `turn`, nulls last, then by role
     and text; repeated rows are separate turns. Rows with a null `conv_id` belong to no conversation and are left
-    out, and other columns are ignored.
+    out, other columns are ignored, and an empty table gives no rows.
     """
     require_columns(turns, "conv_id", "turn", "role", "text")
     if turns_per_part < 1:
@@ -125,6 +126,25 @@ def expand_replies(
     )
 
 
+def assemble_examples(parts: DataFrame) -> DataFrame:
+    """(conv_id, n_turns, is_whole, text, loss_start, loss_length): each example of `expand_replies` as one row.
+
+    The span is then counted from the start of the whole text. Only examples of several parts are shuffled.
+    """
+    name = ["conv_id", "n_turns", "is_whole"]
+    before_span = F.sum(F.when(F.col("part") < F.col("n_parts") - 1, F.length("text"))).cast("int")
+    joined = (
+        parts.filter("n_parts > 1")
+        .groupBy(*name)
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], ""),
+            before_span + F.max("loss_start"),
+            F.max("loss_length"),
+        )
+    )
+    return parts.filter("n_parts = 1").select(*name, "text", "loss_start", "loss_length").union(joined)
+
+
 def _numbered(turns: DataFrame) -> DataFrame:
     """Add each turn's `position` from 0. The start and digest of a text stand in for it, to keep sort keys short."""
     text = F.coalesce("text", F.lit(""))

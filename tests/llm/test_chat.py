@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm.chat import ChatTemplate, expand_replies
+from footfall.llm.chat import TURNS_PER_PART, ChatTemplate, assemble_examples, expand_replies
 from tests.comparing import rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, part string, position string"
@@ -51,6 +51,14 @@ def test_a_conversation_with_most_rows_is_spread_over_parts(frame, as_if_large):
     assert max(row.text.count("<|im_end|>") for row in parts.collect()) == 7
 
 
+def test_examples_beyond_one_part_are_assembled_with_all_their_turns(frame):
+    chat = [("assistant" if number % 2 else "user", f"😀 {number}") for number in range(2 * TURNS_PER_PART + 3)]
+    parts = expand_replies(frame(TURNS, [(7, number, *turn) for number, turn in enumerate(chat)]), keep_unanswered=True)
+    examples = assemble_examples(parts).selectExpr("n_turns", "text", "substr(text, loss_start + 1, loss_length)")
+    replies = [(n, formatted(*chat[:n]), chat[n - 1][1]) for n in range(2, len(chat), 2)]
+    assert rows_of(examples) == [*replies, (len(chat), formatted(*chat), None)]
+
+
 def test_odd_rows(frame):
     long_text = "word " * 200_000
     rows = [(1, None, "assistant", long_text), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 0, None, None)]
