@@ -19,21 +19,23 @@ BITS = 64
 # Longer words tend to be rarer and to say more, up to about this length.
 HEAVIEST_WORD = 12
 CHUNK_ROWS = 256
+# The scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
 
 
 def fingerprint_documents(docs: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `key` columns and a bigint `fingerprint` for each document.
 
-    Terms are the lower-cased runs of letters, marks and digits of the whole `text`. A term weighs its length, up
-    to 12, times 1 + floor(log2(occurrences)). It votes that weight for each bit that is set in its XXH64 and against
-    each other, and bits with a positive balance are set. No corpus statistic enters, so fingerprints from
-    different runs can be compared.
+    Terms are the lower-cased runs of letters, marks and digits of the whole `text`, and in scripts without spaces every
+    two neighbouring characters. A term weighs its length, up to 12, times 1 + floor(log2(occurrences)). It votes that
+    weight for each bit that is set in its XXH64 and against each other, and bits with a positive balance are set. No
+    corpus statistic enters, so fingerprints from different runs can be compared.
 
     Null texts and texts without a term get 0. Rows with one key, which may be null, vote together, so repeating a
-    row changes nothing. Other columns are ignored.
+    row changes nothing. Other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, *key, "text")
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    words = _terms(F.coalesce("text", F.lit("")))
     names = [f"key_{place}" for place in range(len(key))]
     keyed = docs.select(*(docs[f"`{name}`"] for name in key), words).toDF(*names, "words")
     terms = _weighted_terms(keyed, names)
@@ -43,6 +45,13 @@ def fingerprint_documents(docs: DataFrame, key: Sequence[str] = ("doc_id",)) ->
     return terms.groupBy(*names).agg(F.expr(" | ".join(bits))).toDF(*key, "fingerprint")
 
 
+def _terms(text: Column) -> Column:
+    gaps = r"[^\p{L}\p{M}\p{N}]+"
+    spaced = F.split(F.regexp_replace(F.lower(text), _UNSPACED, " "), gaps)
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED}{{2}}|(?<!{_UNSPACED}){_UNSPACED}))"), 1)
+    return F.when(text.rlike(_UNSPACED), F.concat(spaced, pairs)).otherwise(F.split(F.lower(text), gaps))
+
+
 def _weighted_terms(docs: DataFrame, key: list[str]) -> DataFrame:
     """(hash, weight) for the distinct `words` of each row. They are counted inside the row, so no word is shuffled."""
     words, ends = F.col("words"), F.col("ends")

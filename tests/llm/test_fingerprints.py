@@ -16,8 +16,9 @@ from tests.llm.texts import ODD_ROWS, differing_bits, edited, plan_of, prose
 
 
 def simhash(text: str | None) -> int:
-    balances = [0] * 64
-    for term, count in Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())).items():
+    balances, parts = [0] * 64, regex.split(r"(\p{Han}+)", (text or "").lower())
+    pairs = [run[at : at + 2] for run in parts[1::2] for at in range(max(len(run) - 1, 1))]
+    for term, count in Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", " ".join(parts[::2])) + pairs).items():
         weight, value = min(len(term), 12) * count.bit_length(), xxhash.xxh64_intdigest(term.encode(), seed=42)
         balances = [balance + (weight if value >> bit & 1 else -weight) for bit, balance in enumerate(balances)]
     return sum(1 << bit for bit, balance in enumerate(balances) if balance > 0)
@@ -38,6 +39,15 @@ def test_edited_texts_are_closer_than_unrelated_ones(documents):
     assert distances[::2].max() < distances[1::2].min()
 
 
+def test_one_changed_character_of_unspaced_text_moves_few_bits(documents):
+    # Made up for the test: random Han characters.
+    line, other = ("".join(map(chr, random.Random(seed).sample(range(0x4E00, 0x9000), 24))) for seed in (0, 1))
+    texts = [line, f"{line[:11]}中{line[12:]}", other, "a中b"]
+    prints = [value for _, value in sorted(fingerprints.fingerprint_documents(documents(enumerate(texts))).collect())]
+    assert [value % 2**64 for value in prints] == list(map(simhash, texts))
+    assert differing_bits(*prints[:2]) < 16 < differing_bits(*prints[1:3])
+
+
 @pytest.mark.parametrize(("radius", "key_blocks"), [(3, 3), (6, 1)])
 def test_the_tables_find_every_close_pair_once(frame, radius, key_blocks):
     draw = random.Random(radius)
