@@ -14,7 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from footfall.llm.fitting import log_softmax, minimize
-from footfall.llm.license_texts import LOOKALIKES, NO_LICENSE, PASSAGES, UNKNOWN, templates
+from footfall.llm.license_texts import (
+    CALIBRATION_FRAMES,
+    CALIBRATION_LICENSES,
+    DENIALS,
+    FRAMES,
+    LOOKALIKES,
+    NAMES,
+    NO_LICENSE,
+    PASSAGES,
+    UNKNOWN,
+    templates,
+)
 
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # No-break space, the copyright sign, and typographic dashes and quotes.
@@ -87,9 +98,16 @@ class LicenseModel:
         return np.exp(log_softmax(self.grams.presence(paragraphs).times(self.weights) + self.biases))
 
     def template_matches(self, paragraphs: Sequence[str], families: Sequence[str]) -> list[float]:
-        """For each paragraph, the largest share that it holds of the word pairs of any template of its family."""
+        """For each paragraph, the largest share that it holds of the word pairs of any template of its family.
+
+        Pairs that the notice of any licence may have confirm a family only together with one of its own.
+        """
+        generic = frozenset().union(*self.template_pairs[UNKNOWN])
         return [
-            max(len(pairs & template) / len(template) for template in self.template_pairs[family])
+            max(
+                len(shared) / len(template) if (shared := pairs & template) - generic or family == UNKNOWN else 0.0
+                for template in self.template_pairs[family]
+            )
             for pairs, family in zip(self.grams.pair_sets(paragraphs), families)
         ]
 
@@ -97,26 +115,34 @@ class LicenseModel:
 def fit_license_model(prose: Sequence[str], seed: int = 0) -> LicenseModel:
     """Train on varied copies of the templates and on `prose`, paragraphs that hold no notice.
 
-    A second set of copies and a quarter of the prose are kept from the fit. They calibrate the temperature and the
-    two classes that take whatever belongs to no family.
+    Some wordings, some whole licences, a second set of copies and a quarter of the prose are kept from the fit. They
+    calibrate the temperature and the two classes that take whatever belongs to no family.
     """
     notices = {family: [text.replace("?", _ANY_WORD) for text in texts] for family, texts in templates().items()}
+    denials = _framed(DENIALS, [name for names in NAMES.values() for name in names])
     classes = (*notices, NO_LICENSE)
-    grams = Grams([*(text for texts in notices.values() for text in texts), *LOOKALIKES])
+    grams = Grams([*(text for texts in notices.values() for text in texts), *denials, *LOOKALIKES])
     draw = random.Random(seed)
 
-    def examples(surroundings: Sequence[str]) -> tuple[Presence, np.ndarray]:
-        texts, names = zip(*_examples(notices, surroundings, draw))
+    def examples(wordings: dict[str, list[str]], surroundings: Sequence[str]) -> tuple[Presence, np.ndarray]:
+        texts, names = zip(*_examples(wordings, surroundings, draw))
         return grams.presence(texts), np.array([classes.index(name) for name in names])
 
-    weights, biases = _fit_softmax(*examples(prose[len(prose) // 4 :]), len(classes), len(grams))
-    held_out, labels = examples(prose[: len(prose) // 4])
+    seen = examples(notices | {NO_LICENSE: denials}, prose[len(prose) // 4 :])
+    weights, biases = _fit_softmax(*seen, len(classes), len(grams))
+    unseen = {family: _framed(CALIBRATION_FRAMES, names) for family, names in NAMES.items()}
+    unseen[UNKNOWN] = _framed((*FRAMES, *CALIBRATION_FRAMES), CALIBRATION_LICENSES)
+    held_out, labels = examples(unseen, prose[: len(prose) // 4])
     open_classes = [classes.index(UNKNOWN), classes.index(NO_LICENSE)]
     scale, shifts = _calibrate(held_out.times(weights) + biases, labels, open_classes)
     pairs = {family: grams.pair_sets(texts) for family, texts in notices.items()}
     return LicenseModel(classes, grams, scale * weights, scale * biases + shifts, pairs)
 
 
+def _framed(frames: Sequence[str], names: Sequence[str]) -> list[str]:
+    return [frame.format(name).replace("?", _ANY_WORD) for name in names for frame in frames]
+
+
 def _normal(text: str) -> bytes:
     text = text.lower() if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text.lower())
     return text.encode().translate(_BLANK_PUNCTUATION).replace(b"licenc", b"licens").strip()

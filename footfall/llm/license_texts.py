@@ -18,25 +18,68 @@ FRAMES = (
     "Use of this source code is governed by the {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
+    "{}-licensed",
+    "The library is {} licensed.",
+    "This software is {}.",
+    "Code is {}.",
+    "Dual-licensed under the {} or the ? License, at your option.",
+    "The contents of this file are subject to the {}.",
 )
 
+# How a text denies that a licence applies.
+DENIALS = (
+    "Not licensed under {}.",
+    "This work is not licensed under the {}.",
+    "It was never released under the {}.",
+    "These files are no longer distributed under the terms of the {}.",
+    "The images are not available under the {}.",
+    "This software is not {}.",
+)
+
+# Wordings and licences that the fit never sees, so that calibration measures it on text as new as real notices are.
+CALIBRATION_FRAMES = (
+    "You may use it according to the {}.",
+    "We publish our sources under the {}.",
+    "All content on this site is provided under the {}, unless stated otherwise.",
+    "Widget is open source software, covered by the {}.",
+)
+CALIBRATION_LICENSES = (
+    "Boost Software License 1.0",
+    "zlib License",
+    "SIL Open Font License",
+    "European Union Public Licence",
+    "Server Side Public License",
+    "Open Database License",
+    "Academic Free License 3.0",
+    "Common Development and Distribution License",
+)
+
+
+def _gnu_names(short: str, *versions: str) -> tuple[str, ...]:
+    """The abbreviations and SPDX identifiers of the versions of a GNU licence."""
+    forms = ("{}v{}", "{}-{}", "{}-{}-only", "{}-{}-or-later")
+    return f"GNU {short}", short, *(form.format(short, version) for version in versions for form in forms)
+
+
 # The usual names and SPDX identifiers of each family.
 NAMES = {
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache-2.0"),
     "mit": ("MIT License", "MIT", "Expat License"),
-    "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "New BSD License", "BSD-style license"),
+    "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "New BSD License", "BSD-style license", "BSD"),
     "isc": ("ISC License", "ISC"),
     "gpl": (
         "GNU General Public License, version 3",
         "GNU General Public License v2.0",
-        "GNU GPL",
-        "GPLv2",
-        "GPLv3",
-        "GPL-3.0-or-later",
+        "GNU General Public License",
+        *_gnu_names("GPL", "2", "3", "3.0"),
+    ),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        *_gnu_names("LGPL", "2.1", "3"),
     ),
-    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1-only", "LGPLv3"),
-    "agpl": ("GNU Affero General Public License, version 3", "GNU AGPL", "AGPL-3.0-or-later", "AGPLv3"),
-    "mpl": ("Mozilla Public License, v. 2.0", "Mozilla Public License", "MPL-2.0"),
+    "agpl": ("GNU Affero General Public License, version 3", *_gnu_names("AGPL", "3", "3.0")),
+    "mpl": ("Mozilla Public License, v. 2.0", "Mozilla Public License 1.1", "Mozilla Public License", "MPL-2.0"),
     "epl": ("Eclipse Public License v1.0", "Eclipse Public License 2.0", "EPL-2.0"),
     "cc-by": ("CC BY 4.0", "CC-BY-3.0", "Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("CC BY-SA 4.0", "CC-BY-SA-3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -62,6 +105,26 @@ NAMES = {
     ),
 }
 
+# What marks each family's name in a sentence, as regular expressions. Of two that begin together, the first counts.
+_GNU = r"(?:GNU\W+)?(?:{}General\W+Public\W+Licen[cs]e|{}GPL(?:v\d)?)"
+_COMMONS = r"(?:CC\W+BY|Creative\W+Commons\W+Attribution)"
+MARKS = {
+    "apache": "Apache",
+    "mit": "MIT|Expat",
+    "bsd": "BSD",
+    "isc": "ISC",
+    "lgpl": _GNU.format(r"(?:Lesser|Library)\W+", "L"),
+    "agpl": _GNU.format(r"Affero\W+", "A"),
+    "gpl": _GNU.format("", ""),
+    "mpl": r"Mozilla\W+Public|MPL",
+    "epl": r"Eclipse\W+Public|EPL",
+    "cc-by-nc": rf"{_COMMONS}\W+(?:NC|NonCommercial)",
+    "cc-by-sa": rf"{_COMMONS}\W+(?:SA|ShareAlike)",
+    "cc-by-nd": rf"{_COMMONS}\W+(?:ND|NoDerivatives)",
+    "cc-by": _COMMONS,
+    "public-domain": "CC0|Unlicense",
+}
+
 # Characteristic sentences of each family's full text or standard header.
 PASSAGES = {
     "apache": (
@@ -82,8 +145,8 @@ PASSAGES = {
         "that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
         "following disclaimer.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
     ),
     "isc": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -129,6 +192,15 @@ PASSAGES = {
         "No part of this publication may be reproduced or transmitted in any form without prior written permission.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential.",
     ),
+    # Clauses that many licences share.
+    UNKNOWN: (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability",
+        "The name of the author may not be used to endorse or promote products derived from this software.",
+        'This software is provided "as is" and without any express or implied warranties, including, without '
+        "limitation, the implied warranties of merchantability and fitness for a particular purpose.",
+    ),
 }
 
 # Everyday sentences that use the words of licences and grant nothing.
@@ -151,6 +223,9 @@ LOOKALIKES = (
     "The program is governed by a foundation, and additional conditions may apply to it.",
     "Without the written notice required by law, no part of the agreement can be changed.",
     "Either form of the code can be used with or without the library.",
+    "The photograph is not in the public domain.",
+    "The novel was never dedicated to the public domain.",
+    "Er kommt mit dem Zug.",
 )
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +16,18 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import map_texts
 from footfall.llm.documents import sample_documents
 from footfall.llm.license_model import LicenseModel, fit_license_model
-from footfall.llm.license_texts import NO_LICENSE, UNKNOWN
+from footfall.llm.license_texts import MARKS, NO_LICENSE, UNKNOWN
 from footfall.plans.shapes import require_columns
 
 # A document with any of these may hold a notice, so it is not used as an example of text without one.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|©|rights|rechte|droits|derechos|permission|redistribut|public domain|confiden"
 _EXAMPLE_CHARS = 2000
-# A line longer than this was not wrapped by hand, so it ends its paragraph.
-_WRAP_WIDTH = 120
+_NAME = re.compile(rf"\b(?:{'|'.join(f'({mark})' for mark in MARKS.values())})\b", re.IGNORECASE)
+_SENTENCE_GAP = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
+_PROHIBITION = re.compile("confidential|prohibited|reproduced", re.IGNORECASE)
+_NAMING = re.compile(r"(?i:(?:ed|available)\s+under\s+(?:(?:the|terms|of)\s+)*+)(?!Licen|Sect)[A-Z]|Identifier:")
+# A copyright line this many characters from an open licence's notice is a part of that notice.
+_NOTICE_REACH = 600
 _FINDINGS = (
     "array<struct<start: int, length: int, family: string, predicted: string, "
     "probability: double, template_match: double>>"
@@ -31,6 +38,15 @@ _FINDING = pa.struct(
 )
 
 
+class _Finding(NamedTuple):
+    start: int
+    length: int
+    family: str
+    predicted: str
+    probability: float
+    template_match: float
+
+
 def train_license_model(docs: DataFrame, max_examples: int = 1_000, seed: int = 0) -> LicenseModel:
     """Fit the classifier to the built-in notices, against ordinary text of the kind that `docs` hold.
 
@@ -53,9 +69,11 @@ def scan_licenses(
     Every paragraph of the whole text is classified. It is a finding if it holds `min_template_match` of a template
     and is more likely a notice than not. A finding has its `start` (from 0) and `length` in code points, the
     `predicted` class with its `probability` and `template_match`, and the `family`: the predicted one if both reach
-    their minimum, else `unknown`. A paragraph that names several licences gets the likeliest, or `unknown`.
+    their minimum, else `unknown`. A paragraph with several licences has a finding for each. "All rights reserved" beside an
+    open licence's notice is no finding of its own, nor is a clause that names no licence in a text with such a notice.
 
-    Null and empty texts get empty lists. Equal texts get equal results, and the two columns replace any of those names.
+    Null and empty texts get empty lists, and an empty table stays empty. Equal texts get equal results, and the two
+    columns replace any of those names.
     """
     require_columns(docs, "text")
     scan = partial(_findings, model=model, min_probability=min_probability, min_match=min_template_match)
@@ -70,28 +88,73 @@ def paragraph_spans(text: str) -> Iterator[tuple[int, int]]:
         content = line.rstrip()
         if content and start is None:
             start = place
-        if start is not None and (not content or content[-1] in ".!?" or len(content) > _WRAP_WIDTH):
+        if start is not None and (not content or content[-1] in ".!?"):
             yield start, place + len(line) if content else place - 1
             start = None
         place += len(line) + 1
 
 
+def readings(paragraph: str) -> list[str]:
+    """Further texts to classify, so that one licence of a paragraph cannot hide another.
+
+    They are its sentences. One that names several families is read once for each, with that name in place of all.
+    """
+    found = []
+    for sentence in _SENTENCE_GAP.split(paragraph):
+        names = {name.lastindex: name.group() for name in _NAME.finditer(sentence)}
+        found += [name.join(_NAME.split(sentence)[:: len(MARKS) + 1]) for name in names.values()] or [sentence]
+    return found
+
+
 def _findings(texts: pa.Array, model: LicenseModel, min_probability: float, min_match: float) -> pa.Array:
-    texts = texts.to_pylist()
+    texts, judge = texts.to_pylist(), partial(_judge, model=model, min_probability=min_probability, min_match=min_match)
     spans = [(row, start, stop) for row, text in enumerate(texts) for start, stop in paragraph_spans(text)]
     paragraphs = [texts[row][start:stop] for row, start, stop in spans]
-    probabilities, no_license = model.probabilities(paragraphs), model.classes.index(NO_LICENSE)
+    verdicts = judge(paragraphs)
+    closer = [(place, reading) for place in verdicts for reading in readings(paragraphs[place])]
+    families = {place: {verdict[0]: verdict} if verdict else {} for place, verdict in verdicts.items()}
+    for number, verdict in judge([reading for _, reading in closer]).items():
+        if verdict and verdict[0] != UNKNOWN:
+            families[closer[number][0]].setdefault(verdict[0], verdict)
+
+    found = [[] for _ in texts]
+    for place, confirmed in families.items():
+        row, start, stop = spans[place]
+        # A paragraph that was unknown only because its families rivalled each other is so no longer.
+        settled = (verdict for verdict in confirmed.values() if len(confirmed) == 1 or verdict[0] == verdict[1])
+        found[row] += (_Finding(start, stop - start, *verdict) for verdict in settled)
+    return pa.array(map(_without_parts_of_notices, found, texts), pa.list_(_FINDING))
+
+
+def _judge(texts: list[str], model: LicenseModel, min_probability: float, min_match: float) -> dict[int, tuple | None]:
+    """For each text that is likely a notice: (family, predicted, probability, match), or None if no template fits."""
+    probabilities, no_license = model.probabilities(texts), model.classes.index(NO_LICENSE)
     likely = np.flatnonzero(probabilities[:, no_license] < 0.5).tolist()
     probabilities[:, no_license] = 0
 
-    notices = [paragraphs[place] for place in likely]
+    notices = [texts[place] for place in likely]
     predictions = [model.classes[best] for best in probabilities[likely].argmax(axis=1)]
     own_matches = model.template_matches(notices, predictions)
     generic_matches = model.template_matches(notices, [UNKNOWN] * len(notices))
-    found = [[] for _ in texts]
+    verdicts = dict.fromkeys(likely)
     for place, predicted, match, generic_match in zip(likely, predictions, own_matches, generic_matches):
         if max(match, generic_match) >= min_match:
-            (row, start, stop), probability = spans[place], probabilities[place].max()
+            probability = probabilities[place].max()
             family = predicted if probability >= min_probability and match >= min_match else UNKNOWN
-            found[row].append((start, stop - start, family, predicted, probability, match))
-    return pa.array(found, pa.list_(_FINDING))
+            verdicts[place] = family, predicted, probability, match
+    return verdicts
+
+
+def _without_parts_of_notices(findings: list[_Finding], text: str) -> list[tuple]:
+    granting = [finding for finding in findings if finding.family not in (UNKNOWN, "proprietary")]
+
+    def stands_alone(finding: _Finding) -> bool:
+        end = finding.start + finding.length
+        if finding.family == UNKNOWN:
+            return not granting or bool(_NAMING.search(text, finding.start, end))
+        if finding.family != "proprietary" or _PROHIBITION.search(text, finding.start, end):
+            return True
+        near = bisect_left(granting, finding.start - _NOTICE_REACH, key=lambda grant: grant.start + grant.length)
+        return near == len(granting) or granting[near].start > end + _NOTICE_REACH
+
+    return [tuple(finding) for finding in findings if stands_alone(finding)]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import license_model, licenses, queries
-from footfall.llm.license_texts import PASSAGES
+from footfall.llm.license_texts import NAMES, PASSAGES
 from tests.llm.texts import ODD_ROWS, prose
 
 UNSEEN = {
@@ -27,7 +28,27 @@ UNSEEN = {
     "My uncle lost his fishing license in the river last year.": [],
     "Researchers at MIT released a study of the general public.": [],
     "The Apache were granted no rights under the terms of the treaty.": [],
+    "/* SPDX-License-Identifier: GPL-2.0 */": ["gpl"],
+    "SPDX-License-Identifier: GPL-2.0-only": ["gpl"],
+    "SPDX-License-Identifier: MIT OR GPL-3.0-or-later": ["gpl", "mit"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["apache", "mit"],
+    "Released under the MIT License.\nThe icons are licensed under the Frobnitz License.": ["mit", "unknown"],
+    "MIT licensed.": ["mit"],
+    "This code is GPLv3.": ["gpl"],
+    "This work is not in the public domain.": [],
+    "This project is not licensed under the MIT License.": [],
+    "\n\n".join(["Copyright (c) Acme.\nAll rights reserved.", *PASSAGES["bsd"], *PASSAGES["unknown"]]): ["bsd"],
+    f"{'A long first line ' * 8}and it is licensed under the GNU Lesser\nGeneral Public License.": ["lgpl"],
 }
+# Neither the fit nor the calibration has seen these wordings, or these licences of no family.
+NEW_FRAMES = (
+    "Our plugin is released under the terms of the {}.",
+    "Everything in this folder is made available under the {}.",
+    "Copyright 2021 Jane Doe. Licensed under the {}, see COPYING.",
+    "The dataset is distributed under the {} and comes with no warranty.",
+    "Reuse is permitted under the {}.",
+)
+NEW_LICENSES = ("Python Software Foundation License", "PostgreSQL License", "Microsoft Public License", "WTFPL")
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +65,18 @@ def test_unseen_wordings(documents, model):
     assert families(documents, UNSEEN, model) == UNSEEN
 
 
+def test_held_out_precision_recall_and_calibration(model):
+    names = NAMES | {"unknown": NEW_LICENSES}
+    truth = {frame.format(name): family for family in names for name in names[family] for frame in NEW_FRAMES}
+    scanned = licenses._findings(pa.array(list(truth)), model, 0.5, 0.6).to_pylist()
+    found = [(finding["family"], family) for findings, family in zip(scanned, truth.values()) for finding in findings]
+    precision = np.mean([ours == true for ours, true in found if ours != "unknown"])
+    recall = sum(ours == true for ours, true in found) / len(truth)
+    probabilities = model.probabilities(list(truth))
+    accuracy = np.mean(np.array(model.classes)[probabilities.argmax(axis=1)] == list(truth.values()))
+    assert precision >= 0.98 and recall >= 0.8 and probabilities.max(axis=1).mean() == pytest.approx(accuracy, abs=0.15)
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(documents, model):
     text = "Licensed under the Frobnitz License. Redistribution and use in source and binary forms are permitted, BSD"
     assert families(documents, [text], model) == {text: ["unknown"]}
