@@ -35,7 +35,7 @@ def near_duplicate_groups(
 
     A text shorter than a shingle is one shingle. Null and blank texts have fingerprint 0 and so form a group.
     Texts of any length are read whole. Repeated rows are returned as often as given, a group without any id
-    has a null `component_id`, and other columns are ignored.
+    has a null `component_id`, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, key_blocks, tile_rows)
     return grouped.select("document.doc_id", "fingerprint", "component_id")

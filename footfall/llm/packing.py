@@ -69,7 +69,7 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, packing: Packing = Pac
     consecutive. The result does not depend on how `docs` is partitioned; pieces of equal length go in order of id.
 
     A null or empty text is its end id alone, and a long one is cut into full sequences and a rest. Every row is
-    packed, also a repeated one or one with a null id. Other columns are ignored.
+    packed, also a repeated one or one with a null id. Other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1

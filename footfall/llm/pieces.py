@@ -53,7 +53,8 @@ def encode(text: Column | str, key: Column | str, vocabulary: Vocabulary, alpha:
 
     The draw is a function of `seed`, `key` and the text, so it repeats on any cluster and for repeated rows, and a
     new seed gives a new epoch. `alpha` 0 draws uniformly, and a large one approaches the best segmentation.
-    A null text gives null and an empty one no ids; a null key is a key like any other.
+    A null text gives null and an empty one no ids; a null key is a key like any other, and an empty table stays empty.
+    A text of any length is sampled whole, which takes a worker about 30 bytes of memory for each of its bytes.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")
