@@ -29,7 +29,7 @@ class PinnedTable:
 
     def visited_by(self, visitors: DataFrame, only: list[int] | None = None) -> PandasCogroupedOps:
         """Each part together with the `visitors` that have its key. `only` names the parts to read, if not all."""
-        rows = self.rows if only is None else self.rows.filter(F.col(_LABEL).isin(self._labels_of(only)))
+        rows = self.rows.filter(f"{_LABEL} IN ({', '.join(map(str, self._labels_of(only)))})") if only else self.rows
         arriving = visitors.withColumn(_LABEL, self._label()).repartition(self._n_buckets, _LABEL)
         return rows.groupBy(_LABEL).cogroup(arriving.groupBy(_LABEL))
 
