@@ -9,9 +9,10 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import total
 from footfall.kernels.peeling import cascade
 from footfall.operators.graph import induced_graph, item_degrees
 from footfall.plans.lineage import discard, materialize, materialize_counted, materialize_measured
@@ -19,9 +20,12 @@ from footfall.plans.skew import lookup
 from footfall.plans.spreading import task_count
 from footfall.settings import MIN_IN_DEGREE
 
-REGION_ITEMS = 100_000
-# Long cascades run through items with few sources. Only such items carry their sources along and form regions.
+# A region's items and the sources that they carry number at most so many.
+REGION_SIZE = 1_000_000
+# Long cascades mostly run through items with few sources, so at first only those carry their sources and form regions.
+# The limit grows by the same factor whenever a cascade has outlasted a few more passes.
 _FEW_SOURCES = 8
+_PASSES_PER_LIMIT = 3
 
 
 def stable_core(edges: DataFrame, min_in_degree: int = MIN_IN_DEGREE) -> DataFrame:
@@ -44,26 +48,41 @@ def _peel(edges: DataFrame, threshold: int) -> DataFrame:
     Items are kept in connected regions of bounded size that grow with every pass. A region lies in one task,
     which follows a cascade through it to the end.
     """
-    degrees = materialize(item_degrees(edges).select("iid", "in_weight", "in_edges"))
-    thin = induced_graph(edges.filter("src != dst"), degrees.filter(F.col("in_edges") <= _FEW_SOURCES))
-    sources = thin.groupBy(F.col("dst").alias("iid")).agg(F.collect_list(F.struct("src", "weight")).alias("sources"))
-    items = degrees.join(sources, "iid", "left").selectExpr(
-        "iid", "in_weight", f"in_weight - {threshold} AS slack", "sources", "iid AS region", "slack <= 0 AS falling"
+    items = item_degrees(edges).selectExpr(
+        "iid", "in_weight", "in_edges", f"in_weight - {threshold} AS slack", "iid AS region", "slack <= 0 AS falling"
     )
-    items, measured = materialize_measured(items, n_falling=F.count_if("falling"))
+    measures = {"n_falling": F.count_if("falling"), "most_sources": F.max("in_edges")}
+    items, measured = materialize_measured(items, **measures)
+    limit, n_passes = 1, 0
     while measured["n_falling"]:
-        earlier = items
-        items, measured = materialize_measured(_peel_once(edges, earlier), n_falling=F.count_if("falling"))
+        can_widen = limit < min(measured["most_sources"], REGION_SIZE // _FEW_SOURCES**2)
+        if n_passes == 0 or (can_widen and n_passes % _PASSES_PER_LIMIT == 0):
+            limit *= _FEW_SOURCES
+            earlier, items = items, materialize(_with_sources(items, edges, limit))
+            discard(earlier)
+        earlier, n_passes = items, n_passes + 1
+        items, measured = materialize_measured(_peel_once(edges, earlier), **measures)
         discard(earlier)
     return items.select("iid", (F.col("slack") + threshold).alias("core_in_weight"), "in_weight")
 
 
+def _with_sources(items: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
+    """Give the items with at most `limit` incoming edges their `sources` among such items."""
+    thin = induced_graph(edges.filter("src != dst"), items.filter(F.col("in_edges") <= limit))
+    sources = thin.groupBy(F.col("dst").alias("iid")).agg(F.collect_list(F.struct("src", "weight")).alias("sources"))
+    return items.drop("sources").join(sources, "iid", "left")
+
+
+def _total_size() -> Column:
+    return F.count("*") + total(F.array_size("sources"))
+
+
 def _peel_once(edges: DataFrame, items: DataFrame) -> DataFrame:
     """Drop the falling items, take their weight from their targets, and find the items that fall next."""
     falling = items.filter("falling").selectExpr("iid AS src")
     losses = edges.join(falling, "src").groupBy(F.col("dst").alias("iid")).agg(F.sum("weight").alias("loss"))
     standing = items.filter("NOT falling").drop("falling")
-    n_tasks = max(task_count(items.sparkSession), math.ceil(items.count() / REGION_ITEMS))
+    n_tasks = max(task_count(items.sparkSession), math.ceil(items.agg(_total_size()).first()[0] / REGION_SIZE))
     weakened = (
         _with_larger_regions(standing)
         .join(losses, "iid", "left")
@@ -74,12 +93,12 @@ def _peel_once(edges: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _with_larger_regions(items: DataFrame) -> DataFrame:
-    """Merge regions that `sources` link, wherever that gives one of at most `REGION_ITEMS` items."""
+    """Merge regions that `sources` link, wherever that gives one within `REGION_SIZE`."""
     feeding = items.select(F.explode("sources.src").alias("iid"), F.col("region").alias("dst"))
     merges = _merge_targets(_distinct_links(feeding.join(items.selectExpr("iid", "region AS src"), "iid")))
     merged = _relabel(items.withColumn("merged", F.col("region")), "merged", merges.hint("rebalance"))
-    too_large = merged.groupBy("merged").count().filter(F.col("count") > REGION_ITEMS)
-    region = F.when(F.col("count").isNull(), F.col("merged")).otherwise(F.col("region"))
+    too_large = merged.groupBy("merged").agg(_total_size().alias("size")).filter(F.col("size") > REGION_SIZE)
+    region = F.when(F.col("size").isNull(), F.col("merged")).otherwise(F.col("region"))
     return lookup(merged, too_large, "merged", "left").withColumn("region", region).select(*items.columns)
 
 
