@@ -25,7 +25,7 @@ UNKNOWN_LANGUAGE = "und"
 # No phrase reaches across these.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _SEPARATORS = PIECE_ENDS + b" \t"
-_COMBINED_BYTES = 6 << 20
+_COMBINED_BYTES = 1 << 20
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30) -> tuple[DataFrame, DataFrame]:
