@@ -16,11 +16,15 @@ _SCORES_AT_ONCE = 1 << 21
 
 
 class Balls(NamedTuple):
-    """Unit `centers`, their `radii` as angles, and the rows that are the `members` of each."""
+    """Unit `centers`, their `radii` as angles, and the rows that are the `members` of each.
+
+    `gaps`, if known, has for each ball and row an angle that the row keeps from all the ball's members.
+    """
 
     centers: np.ndarray
     radii: np.ndarray
     members: list[np.ndarray]
+    gaps: np.ndarray | None = None
 
 
 def cover(units: np.ndarray, n_balls: int) -> Balls:
@@ -35,6 +39,16 @@ def cover(units: np.ndarray, n_balls: int) -> Balls:
     return Balls(centers, angles(least) + _SLACK, members)
 
 
+def with_gaps(balls: Balls, units: np.ndarray) -> Balls:
+    """Add the `gaps`, at the cost of comparing all rows once. They are rounded down to half precision."""
+    gaps = np.empty((len(balls.members), len(units)), np.float16)
+    for ball, rows in enumerate(balls.members):
+        parts = np.array_split(units[rows], len(rows) * len(units) // _SCORES_AT_ONCE + 1)
+        closest = np.max([(part @ units.T).max(axis=0) for part in parts], axis=0)
+        gaps[ball] = np.nextafter((angles(closest) - _SLACK).astype(np.float16), np.float16(-1))
+    return balls._replace(gaps=gaps)
+
+
 def move_centers(points: np.ndarray, centers: np.ndarray, n_moves: int) -> np.ndarray:
     """The centers after so many steps of spherical k-means. A point weighs as much as it is long."""
     for _ in range(n_moves):

@@ -101,7 +101,9 @@ def test_sub_cells_spare_most_candidates_of_the_probed_cells(frame, monkeypatch,
     assert sum(row.n_scored for row in found) < allowed.sum() / 2
 
 
-@pytest.mark.parametrize(("n_clusters", "n", "most_scored"), [(60, 1, 0.15), (60, 20, 0.15), (4000, 5, 1.1)])
+@pytest.mark.parametrize(
+    ("n_clusters", "n", "most_scored"), [(60, 1, 0.15), (60, 20, 0.15), (4000, 1, 0.6), (4000, 5, 1.1)]
+)
 def test_the_centroid_tree_gives_the_same_cells_and_ties(n_clusters, n, most_scored):
     points = clustered(6000, n_clusters).astype(float)
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
