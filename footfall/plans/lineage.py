@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.session import options
-from footfall.sources.files import locate
+from footfall.sources.files import locate, writer
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession, "step")
     with options(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+        writer(rows).parquet(folder, mode="errorifexists", partitionBy=partition_by)
     return _owned(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
 
 

@@ -84,6 +84,12 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in _glob(spark, f"{folder}/*/{_FINISHED}"))
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that spares Parquet the attempt to build a dictionary of vector elements, which rarely repeat."""
+    vectors = (name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>"))
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors})
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`.
 
@@ -98,7 +104,7 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
         prefix = file_system.makeQualified(location).toUri().toString()
         if any(name.startswith(f"{prefix}/") for name in rows.inputFiles()):
             raise FileExistsError(f"{folder} is an input of what would replace it")
-    return rows.write.mode("overwrite")
+    return writer(rows).mode("overwrite")
 
 
 def write_joined(texts: DataFrame, path: str, scratch: str, before: str, between: str, after: str) -> None:
