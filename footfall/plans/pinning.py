@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ class PinnedTable:
         return [self._labels[part] for part in parts] if self._labels else parts
 
 
+@lru_cache(maxsize=16)
 def _label_per_bucket(spark: SparkSession, n_buckets: int) -> list[int]:
     """For each bucket, a number that Spark hashes to it. Hashing the parts' own numbers would leave a third empty."""
     tried = spark.range(_TRIES_PER_BUCKET * n_buckets, numPartitions=1)
