@@ -69,8 +69,8 @@ def scan_licenses(
     Every paragraph of the whole text is classified. It is a finding if it holds `min_template_match` of a template
     and is more likely a notice than not. A finding has its `start` (from 0) and `length` in code points, the
     `predicted` class with its `probability` and `template_match`, and the `family`: the predicted one if both reach
-    their minimum, else `unknown`. A paragraph with several licences has a finding for each. "All rights reserved" beside an
-    open licence's notice is no finding of its own, nor is a clause that names no licence in a text with such a notice.
+    their minimum, else `unknown`. A paragraph with several licences has a finding for each. "All rights reserved"
+    beside an open licence's notice is no finding of its own, nor is a clause that names no licence in the same text.
 
     Null and empty texts get empty lists, and an empty table stays empty. Equal texts get equal results, and the two
     columns replace any of those names.
