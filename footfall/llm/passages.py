@@ -45,13 +45,15 @@ _PASSAGE = "shard bigint, first bigint, n_words bigint"
 def shard_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> PinnedTable:
     """(document, text, offset, shard): each distinct document, in runs of about `shard_bytes` in order of id."""
     texts = docs.select(identity().alias("document"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    weights = texts.groupBy("document").agg(F.max(F.octet_length("text").cast("bigint") + _ROW_BYTES).alias("n_bytes"))
-    weights, corpus = materialize_measured(weights, n_rows=F.count("*"), n_bytes=total("n_bytes"))
+    n_bytes = F.max(F.octet_length("text").cast("bigint") + _ROW_BYTES)
+    weights = texts.groupBy("document").agg(n_bytes.alias("n_bytes"), F.count("*").alias("n_copies"))
+    measures = {"n_rows": F.count("*"), "n_bytes": total("n_bytes"), "n_repeated": F.count_if(F.col("n_copies") > 1)}
+    weights, corpus = materialize_measured(weights, **measures)
     ordered = SlicedOrder(weights, [], ["document"], corpus["n_rows"])
     offsets = ordered.rows.select("document", ordered.total_before(F.col("n_bytes")).alias("offset"))
 
     shard_bytes = min(shard_bytes, corpus["n_bytes"] // task_count(docs.sparkSession) + 1)
-    placed = texts.dropDuplicates(["document"]).join(offsets, "document")
+    placed = (texts.dropDuplicates(["document"]) if corpus["n_repeated"] else texts).join(offsets, "document")
     placed = placed.withColumn("shard", floor_div(F.col("offset"), shard_bytes))
     shards = PinnedTable(placed, "shard", -(-corpus["n_bytes"] // shard_bytes))
     discard(weights)
@@ -82,6 +84,7 @@ def recurring_passages(shards: PinnedTable, window: int) -> DataFrame:
     surveyed = materialize(shards.parts().applyInArrow(survey, schema))
     borrowed = _repeats_between_shards(shards, _shared_anchors(surveyed), window)
     sought = materialize(surveyed.select(F.inline("repeats")).union(borrowed))
+    discard(surveyed)
     wanted = sought.select(F.shiftright("first", _WORD_BITS).alias("shard"), "first", "n_words").distinct()
     texts = materialize(shards.visited_by(wanted).applyInArrow(quote, "first bigint, n_words bigint, passage binary"))
     return sought.join(texts, ["first", "n_words"])
