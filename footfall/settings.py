@@ -104,7 +104,7 @@ class EmbeddingSettings:
     negative: int = 5
     ns_exponent: float = 0.0
     subsample: float = 1e-3
-    learning_rate: float = 0.5
+    learning_rate: float = 0.7
     continuation_rate: float = 0.25
     noise_items: int | None = None
     n_blocks: int | None = None
