@@ -23,7 +23,7 @@ from footfall.plans.spreading import task_count
 
 TILE_ROWS = 1024
 _TILE = ["bucket", "low", "high"]
-_ANY_SIDE = -1
+ANY_SIDE = -1
 
 
 class Comparison(Protocol):
@@ -52,7 +52,7 @@ def linked_groups(
     """
     n_tiles = F.ceil(F.col("bucket_size") / tile_rows)
     dealt = members.withColumn("low", F.explode(F.array_distinct(F.array(_chunk(n_tiles, 0), _chunk(n_tiles, 1)))))
-    roots = linked_roots(_link_tiles(dealt.withColumns({"high": F.col("low"), "side": F.lit(_ANY_SIDE)}), compare))
+    roots = linked_roots(_link_tiles(dealt.withColumns({"high": F.col("low"), "side": F.lit(ANY_SIDE)}), compare))
 
     crowded = members.filter(n_tiles > 1)
     if crowded.isEmpty():
@@ -91,7 +91,7 @@ def _outsider_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
             {
                 "low": F.least(chunk, partner),
                 "high": F.greatest(chunk, partner),
-                "side": F.when(chunk != partner, chunk).otherwise(_ANY_SIDE),
+                "side": F.when(chunk != partner, chunk).otherwise(ANY_SIDE),
             }
         )
         .drop("root", "mass", "inner_chunks", "outer_chunks", "chunk", "partner")
@@ -106,7 +106,7 @@ def _link_tiles(tiled: DataFrame, compare: Callable[[pa.Table], Comparison]) ->
             comparison, sides, links = compare(table), table["side"].to_numpy(), []
             for start, stop in pairwise(bounds):
                 candidates = comparison.candidates(slice(start, stop))
-                if sides[start] != _ANY_SIDE:
+                if sides[start] != ANY_SIDE:
                     candidates &= sides[start:stop, None] != sides[start:stop]
                 links += _spanning_links(candidates, comparison.confirm, start)
             src, dst = np.array(links, np.int64).reshape(-1, 2).T
@@ -117,13 +117,18 @@ def _link_tiles(tiled: DataFrame, compare: Callable[[pa.Table], Comparison]) ->
     return dealt.sortWithinPartitions(*_TILE).mapInArrow(link, schema)
 
 
+def tile_starts(members: pa.Table) -> list[int]:
+    """The first row of each tile in a table that a `Comparison` is made for."""
+    keys = np.stack([members[name].to_numpy() for name in _TILE])
+    return [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
     """Sorted batches regrouped into tables of complete tiles, each with the bounds of its tiles."""
     unfinished = []
     for batch in batches:
         table = pa.Table.from_batches([*unfinished, batch])
-        keys = np.stack([table[name].to_numpy() for name in _TILE])
-        bounds = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        bounds = tile_starts(table)
         unfinished = table[bounds[-1] :].to_batches()
         if bounds[-1]:
             yield table[: bounds[-1]], bounds

@@ -37,6 +37,12 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     return all(edit_distance(left[: len(left) - n], right[: len(right) - n]) <= allowed for n in (cut, 0))
 
 
+def are_similar_word_by_word(left: str, right: str, min_similarity: float) -> bool:
+    """A quick proof of `are_similar`, which most near copies have. False proves nothing."""
+    allowed = allowed_edits(max(len(left), len(right)), min_similarity)
+    return _word_cost(left, right, allowed) <= allowed
+
+
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance in code points, with a stripe of the table's column in one integer (Myers, 1999)."""
     steps = [1] * len(right)

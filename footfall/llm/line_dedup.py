@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,57 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.lists import once
-from footfall.llm.batches import binaries, map_texts, offsets_of
-from footfall.llm.buckets import TILE_ROWS, linked_groups, shared_buckets
+from footfall.functions.numbers import total
+from footfall.llm.batches import map_texts, offsets_of, owners_of
+from footfall.llm.block_join import pack_keys, sharers
+from footfall.llm.buckets import ANY_SIDE, TILE_ROWS, linked_groups, shared_buckets, tile_starts
 from footfall.llm.documents import identity
+from footfall.llm.edit_bands import similar_pairs
 from footfall.llm.edit_join import similar_groups
-from footfall.llm.edits import are_similar
-from footfall.llm.line_prints import BLOCK, N_BLOCKS, line_blocks, normal_lines
-from footfall.plans.lineage import discard, materialize
+from footfall.llm.edits import allowed_edits, are_similar_word_by_word
+from footfall.llm.line_prints import KEY_BYTES, line_keys, normal_lines
+from footfall.plans.lineage import discard, materialize, materialize_measured
 from footfall.plans.shapes import require_columns
 from footfall.plans.skew import lookup
 
-# So many rows of a tile are compared with the others at a time, which keeps the work in the processor's cache.
-_STRIP_ROWS = 16
-# The exact join spends one bit on a pair, so its chunks hold the rows of many tiles.
+# The exhaustive join spends one bit on a pair, so its chunks hold the rows of many tiles.
 _TILES_PER_CHUNK = 16
+_PAIRS_LISTED = 1 << 18
+_PAIRS_AT_ONCE = 1 << 14
+_SIGNATURES = "array<struct<line_no: int, form: bigint, check: bigint, keys: binary>>"
 
 
 def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 160, tile_rows: int = TILE_ROWS
+    docs: DataFrame, min_similarity: float = 0.8, exhaustive: bool = False, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """`docs` with only the first occurrence of each group of similar lines left in `text`.
 
-    Lines end at line feeds and are compared in their normal form (`line_prints.normal_lines`). Two lines are
-    linked exactly if their edit similarity is at least `min_similarity`. Of each connected group, the line with
-    the smallest `doc_id` (null first) and then line number stays, spelled as it was.
+    Lines end at line feeds and are compared in their normal form (`line_prints.normal_lines`). Two lines are linked
+    if their SimHashes are equal in one of 24 blocks, as all within 23 bits must be, and their edit similarity is at
+    least `min_similarity`. Lines of up to 14 characters meet if they are within two edits. Of each connected group,
+    the line with the smallest `doc_id` (null first) and then line number stays, spelled as it was.
 
-    Lines whose 512-bit SimHashes share a block and differ in at most `max_distance` bits are compared first, and
-    an exact join (`edit_join`) finds all other links. `max_distance` and `tile_rows` never change the result.
+    Edits in nearly every word, or a fifth of a short line, can spoil all blocks. `exhaustive` links those lines too, in
+    time that grows with the square of the number of distinct lines. `tile_rows` never changes the result.
 
     Every row is returned, with `n_lines` before and `n_removed_lines`, which replace columns of those names.
     Lines without a word always stay, so null and blank texts are unchanged; a text that loses every line becomes
-    empty. Lines of any length are compared whole. Repeated rows are one document, and get the same result.
+    empty. An empty table stays so. Lines of any length are compared whole, though two that share a block without
+    being similar take time by the product of their lengths. Repeated rows are one document, and get the same result.
     """
     row = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_removed_lines", F.col("n_removed_lines"))
-    return _cleaned(docs, min_similarity, max_distance, tile_rows).select(row.alias("row")).select("row.*")
+    return _cleaned(docs, min_similarity, exhaustive, tile_rows).select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 160, tile_rows: int = TILE_ROWS
+    docs: DataFrame, min_similarity: float = 0.8, exhaustive: bool = False, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """`dedup_lines` as a filter: it adds no column, and a document that loses all but white space goes too."""
-    cleaned = _cleaned(docs, min_similarity, max_distance, tile_rows)
+    cleaned = _cleaned(docs, min_similarity, exhaustive, tile_rows)
     return cleaned.filter((F.col("n_removed_lines") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_similarity: float, max_distance: int, tile_rows: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_similarity: float, exhaustive: bool, tile_rows: int) -> DataFrame:
     """(row, n_lines, n_removed_lines). The caller's columns travel inside `row`, where they clash with nothing."""
     require_columns(docs, "doc_id", "text")
     if not 0 <= min_similarity <= 1:
         raise ValueError("min_similarity must be between 0 and 1")
-    compare = partial(_SimilarLines, min_similarity=min_similarity, max_distance=max_distance)
-    removals = _removals(docs.select(identity().alias("document"), "text"), compare, min_similarity, tile_rows)
+    removals = _removals(docs.select(identity().alias("document"), "text"), min_similarity, exhaustive, tile_rows)
 
     rows = docs.select(identity().alias("document"), F.struct("*").alias("row")).join(removals, "document", "left")
     lines, removed = F.col("lines"), F.col("removed")
@@ -77,62 +83,53 @@ def _cleaned(docs: DataFrame, min_similarity: float, max_distance: int, tile_row
     )
 
 
-def _removals(texts: DataFrame, compare: partial, min_similarity: float, tile_rows: int) -> DataFrame:
+def _removals(texts: DataFrame, min_similarity: float, exhaustive: bool, tile_rows: int) -> DataFrame:
     """(document, removed): the numbers of the lines that each document loses.
 
-    Only signatures are shuffled at first. Equal lines collapse into their first occurrence, the `node`, and text is
-    fetched for the nodes that share a block with another. The exact join then completes the groups that those form.
+    Only signatures are shuffled at first. Equal lines collapse into one `node` at their `first` place, and text is
+    fetched just for the nodes that share a block with another.
     """
-    signatures = map_texts(_signatures, "array<struct<line_no: int, form: binary, blocks: binary>>", "text")
-    occurrences = texts.select("document", F.inline_outer(signatures)).dropna(subset="form")
-    occurrences = materialize(occurrences.select("form", "blocks", F.struct("document", "line_no").alias("place")))
-    by_form = occurrences.groupBy("form", "blocks")
-    distinct = materialize(by_form.agg(F.min("place").alias("node"), F.count("*").alias("n")))
-    repeated = distinct.filter("n > 1").select("form", "node")
-    equal = materialize(occurrences.join(repeated, "form").filter("place != node").select("place.*"))
+    signatures = map_texts(partial(_signatures, min_similarity=min_similarity), _SIGNATURES, "text")
+    signed = texts.select("document", F.inline_outer(signatures)).dropna(subset="form")
+    signed = signed.select("form", "check", "keys", F.struct("document", "line_no").alias("place"))
+    occurrences, measured = materialize_measured(signed, n_bytes=total(F.octet_length("keys")))
+    distinct = occurrences.groupBy("form", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    repeated = occurrences.join(distinct.filter("n > 1"), ["form", "check"])
+    equal = materialize(repeated.filter("place != first").select("place.*"))
+    members = materialize(sharers(occurrences, measured["n_bytes"]))
     discard(occurrences)
 
-    blocks = distinct.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(N_BLOCKS - 1))))
-    bits = F.substring("blocks", F.col("block") * BLOCK.itemsize + 1, F.lit(BLOCK.itemsize))
-    sharers = materialize(shared_buckets(blocks.select("node.*", "block", F.xxhash64("block", bits).alias("bucket"))))
-    discard(distinct)
-
-    suspects = materialize(_with_lines(_wanted_lines(sharers), texts))
+    buckets = F.collect_list(F.struct("bucket", "bucket_size", "tables")).alias("buckets")
+    wanted = shared_buckets(members).repartition("form").groupBy("form").agg(buckets).join(distinct, "form")
+    suspects = materialize(_with_lines(wanted, texts))
+    compare = partial(_SimilarLines, min_similarity=min_similarity)
     roots = linked_groups(suspects.select("node", "line", F.inline("buckets")), compare, tile_rows)
-    roots = similar_groups(_distinct_forms(texts), roots, min_similarity, _TILES_PER_CHUNK * tile_rows)
-    firsts = roots.groupBy("root").agg(F.min("node").alias("first"))
-    similar = lookup(roots, firsts, "root").filter("node != first").select("node.*")
-    removals = materialize(equal.union(similar).groupBy("document").agg(F.collect_list("line_no").alias("removed")))
-    for table in (equal, sharers, suspects):
+    groups = _named_by_first(suspects.join(roots, "node").selectExpr("first AS node", "root"))
+    if exhaustive:
+        chunk_rows = _TILES_PER_CHUNK * tile_rows
+        groups = _named_by_first(similar_groups(_distinct_forms(texts), groups, min_similarity, chunk_rows))
+    removed = equal.union(groups.filter("node != root").select("node.*"))
+    removals = materialize(removed.repartition("document").groupBy("document").agg(F.collect_list("line_no")))
+    for table in (distinct, equal, members, suspects):
         discard(table)
-    return removals
-
+    return removals.toDF("document", "removed")
 
-def _wanted_lines(sharers: DataFrame) -> DataFrame:
-    """(document, wanted): the lines that share a block with another, each with the `buckets` to compare it in.
 
-    Near copies share most of their blocks, so of buckets with the same members only the earliest block's is kept.
-    """
-    place = F.struct("document", "line_no")
-    rosters = sharers.groupBy("bucket", "block", "bucket_size").agg(
-        F.min(place).alias("first"), F.bit_xor(F.xxhash64(place)).alias("members")
-    )
-    needed = rosters.groupBy("first", "bucket_size", "members").agg(F.min_by("bucket", "block").alias("bucket"))
-    return materialize(
-        lookup(sharers, needed.select("bucket"), "bucket", "semi")
-        .repartition("document")
-        .groupBy("document", "line_no")
-        .agg(F.collect_list(F.struct("block", "bucket", "bucket_size")).alias("buckets"))
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("line_no", "buckets")).alias("wanted"))
-    )
+def _named_by_first(groups: DataFrame) -> DataFrame:
+    """(node, root), with the earliest node of each group as its root."""
+    firsts = groups.groupBy("root").agg(F.min("node").alias("first"))
+    return lookup(groups, firsts, "root").selectExpr("node", "first AS root")
 
 
-def _with_lines(sharers: DataFrame, texts: DataFrame) -> DataFrame:
-    split = texts.join(sharers, "document").select("document", "wanted", once(F.split("text", "\n")).alias("lines"))
-    filled = F.transform("wanted", lambda wish: wish.withField("line", F.col("lines")[wish["line_no"]]))
+def _with_lines(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """`wanted` (first, node, buckets) with the `line` that stands at each first place."""
+    wishes = wanted.select("first.*", "node", "buckets").repartition("document").groupBy("document")
+    wishes = wishes.agg(F.collect_list(F.struct("line_no", "node", "buckets")).alias("wishes"))
+    split = lookup(texts, wishes, "document").select("document", "wishes", once(F.split("text", "\n")).alias("lines"))
+    filled = F.transform("wishes", lambda wish: wish.withField("line", F.col("lines")[wish["line_no"]]))
     return split.select("document", F.inline(filled)).select(
-        F.struct("document", "line_no").alias("node"), "line", "buckets"
+        F.struct("document", "line_no").alias("first"), "node", "line", "buckets"
     )
 
 
@@ -147,36 +144,97 @@ def _forms(texts: pa.Array) -> pa.Array:
     return pa.array(map(normal_lines, texts.to_pylist()), pa.list_(pa.string()))
 
 
-def _signatures(texts: pa.Array) -> pa.Array:
-    """For each text, its lines that have words, each with a hash of its normal `form` and its SimHash `blocks`."""
+def _signatures(texts: pa.Array, min_similarity: float) -> pa.Array:
+    """For each text, its lines that have words, with their `keys` and the two halves of a hash of their normal form."""
     numbered = [[line for line in enumerate(normal_lines(text)) if line[1]] for text in texts.to_pylist()]
     lines = [line for of_text in numbered for _, line in of_text]
-    blocks = line_blocks(lines).view(np.uint8)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.int64)
     fields = {
         "line_no": pa.array([line_no for of_text in numbered for line_no, _ in of_text], pa.int32()),
-        "form": pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary()),
-        "blocks": binaries(blocks.ravel(), np.arange(len(lines) + 1) * blocks.shape[1]).cast(pa.binary()),
+        "form": hashes[::2] & (1 << 8 * KEY_BYTES) - 1,
+        "check": hashes[1::2],
+        "keys": pack_keys(*line_keys(lines, min_similarity)),
     }
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(offsets_of(list(map(len, numbered))), entries)
 
 
 class _SimilarLines:
-    """Links lines by edit similarity. A pair is judged only in the first block that it shares."""
+    """The groups that edit similarity forms in each tile, among lines that share a block there.
 
-    def __init__(self, members: pa.Table, min_similarity: float, max_distance: int):
-        self._forms = normal_lines("\n".join(members["line"].to_numpy()))
-        self._blocks = np.ascontiguousarray(line_blocks(self._forms).T)
-        self._met_in = members["block"].to_pylist()
-        self._min_similarity, self._max_distance = min_similarity, max_distance
+    A mass of near copies is joined at linear cost, by quick proofs word by word: first of each line with the next in
+    length, then of one pair for each group. The pairs that are still apart get their edit distance, many at a time.
+    """
+
+    def __init__(self, members: pa.Table, min_similarity: float):
+        self._lines = lines = [normal_lines(line)[0].decode() for line in members["line"].to_numpy()]
+        self._lengths = np.array([len(line) for line in lines])
+        self._least_lengths = self._lengths - [allowed_edits(len(line), min_similarity) for line in lines]
+        self._tables, self._sides = members["tables"].to_numpy(), members["side"].to_numpy()
+        self._groups, self._min_similarity = np.arange(len(lines)), min_similarity
+
+        bounds = [*tile_starts(members), len(lines)]
+        tiles = owners_of(np.array(bounds))
+        by_length = np.lexsort((self._lengths, tiles))
+        pairs = np.stack([by_length[:-1], by_length[1:]])
+        self._prove(pairs[:, (tiles[:-1] == tiles[1:]) & self._may_link(*pairs)])
+        for pairs in self._open_pairs(by_length, bounds):
+            self._settle(np.random.default_rng(0).permutation(pairs, axis=1))
 
     def candidates(self, rows: slice) -> np.ndarray:
-        blocks, strips = self._blocks[:, rows], []
-        for start in range(0, blocks.shape[1], _STRIP_ROWS):
-            differing = np.bitwise_count(blocks[:, start : start + _STRIP_ROWS, None] ^ blocks[:, None, :])
-            close = differing.sum(axis=0, dtype=np.uint16) <= self._max_distance
-            strips.append(close & differing[: self._met_in[rows.start]].all(axis=0))
-        return np.concatenate(strips)
+        return self._groups[rows, None] == self._groups[rows]
 
     def confirm(self, row: int, other: int) -> bool:
-        return are_similar(self._forms[row].decode(), self._forms[other].decode(), self._min_similarity)
+        return True
+
+    def _open_pairs(self, by_length: np.ndarray, bounds: list[int]) -> Iterator[np.ndarray]:
+        """Batches of the (shorter, longer) rows that may link and that earlier batches have not connected."""
+        mixed = np.minimum.reduceat(self._groups, bounds[:-1]) != np.maximum.reduceat(self._groups, bounds[:-1])
+        waiting, n_waiting, tiles = [], 0, np.flatnonzero(mixed)
+        for tile in tiles:
+            rows = by_length[bounds[tile] : bounds[tile + 1]]
+            places = np.array(self._may_link(rows[:, None], rows).nonzero())
+            waiting.append(rows[places[:, places[0] < places[1]]])
+            if (n_waiting := n_waiting + waiting[-1].shape[1]) >= _PAIRS_LISTED or tile == tiles[-1]:
+                yield np.hstack(waiting)
+                waiting, n_waiting = [], 0
+
+    def _settle(self, pairs: np.ndarray) -> None:
+        """Connect whatever `pairs` connect. One pair is tried for any two groups before all the others between them."""
+        untried, gaining = pairs, True
+        while gaining and untried.size:
+            groups, firsts = np.unique(self._groups[untried].T, return_index=True)
+            chosen = np.unique(firsts[np.bincount(self._groups)[groups] > 1] // 2)
+            gaining = self._prove(untried[:, chosen]) > len(chosen) // 4
+            untried = self._apart(np.delete(untried, chosen, axis=1))
+
+        pairs = self._apart(pairs)
+        low, high = np.sort(self._groups[pairs], axis=0)
+        chosen = np.unique(low * len(self._groups) + high, return_index=True)[1]
+        for some in (pairs[:, chosen], np.delete(pairs, chosen, axis=1)):
+            for batch in map(self._apart, np.array_split(some, some.shape[1] // _PAIRS_AT_ONCE + 1, axis=1)):
+                self._merge(batch[:, similar_pairs(self._lines, batch, self._min_similarity)])
+
+    def _prove(self, pairs: np.ndarray) -> int:
+        """Connect the pairs that are similar word by word, and count them."""
+        lines, least = self._lines, self._min_similarity
+        proven = [are_similar_word_by_word(lines[row], lines[other], least) for row, other in pairs.T.tolist()]
+        self._merge(pairs[:, proven])
+        return sum(proven)
+
+    def _apart(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, np.not_equal(*self._groups[pairs])]
+
+    def _may_link(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        return (
+            (self._groups[shorter] != self._groups[longer])
+            & (self._tables[shorter] & self._tables[longer] != 0)
+            & ((self._sides[shorter] != self._sides[longer]) | (self._sides[longer] == ANY_SIDE))
+            & (self._lengths[shorter] >= self._least_lengths[longer])
+        )
+
+    def _merge(self, pairs: np.ndarray) -> None:
+        while np.not_equal(*(ends := self._groups[pairs])).any():
+            np.minimum.at(self._groups, ends.max(axis=0), ends.min(axis=0))
+            while ((above := self._groups[self._groups]) != self._groups).any():
+                self._groups = above

@@ -1,9 +1,8 @@
-"""The normal form of a line and its SimHash.
+"""The normal form of a line, its SimHash, and the keys under which similar lines meet.
 
-A line has so few words that changing one flips a tenth of the bits of a plain SimHash, which leaves no block
-intact. So the weights are sparse. Hashes place a line's words on a ring, and each block is voted on by a panel: the
-few words that follow the block's own point there. An edit spares every block whose panel it misses, so the share of
-edited words decides whether two lines meet, as it decides their edit similarity.
+Edits to a tenth of a line flip a seventh of the bits of a plain SimHash, which leaves no block intact. So the weights
+are sparse. Hashes place all the character n-grams of a line on a ring, and each block is voted on by the few that
+follow the block's own point there. Edits spare every block whose voters they miss, wherever in the line they lie.
 """
 
 from __future__ import annotations
@@ -12,32 +11,34 @@ import re
 import string
 import unicodedata
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, combinations
 
 import numpy as np
-
-from footfall.llm.batches import offsets_of, owners_of, scramble
-
-N_BLOCKS = 8
-BLOCK = np.dtype("<u8")
-# A panel is full once its words have this many bytes, which unrelated lines hardly ever have in common.
-PANEL_BYTES = 25
-# Longer words tend to be rarer, so they fill more of a panel, up to 2 ** 3 bytes.
-_SIZE_BITS = 3
-_LONGEST = 1 << _SIZE_BITS
-# A word's hash leaves room in 64 bits for the number of its line among those that are fingerprinted together.
-_LINE_BITS = 12
-_HASH_MASK = np.uint64((1 << 64 - _LINE_BITS) - _LONGEST)
-_CONTEXT_MASK = np.uint64(0xFFFF << _SIZE_BITS)
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_POINTS = np.arange(N_BLOCKS, dtype=np.uint64) * ((1 << 64 - _LINE_BITS) // N_BLOCKS)
+import xxhash
+
+from footfall.llm.batches import offsets_of, scramble
+from footfall.llm.edits import allowed_edits
+
+N_BLOCKS = 24
+# Lines of up to so many characters have too few long n-grams, and take short ones, on several rings.
+SHORT_CHARS = 48
+_LONG_GRAM, _SHORT_GRAM, _SHORT_RINGS = 8, 3, 6
+# Lines of up to so many characters are also listed under all that is left of them after a few deletions.
+TINY_CHARS = 14
+_MOST_DELETIONS = 2
+# A key has seven bytes, of which the lowest six bits name its table: a long block, a short block or the deletions.
+KEY_BYTES, TABLE_BITS = 7, 6
+# An n-gram's hash leaves room in 64 bits for the number of its line among those that are fingerprinted together.
+_LINE_BITS = 7
+# An n-gram counts anew in each zone of a huge line. Otherwise all such lines of a language would have the same ones.
+_ZONE_CHARS = 1 << 17
 
 # Unicode's punctuation and symbol blocks, then the scripts written without spaces: Thai, Lao, kana and Han.
 _WIDE = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f]|([\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff])")
 # The bytes with which none of those characters starts in UTF-8.
 _NOT_WIDE = bytes(byte for byte in range(256) if byte != 0xC2 and not 0xE0 <= byte <= 0xE9)
 _KEPT_ASCII = (string.ascii_letters + string.digits + "\n").encode()
-_BLANK_PUNCTUATION = bytes(byte if byte > 127 or byte in _KEPT_ASCII else ord(" ") for byte in range(256))
+_PLAIN_ASCII = bytes(byte if byte > 127 or byte in _KEPT_ASCII else ord(" ") for byte in range(256)).lower()
 _DIGITS = string.digits.encode()
 _NUMBER = re.compile(b"[0-9]+")
 
@@ -48,14 +49,15 @@ def normal_lines(text: str) -> list[bytes]:
     A character of a script without spaces is a word. Numbers become 0, so that dates and counters do not tell
     boilerplate apart, except in a line that has more digits than letters, where they are the content.
     """
-    text = unicodedata.normalize("NFKC", text).casefold()
+    text = text if text.isascii() else unicodedata.normalize("NFKC", text).casefold()
     encoded = text.encode()
-    if encoded.translate(None, _NOT_WIDE):
+    if len(encoded) > len(text) and encoded.translate(None, _NOT_WIDE):
         encoded = _WIDE.sub(r" \1 ", text).encode()
-    lines = encoded.translate(_BLANK_PUNCTUATION).split(b"\n")
-    if any(digit in encoded for digit in _DIGITS):
-        lines = map(_mask_numbers, lines)
-    return list(map(b" ".join, map(bytes.split, lines)))
+    encoded = encoded.translate(_PLAIN_ASCII)
+    while len(closer := encoded.replace(b"  ", b" ")) < len(encoded):
+        encoded = closer
+    lines = map(bytes.strip, encoded.split(b"\n"))
+    return list(map(_mask_numbers, lines) if any(map(encoded.__contains__, _DIGITS)) else lines)
 
 
 def _mask_numbers(line: bytes) -> bytes:
@@ -63,78 +65,81 @@ def _mask_numbers(line: bytes) -> bytes:
     return _NUMBER.sub(b"0", line) if n_digits and 2 * n_digits <= len(line.decode()) - line.count(b" ") else line
 
 
-def line_blocks(lines: Sequence[bytes]) -> np.ndarray:
-    """The 512-bit fingerprint of each non-empty normal line, as eight 64-bit blocks."""
-    some_blocks = (_vote(*_distinct_terms(*_words(some))) for some in batched(lines, 1 << _LINE_BITS))
-    return np.vstack([np.zeros((0, N_BLOCKS), BLOCK), *some_blocks])
-
-
-def _words(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes and clipped sizes of all words, and the offsets that bound each line's. Words are read in eights."""
-    text = b" ".join(lines) + b" " * 8
-    ends = np.flatnonzero(np.frombuffer(text, np.uint8)[:-7] == ord(" "))
-    starts = np.append(0, ends[:-1] + 1)
-    sizes, eights = ends - starts, np.ndarray(len(text) - 7, "<u8", text, strides=1)
-    clipped = np.minimum(sizes, _LONGEST).view(np.uint64)
-    hashes = scramble(eights[starts] << 8 * (8 - clipped), sizes)
-
-    longer = np.flatnonzero(sizes > 8)
-    bounds = offsets_of((sizes[longer] - 1) // 8)
-    words = owners_of(bounds)
-    from_end = np.arange(len(words)) - bounds[words] + 1
-    hashes[longer] += np.add.reduceat(scramble(eights[ends[longer][words] - 8 * from_end], from_end + 1), bounds[:-1])
-    return hashes, clipped, np.searchsorted(starts, offsets_of(np.fromiter(map(len, lines), np.int64) + 1))
-
-
-def _distinct_terms(hashes: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's terms in ring order, packed as (line, hash, size - 1), and the offsets that bound them.
+def line_keys(lines: Sequence[bytes], min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of non-empty normal lines, and the offsets that bound each line's.
 
-    A word of over two bytes that its line repeats is a term together with the word before it. Otherwise all very
-    long lines of a language would have the same terms.
+    The ranges of length overlap, so that any two lines whose lengths allow `min_similarity` have tables in common.
     """
-    before = (np.roll(hashes, 1) & _CONTEXT_MASK) * (sizes > 2)
-    before[offsets[:-1]] = 0
-    terms = hashes & (_HASH_MASK ^ _CONTEXT_MASK) | before | sizes - 1
-    terms |= np.repeat(_line_labels(offsets), np.diff(offsets))
-    terms.sort()
-    same_word = (terms[1:] ^ terms[:-1]) <= _CONTEXT_MASK
-    contexts = terms & _CONTEXT_MASK
-    terms ^= contexts
-    contexts *= np.append(same_word, False) | np.append(False, same_word)
-    terms ^= contexts * _MIXER & _HASH_MASK
-    terms.sort()
-    distinct = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
-    return terms[distinct], np.searchsorted(distinct, offsets)
-
-
-def _vote(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Seat the panels of all blocks, one term at a time. Panels that fill up together are of one size."""
-    sizes, ballots = (terms & _LONGEST - 1).view(np.int64) + 1, scramble(terms & _HASH_MASK, 1)
-    missing = np.minimum(np.add.reduceat(sizes, offsets[:-1]), PANEL_BYTES).repeat(N_BLOCKS)
-    seats = np.searchsorted(terms, _line_labels(offsets)[:, None] | _POINTS)
-    seats = np.where(seats == offsets[1:, None], offsets[:-1, None], seats).ravel()
-    following = np.arange(1, len(terms) + 1)
-    following[offsets[1:] - 1] = offsets[:-1]
-
-    blocks = np.zeros(len(seats), BLOCK)
-    panels, last, n_voters = np.arange(len(seats)), seats, 0
-    while len(panels):
-        missing, n_voters = missing - sizes[last], n_voters + 1
-        full, unfilled = panels[missing <= 0], np.flatnonzero(missing > 0)
-        blocks[full] = _majority(ballots, following, seats[full], n_voters)
-        panels, missing, last = panels[unfilled], missing[unfilled], following[last[unfilled]]
-    return blocks.reshape(-1, N_BLOCKS)
-
-
-def _majority(ballots: np.ndarray, following: np.ndarray, voters: np.ndarray, n_voters: int) -> np.ndarray:
-    """The bits set by most of `n_voters` terms from each of `voters` on. Row n holds those set at least n times."""
-    at_least = np.zeros((n_voters // 2 + 2, len(voters)), BLOCK)
-    at_least[0] = ~at_least[0]
-    for _ in range(n_voters):
-        at_least[1:] |= at_least[:-1] & ballots[voters]
-        voters = following[voters]
-    return at_least[-1]
-
-
-def _line_labels(offsets: np.ndarray) -> np.ndarray:
-    return np.arange(len(offsets) - 1, dtype=np.uint64) << 64 - _LINE_BITS
+    lengths = np.fromiter((len(line) if line.isascii() else len(line.decode()) for line in lines), np.int64, len(lines))
+
+    def between(after: int, most: float) -> np.ndarray:
+        return np.flatnonzero((lengths > after - allowed_edits(after + 1, min_similarity)) & (lengths <= most))
+
+    long, short, blocks = between(SHORT_CHARS, np.inf), between(TINY_CHARS, SHORT_CHARS), np.arange(N_BLOCKS)
+    rests = [(row, rest) for row in between(0, TINY_CHARS) for rest in _rests(lines[row].decode(), min_similarity)]
+    owners = np.concatenate([long.repeat(N_BLOCKS), short.repeat(N_BLOCKS), np.array([row for row, _ in rests], int)])
+    keys = [
+        _keys(line_blocks([lines[row] for row in long]), blocks),
+        _keys(line_blocks([lines[row] for row in short], _SHORT_GRAM, _SHORT_RINGS), N_BLOCKS + blocks),
+        _keys(np.array([xxhash.xxh3_64_intdigest(rest) for _, rest in rests], np.uint64), 2 * N_BLOCKS),
+    ]
+    return np.concatenate(keys)[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners))
+
+
+def line_blocks(lines: Sequence[bytes], gram: int = _LONG_GRAM, n_rings: int = 1) -> np.ndarray:
+    """The SimHash of each non-empty normal line, as `N_BLOCKS` blocks of 64 bits."""
+    blocks = [np.zeros((0, N_BLOCKS), np.uint64)]
+    for some in batched(lines, 1 << _LINE_BITS):
+        grams, offsets = _grams(some, gram)
+        blocks.append(np.hstack([_vote(grams, offsets, ring, N_BLOCKS // n_rings) for ring in range(n_rings)]))
+    return np.vstack(blocks)
+
+
+def _grams(lines: Sequence[bytes], gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every `gram` characters of the lines between line feeds, one byte for each, and the offsets of each line's."""
+    text = (b"\n" + b"\n\n".join(lines) + b"\n" * 9).decode()
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    offsets = np.flatnonzero(points == ord("\n"))[: 2 * len(lines) + 1 : 2]
+    grams = np.ndarray(offsets[-1], "<u8", points.astype(np.uint8), strides=1) << 64 - 8 * gram
+    # The first n-gram of a line, cut off at the line's end, also stands in for those that would reach beyond it.
+    sizes, firsts = np.diff(offsets), offsets[:-1]
+    whole = grams[firsts] << (8 * np.maximum(gram - sizes, 0)).view(np.uint64)
+    grams[np.maximum(offsets[1:, None] - np.arange(1, gram), firsts[:, None])] = whole[:, None]
+    for line in np.flatnonzero(sizes > _ZONE_CHARS):
+        grams[firsts[line] : offsets[line + 1]] += scramble(np.arange(sizes[line], dtype=np.uint64) // _ZONE_CHARS, 0)
+    grams ^= grams >> 32
+    return grams, offsets
+
+
+def _vote(grams: np.ndarray, offsets: np.ndarray, ring: int, n_points: int) -> np.ndarray:
+    """For each line and point of a ring, the bits that most of the next four distinct n-grams set."""
+    labels = np.arange(len(offsets) - 1, dtype=np.uint64) << 64 - _LINE_BITS
+    seats = grams * (scramble(np.uint64(1), ring) | 1)
+    seats >>= _LINE_BITS
+    seats |= np.repeat(labels, np.diff(offsets))
+    seats.sort()
+    seats = seats.compress(np.append(True, seats[1:] != seats[:-1]))
+
+    starts = np.searchsorted(seats, labels)[:, None]
+    ends = np.append(starts[1:], len(seats))[:, None]
+    points = np.arange(n_points, dtype=np.uint64) * ((1 << 64 - _LINE_BITS) // n_points)
+    voters, ballots = np.searchsorted(seats, labels[:, None] | points), []
+    for _ in range(4):
+        voters = np.where(voters == ends, starts, voters)
+        ballots.append(scramble(seats[voters] << _LINE_BITS, 1))
+        voters += 1
+    a, b, c, d = ballots
+    return a & b & (c | d) | c & d & (a | b)
+
+
+def _rests(line: str, min_similarity: float) -> set[bytes]:
+    """What deletions leave of a tiny line. Two lines within so many edits leave something equal."""
+    lengths = range(len(line), TINY_CHARS + 1)
+    most = max(edits for longer in lengths if (edits := allowed_edits(longer, min_similarity)) >= longer - len(line))
+    sizes = range(max(len(line) - min(most, _MOST_DELETIONS), 0), len(line) + 1)
+    return {"".join(rest).encode() for size in sizes for rest in combinations(line, size)}
+
+
+def _keys(values: np.ndarray, tables: np.ndarray | int) -> np.ndarray:
+    hashes = scramble(values, 1) >> 64 - 8 * KEY_BYTES + TABLE_BITS
+    return (hashes << TABLE_BITS | np.array(tables, np.uint64)).ravel()

@@ -2,26 +2,47 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import edits, queries
+from footfall.llm import edit_bands, edits, line_dedup, queries
+from footfall.llm.edit_filters import EditFilters
 from footfall.llm.edits import are_similar, edit_distance
 from footfall.llm.line_dedup import dedup_lines, drop_repeated_lines
-from footfall.llm.line_prints import line_blocks, normal_lines
+from footfall.llm.line_prints import line_blocks, line_keys, normal_lines
+from footfall.llm.words import Words
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, edited, levenshtein, prose, smallest_linked
 
 
-def brute_force(rows) -> dict[int, str]:
+def key_sets(lines) -> list[set[int]]:
+    keys, offsets = line_keys(normal_lines("\n".join(lines)), 0.8)
+    return [set(of_line.tolist()) for of_line in np.split(keys, offsets[1:-1])]
+
+
+def recall(lines, copies) -> float:
+    return np.mean([bool(ours & theirs) for ours, theirs in zip(key_sets(lines), key_sets(copies))])
+
+
+def with_typos(line: str, every: int) -> str:
+    """Made up for the tests: a copy with a wrong letter in every so many words."""
+    return " ".join(word if place % every else f"x{word[1:]}" for place, word in enumerate(line.split()))
+
+
+def brute_force(rows, exhaustive: bool) -> dict[int, str]:
     lines = {(doc_id, number): line for doc_id, text in rows for number, line in enumerate(text.split("\n"))}
     words = {place: found for place, line in lines.items() if (found := normal_lines(line)[0])}
+    keys = dict(zip(words, key_sets(lines[place] for place in words)))
 
     def linked(*places) -> bool:
         left, right = (words[place].decode() for place in places)
-        return 5 * levenshtein(left, right) <= max(len(left), len(right))
+        meet = exhaustive or keys[places[0]] & keys[places[1]]
+        return meet and 5 * levenshtein(left, right) <= max(len(left), len(right))
 
     firsts = smallest_linked(words, linked)
     kept = [place for place in lines if firsts.get(place, place) == place]
@@ -47,6 +68,23 @@ def test_stripes_and_shortcuts_do_not_change_the_answer(monkeypatch):
         assert are_similar(left, right, 0.8) == (5 * distance <= max(len(left), len(right)))
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 1])
+def test_bands_agree_with_the_edit_distance_on_both_sides_of_the_bound(monkeypatch, min_similarity):
+    monkeypatch.setattr(edit_bands, "FEW_PAIRS", 0)
+    draw, lines = random.Random(0), []
+    for seed in range(400):
+        chars = list(line := prose(seed, 200)[: draw.choice([draw.randint(1, 30), draw.randint(1, 900)])])
+        n_edits = round((1.02 - min_similarity) * len(line) * draw.uniform(0.8, 1.6))
+        for place in draw.choices(range(len(line)), k=n_edits):
+            chars[place : place + 1] = draw.choice(["", "中", f"x{line[place]}"])
+        shifted = [line[n_edits // 2 :] + "x" * (n_edits // 3), "x" * (n_edits // 2) + line[: -n_edits // 2]]
+        lines += sorted([line, draw.choice(["".join(chars), *shifted])], key=len)
+    pairs = zip(lines[::2], lines[1::2])
+    expected = [edit_distance(a, b) <= edits.allowed_edits(len(b), min_similarity) for a, b in pairs]
+    found = edit_bands.similar_pairs(lines, np.arange(800).reshape(-1, 2).T, min_similarity)
+    assert found.tolist() == expected and 20 < sum(expected) < 380
+
+
 def test_very_long_similar_lines_need_no_table(monkeypatch):
     monkeypatch.delattr(edits, "edit_distance")
     line = prose(1, 200_000)
@@ -66,14 +104,31 @@ def test_a_line_with_replaced_words_mostly_shares_a_block(n_words, n_edits, leas
     lines = [prose(seed, n_words) for seed in range(1000)]
     copies = [edited(line, seed + 5000, n_edits) for seed, line in enumerate(lines)]
     before, after = (line_blocks(normal_lines("\n".join(some))) for some in (lines, copies))
-    found = (before == after).any(axis=1) & (np.bitwise_count(before ^ after).sum(axis=1) <= 160)
+    found = (before == after).any(axis=1)
     assert found.mean() >= least_recall and all(len(set(block)) == len(lines) for block in before.T)
 
 
+def test_a_line_with_scattered_typos_mostly_shares_a_block():
+    lines = [prose(seed, 40 + seed % 210) for seed in range(1000)]
+    assert recall(lines, [with_typos(line, 5) for line in lines]) >= 0.9
+
+
+@pytest.mark.parametrize(("lengths", "most_edits", "least_recall"), [((5, 12), 2, 1), ((15, 32), 2, 0.9)])
+def test_short_lines_with_typos_share_a_key(lengths, most_edits, least_recall):
+    draw, pairs = random.Random(0), []
+    for seed in range(1500):
+        chars = list(line := prose(seed, 20).lower()[: draw.randint(*lengths)].strip())
+        for place in draw.choices(range(len(line)), k=draw.randint(1, most_edits)):
+            chars[place : place + draw.randrange(2)] = draw.choice(["", "x"])
+        if are_similar(line, copy := " ".join("".join(chars).split()), 0.8) and copy != line:
+            pairs.append((line, copy))
+    assert len(pairs) > 500 and recall(*zip(*pairs)) >= least_recall
+
+
 def test_every_byte_of_a_word_counts():
     words = [b"a" * size for size in range(1, 40)]
     words += [word[:place] + b"b" + word[place + 1 :] for word in words for place in range(len(word))]
-    assert len(np.unique(line_blocks(words)[:, 0])) == len(words)
+    assert len(np.unique(Words(pa.array(words)).hashes())) == len(words)
 
 
 def test_very_long_lines_of_one_vocabulary_do_not_meet():
@@ -87,7 +142,8 @@ def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
     assert all((line_blocks([lines[place]]) == together[place]).all() for place in [*range(20), *range(4090, 4100)])
 
 
-def test_crowds_chains_and_reordered_lines_match_brute_force(documents, as_if_large):
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_crowds_chains_and_reordered_lines_match_brute_force(documents, as_if_large, exhaustive):
     chain = [prose(2, 20)]
     for seed in range(30):
         chain.append(edited(chain[-1], seed))
@@ -95,19 +151,24 @@ def test_crowds_chains_and_reordered_lines_match_brute_force(documents, as_if_la
     reordered = [" ".join(np.random.default_rng(seed).permutation(prose(3, 12).split())) for seed in range(25)]
     lines = np.random.default_rng(0).permutation([*chain, *crowd, *reordered, *["Share this!", "", "* * *"] * 40])
     rows = [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in range(40)]
-    expected = brute_force(rows)
+    expected = brute_force(rows, exhaustive)
     assert all(line in "\n".join(expected.values()) for line in reordered)
-    assert dict(dedup_lines(documents(rows), tile_rows=8).select("doc_id", "text").collect()) == expected
+    assert dict(dedup_lines(documents(rows), 0.8, exhaustive, 8).select("doc_id", "text").collect()) == expected
+
 
+def test_without_shared_blocks_only_equal_lines_go(documents, monkeypatch):
+    sharers = line_dedup.sharers
+    docs = documents([(1, prose(1, 50)), (2, edited(prose(1, 50), 2)), (3, prose(1, 50))])
+    assert rows_of(drop_repeated_lines(docs).select("doc_id")) == [(1,)]
+    monkeypatch.setattr(line_dedup, "sharers", lambda *given: sharers(*given).limit(0))
+    assert rows_of(drop_repeated_lines(docs).select("doc_id")) == [(1,), (2,)]
 
-def test_typos_all_over_a_line_do_not_hide_it(documents):
-    def with_typos(line: str, every: int) -> str:
-        return " ".join(word if place % every else f"x{word[1:]}" for place, word in enumerate(line.split()))
 
+def test_typos_all_over_a_line_do_not_hide_it_from_the_exhaustive_join(documents):
     # Made up for the test: copies with a wrong letter in every word, every second one and so on up to every fifth.
     lines = [prose(seed, 40 + 2 * seed) for seed in range(100)]
     copies = [with_typos(line, 1 + seed % 5) for seed, line in enumerate(lines)]
-    cleaned = dedup_lines(documents([(1, "\n".join(lines)), (2, "\n".join(copies))]))
+    cleaned = dedup_lines(documents([(1, "\n".join(lines)), (2, "\n".join(copies))]), exhaustive=True)
     assert rows_of(cleaned.select("doc_id", "n_removed_lines")) == [(1, 0), (2, 100)]
 
 
@@ -131,7 +192,8 @@ def test_the_first_spelling_stays_and_emptied_documents_go(documents):
 
 def test_odd_rows(documents):
     long_line = dict(ODD_ROWS)[9007]
-    rows = [*ODD_ROWS, (9008, "another text under the same id"), (9100, edited(long_line, 0, 5))]
+    unrelated = [(9050 + seed, prose(seed, 300_000)) for seed in range(2)]
+    rows = [*ODD_ROWS, *unrelated, (9008, "another text under the same id"), (9100, edited(long_line, 0, 5))]
     cleaned = dedup_lines(documents(rows)).select("doc_id", "text", "n_lines", "n_removed_lines", "row", "`a.b`")
     expected = [(doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text in rows[:-1]]
     assert_same_rows(cleaned, [(*row, "row", "a.b") for row in [*expected, (9100, "", 1, 1)]])
@@ -144,3 +206,12 @@ def test_no_line_of_the_stored_documents_is_left_twice(spark, tables, stored_tex
     left = [line for row in rows for line in normal_lines(row.text) if line]
     distinct = {line for text in stored_texts.values() for line in normal_lines(text)}
     assert len(rows) == len(stored_texts) and 0.9 * len(distinct) < len(left) == len(set(left)) < len(distinct)
+
+
+def test_the_blocks_find_most_similar_lines_of_the_stored_documents(stored_texts):
+    lines = sorted({line.decode() for text in stored_texts.values() for line in normal_lines(text) if line}, key=len)
+    filters, rows, keys = EditFilters(lines, 0.8), np.arange(len(lines)), key_sets(lines)
+    bands = (filters.sharing_segments(band, rows[: band[-1] + 1]) for band in np.array_split(rows, 8))
+    close = (pair for band in bands for pairs in band for pair in filters.sharing_subsequence(pairs).T)
+    found = [bool(keys[row] & keys[other]) for row, other in close if are_similar(lines[row], lines[other], 0.8)]
+    assert len(found) > 100 and np.mean(found) >= 0.9
