@@ -1,7 +1,8 @@
 """From raw documents to packed training tokens: quality filter, line dedup, near-dedup and packing.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` holds the tables `documents` and `labels`.
-All but the last return the columns of `docs`.
+All but the last return the columns of `docs`, whatever their names. Texts of any length are read whole, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -23,23 +24,32 @@ from footfall.session import open_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the line-level quality model accepts. Null and blank texts go."""
+    """The documents that the line-level quality model accepts. Null and blank texts go; repeated rows share a fate."""
     return drop_low_quality(docs, fit_quality_model(docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that occur earlier, with `n_chars` updated. One left blank by that goes."""
+    """The documents without lines that occur earlier, with `n_chars` updated. One left blank by that goes.
+
+    Null and blank texts pass unchanged, and repeated rows all stay, with the same text.
+    """
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group whose SimHashes are linked at three bits or fewer."""
+    """The document with the smallest id of each group whose SimHashes are linked at three bits or fewer.
+
+    Null and blank texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, as pieces of cost-balanced sequences of 1,024 tokens."""
+    """The token ids of all documents, as pieces of cost-balanced sequences of 1,024 tokens.
+
+    A null or empty text is its end token alone, and a repeated row is packed as often as it is given.
+    """
     return pack_documents(docs, TextEncoder(tokenizer_file(BYTE_VOCABULARY)))
 
 

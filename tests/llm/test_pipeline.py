@@ -11,9 +11,10 @@ import corpus_pipeline
 from footfall.llm.documents import tokenizer_file
 from footfall.llm.queries import BYTE_VOCABULARY
 from footfall.plans.lineage import materialize
+from tests.llm.texts import CLASHING_NAMES
 
 
-def test_planted_documents(spark, tables, tmp_path):
+def test_planted_documents_and_odd_rows(spark, tables, tmp_path):
     stored, labels = (pq.read_table(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
     texts = dict(zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist()))
     quality = dict(zip(labels["doc_id"].to_pylist(), labels["quality"].to_pylist()))
@@ -22,16 +23,20 @@ def test_planted_documents(spark, tables, tmp_path):
     # Made up: a clean text, an exact copy, a copy wrapped differently, a text that repeats a line, junk and blanks.
     planted = [f"{first}\n{second}", f"{first}\n{second}", f"{first} {second}", f"{second.lower()}\n{third}"]
     planted += ["buy " * 300, "", None]
+    planted.append("\n".join(" ".join(line) for line in np.random.default_rng(3).choice(words, (2000, 80))))
     rows = [{"doc_id": 10**6 + place, "text": text} for place, text in enumerate(planted)]
-    added = pa.Table.from_pylist(rows, stored.schema)
-    pq.write_table(pa.concat_tables([stored, added]), tmp_path / "documents.parquet")
+    docs = pa.concat_tables([stored, pa.Table.from_pylist([*rows, rows[0], rows[0], {}], stored.schema)])
+    for name in CLASHING_NAMES:
+        docs = docs.append_column(name, [[name] * len(docs)])
+    pq.write_table(docs, tmp_path / "documents.parquet")
     pq.write_table(labels, tmp_path / "labels.parquet")
 
     ids = {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     decode = Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY)).decode
-    assert {doc_id - 10**6: decode(ids[doc_id][:-1]) for doc_id in ids if doc_id >= 10**6} == {0: planted[0], 3: third}
+    survivors = {doc_id - 10**6: decode(ids[doc_id][:-1]) for doc_id in ids if doc_id >= 10**6}
+    assert survivors == {0: planted[0], 3: third, 7: planted[7]}
     kept = [np.mean([doc_id in ids for doc_id in quality if quality[doc_id] == label]) for label in (0, 1)]
     assert kept[0] < 0.05 and kept[1] > 0.8
 
