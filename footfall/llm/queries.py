@@ -170,7 +170,7 @@ QUALIFY rank <= 2000
 def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of 20 words, and a digest of the words that it keeps."""
     cleaned = dedup_substrings(read_table(spark, sf_dir, "documents").select("doc_id", "text"), window=20)
-    digest = F.sha2(F.array_join(tokens(F.col("text")), " "), 256)
+    digest = F.sha2(F.concat_ws(" ", tokens(F.col("text"))), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
