@@ -104,3 +104,15 @@ def test_a_graph_too_heavy_to_broadcast_is_walked_in_parts(frame, starts):
     edges, settings = [("a", "b", 2**63 - 1), ("c", "a", 2**62)], WalkSettings(stop_prob=0, max_length=9)
     found = random_walks(frame(EDGES, edges), frame("iid string", zip(starts)), settings)
     assert rows_of(found) == [(start, list("cab"["cab".index(start) :])) for start in starts]
+
+
+@pytest.mark.parametrize("unit", [1, 2**40])
+def test_a_graph_that_fits_once_numbered_is_broadcast_and_gives_the_same_walks(frame, monkeypatch, unit):
+    ids = [f"{prefix}-{nth:030d}" for prefix in ("é", "Z", "a") for nth in range(10)]
+    links = [(a, b, unit * (1 + i * j % 4)) for i, a in enumerate(ids[1:]) for j, b in enumerate(ids) if (i + j) % 3]
+    edges = frame("src string, dst string, weight bigint", links)
+    starts = frame("iid string, nth int", [(iid, nth) for iid in [*ids, "unknown", None] for nth in range(3)])
+    expected = {(row.iid, row.nth): row.walk for row in random_walks(edges, starts).collect()}
+    monkeypatch.delattr("footfall.operators.walks.walk_in_parts")
+    walked = random_walks(edges, starts, broadcast_bytes=16 * len(links)).collect()
+    assert len(walked) == len(expected) and {(row.iid, row.nth): row.walk for row in walked} == expected
