@@ -87,6 +87,35 @@ def test_floors_drop_most_tiles_of_an_exact_search_and_change_no_row(frame, monk
     assert len(sent[0]) >= 10 and sum(sent[0]) == 3000 and sum(sent[1]) < 3000
 
 
+def scattered(n_rows: int) -> np.ndarray:
+    """Made-up vectors without clusters, but for exact copies and a crowd that single precision cannot tell apart."""
+    random = np.random.default_rng(5)
+    points = random.standard_normal((n_rows, 48))
+    points[::11] = points[0]
+    points[1::13] = points[1] + 1e-4 * random.standard_normal(points[1::13].shape)
+    return points.astype(np.float32)
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """Makes pools small, and gathers how many queries are shuffled to each."""
+    sent, search_pools = [], tiles._search_pools
+    monkeypatch.setattr(tiles, "SHARD_ROWS", 150)
+    monkeypatch.setattr(tiles, "_search_pools", lambda *given: sent.extend(given[2]) or search_pools(*given))
+    return sent
+
+
+@pytest.mark.parametrize(("points", "k"), [(scattered(1500), 10), (clustered(1500, 12), 200)])
+def test_queries_are_not_sent_to_every_pool_when_floors_rule_out_little(frame, visits, points, k):
+    vectors = frame(VECTORS_SCHEMA, [(f"{nth:04d}", row) for nth, row in enumerate(points.tolist())])
+    found = sorted(tiles.search_everything(vectors, vectors, k).selectExpr("iid", "n_candidates", "hits").collect())
+    best, units = best_by_cosine(points, points, k), points / np.linalg.norm(points.astype(float), axis=1)[:, None]
+    assert [[int(hit.neighbor) for hit in row.hits] for row in found] == best.tolist()
+    scores = np.array([[hit.score for hit in row.hits] for row in found])
+    assert np.abs(scores - np.take_along_axis(units @ units.T, best, axis=1)).max() < 1e-12
+    assert {row.n_candidates for row in found} == {1500} and sum(visits) <= 3 * 1500
+
+
 @pytest.mark.parametrize("shard_rows", [700, 32_768])
 def test_sub_cells_spare_most_candidates_of_the_probed_cells(frame, monkeypatch, shard_rows):
     monkeypatch.setattr(tiles, "SHARD_ROWS", shard_rows)
