@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from footfall.kernels import similarity
-from footfall.operators import cells, routing, tiles
+from footfall.operators import cells, routing, serving, tiles
 from footfall.operators.neighbors import build_index, exact_neighbors, ivf_search, neighbor_lists, self_search
 from footfall.operators.serving import recommend
 from footfall.plans.lineage import materialize
@@ -213,3 +213,23 @@ def test_a_lookup_is_a_python_slice(frame):
     expected = [("a", k, True, ["b", None, "d"][:k]) for k in sizes]
     expected += [(item, k, False, None) for item in ("A", None) for k in sizes]
     assert_same_rows(recommend(requests, frame(INDEX_SCHEMA, [("a", ["b", None, "d"])])), expected)
+
+
+@pytest.mark.parametrize("ballots_per_task", [7, 1000])
+def test_votes_are_counted_where_their_ballots_arrive(frame, monkeypatch, ballots_per_task):
+    monkeypatch.setattr(serving, "BALLOTS_PER_TASK", ballots_per_task, raising=False)
+    random = np.random.default_rng(6)
+    lists = {str(item): list(map(str, random.integers(60, size=12))) for item in range(50)}
+    rated = {uid: list(map(str, random.permutation(60)[:n])) for uid, n in (("guest", 35), ("a", 6), ("b", 2))}
+    ratings = [(uid, iid, 5 if nth % 3 else 1, 0) for uid, items in rated.items() for nth, iid in enumerate(items)]
+    expected = []
+    for uid, items in rated.items():
+        liked = (iid for nth, iid in enumerate(items) if nth % 3)
+        votes = Counter(rec for iid in liked for rec in set(lists.get(iid, [])[:10]) - set(items))
+        best = sorted(votes, key=lambda rec: (-votes[rec], rec))[:10]
+        expected += [(uid, rank, rec, votes[rec]) for rank, rec in enumerate(best, 1)]
+    ratings = frame("uid string, iid string, rating int, ts bigint", ratings * 2)
+    found = serving.user_recommendations(ratings, frame(INDEX_SCHEMA, lists.items()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("HashAggregate") : plan.index("Generate posexplode")]
+    assert_same_rows(found, expected)
