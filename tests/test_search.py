@@ -245,3 +245,7 @@ def swept(monkeypatch):
 
 def test_a_swept_ground_truth_gives_the_same_recall(spark, shop_dir, swept):
     assert_matches_sql(search.probe_recall(spark, shop_dir).toArrow(), search.PROBE_RECALL_SQL, shop_dir)
+
+
+def test_a_swept_index_holds_the_nearest_items(spark, shop_dir, stored, swept):
+    brute_force.assert_sound_lists(dict(search.build_index(spark, shop_dir).collect()), stored)
