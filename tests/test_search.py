@@ -12,7 +12,7 @@ from footfall.operators import cells, routing, serving, tiles
 from footfall.operators.neighbors import build_index, exact_neighbors, ivf_search, neighbor_lists, self_search
 from footfall.operators.serving import recommend
 from footfall.plans.lineage import materialize
-from footfall.queries import search, training
+from footfall.queries import search, training, updates
 from footfall.queries.tables import Tables
 from footfall.settings import IndexSettings
 from footfall.sources.index import INDEX_SCHEMA
@@ -249,3 +249,7 @@ def test_a_swept_ground_truth_gives_the_same_recall(spark, shop_dir, swept):
 
 def test_a_swept_index_holds_the_nearest_items(spark, shop_dir, stored, swept):
     brute_force.assert_sound_lists(dict(search.build_index(spark, shop_dir).collect()), stored)
+
+
+def test_swept_lists_are_merged_into_the_served_index(spark, shop_dir, swept):
+    assert_matches_sql(updates.index_upsert(spark, shop_dir).toArrow(), updates.INDEX_UPSERT_SQL, shop_dir)
