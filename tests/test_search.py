@@ -253,3 +253,7 @@ def test_a_swept_index_holds_the_nearest_items(spark, shop_dir, stored, swept):
 
 def test_swept_lists_are_merged_into_the_served_index(spark, shop_dir, swept):
     assert_matches_sql(updates.index_upsert(spark, shop_dir).toArrow(), updates.INDEX_UPSERT_SQL, shop_dir)
+
+
+def test_swept_cells_give_the_same_lists(spark, shop_dir, swept):
+    assert_matches_sql(search.cell_search(spark, shop_dir).toArrow(), search.CELL_SEARCH_SQL, shop_dir)
