@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.kernels import arrays, similarity, sweeping
-from footfall.operators import cells, routing, serving, tiles
+from footfall.operators import cells, neighbors, routing, serving, tiles
 from footfall.operators.neighbors import build_index, exact_neighbors, ivf_search, neighbor_lists, self_search
 from footfall.operators.serving import recommend
 from footfall.plans.lineage import materialize
@@ -279,3 +279,29 @@ def test_a_sweep_sifts_its_first_block_of_scores_without_copying_it():
     tracemalloc.stop()
     assert np.sort(sweep._names).tolist() == np.sort(best_by_cosine(points[:512], points, 10)).tolist()
     assert peak < 512 * 4096 * 4
+
+
+def shuffled_columns(rows) -> list[dict[str, str]]:
+    """The names and types of the columns in each shuffle that `rows` are planned with."""
+    waiting, found = [rows._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        step = step.executedPlan() if step.nodeName() == "AdaptiveSparkPlan" else step
+        if step.nodeName() == "Exchange":
+            found.append({field.name(): field.dataType().simpleString() for field in step.schema().fields()})
+        waiting += [step.children().apply(nth) for nth in range(step.children().size())]
+    return found
+
+
+@pytest.mark.parametrize("shard_rows", [100, 32_768])
+def test_recall_is_counted_without_shuffling_single_neighbours(frame, monkeypatch, as_if_large, shard_rows):
+    monkeypatch.setattr(tiles, "SHARD_ROWS", shard_rows)
+    points = scattered(500)
+    ranked = best_by_cosine(points, points[2:8], 6)
+    depths = np.argsort(ranked, axis=1)[:, ranked[:, 0]]
+    true_depths = np.take_along_axis(depths, best_by_cosine(points, points, 10), axis=1)
+    vectors = frame("iid int, vector array<float>", enumerate(points.tolist()))
+    report = neighbors.probe_recall(vectors, frame(CENTROIDS, enumerate(points[2:8].tolist())), [1, 3, 6], k=10)
+    assert not any("neighbor" in columns and "member" not in columns for columns in shuffled_columns(report))
+    expected = [(n, (depths < n).sum(), 5000, (true_depths < n).sum()) for n in (1, 3, 6)]
+    assert sorted(row[:4] for row in report.collect()) == expected
