@@ -305,3 +305,13 @@ def test_recall_is_counted_without_shuffling_single_neighbours(frame, monkeypatc
     assert not any("neighbor" in columns and "member" not in columns for columns in shuffled_columns(report))
     expected = [(n, (depths < n).sum(), 5000, (true_depths < n).sum()) for n in (1, 3, 6)]
     assert sorted(row[:4] for row in report.collect()) == expected
+
+
+def test_the_hits_of_a_routed_search_are_shuffled_once(frame, visits, monkeypatch, as_if_large):
+    monkeypatch.setattr(routing, "BALL_ROWS", 12)
+    points = clustered(900, 18)
+    vectors = frame("iid int, vector array<float>", enumerate(points.tolist()))
+    found = tiles.search_everything(vectors, vectors, 10)
+    assert visits and sum("hits" in columns for columns in shuffled_columns(found)) == 1
+    expected = [(iid, 900, best) for iid, best in enumerate(best_by_cosine(points, points, 10).tolist())]
+    assert sorted(found.select("iid", "n_candidates", "hits.neighbor").collect()) == expected
