@@ -85,7 +85,6 @@ def apply_late_ratings(
 
 def upsert_index(index: KeyedTable, delivery_id: str, fresh: DataFrame) -> DataFrame:
     """Replace or insert the `fresh` lists, and report every list with its `action`."""
-    before, fresh = index.read(before=delivery_id), materialize(fresh.select("iid", "recs"))
-    delivered = merge_index(before.join(fresh, "iid", "left_semi"), fresh)
-    index.upsert(delivery_id, delivered.filter(F.col("action") != "unchanged"))
-    return merge_index(before, fresh)
+    report = materialize(merge_index(index.read(before=delivery_id), fresh))
+    index.upsert(delivery_id, report.filter(F.col("action").isin("inserted", "updated")))
+    return report
