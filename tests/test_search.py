@@ -334,3 +334,10 @@ def test_swept_hits_are_shuffled_in_packs_and_keep_their_ties(frame, swept):
     best = [[rows[nth][0] for nth in nearest] for nearest in best_by_cosine(points, points, 20)]
     expected = [(iid, 300, names) for (iid, _), names in zip(rows, best)] + [("far", 0, [])]
     assert sorted(found.select("iid", "n_candidates", "hits.neighbor").collect()) == expected
+
+
+def test_a_few_pools_are_swept_too_when_floors_rule_out_none(frame, visits):
+    points = scattered(200)
+    vectors = frame("iid int, vector array<float>", enumerate(points.tolist()))
+    found = sorted(tiles.search_everything(vectors, vectors, 10).select("iid", "hits.neighbor").collect())
+    assert found == list(enumerate(best_by_cosine(points, points, 10).tolist())) and not visits
